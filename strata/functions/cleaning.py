@@ -82,4 +82,5 @@ def parse_wall_clock(column: str | Column) -> Column:
         part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
         num(4), num(5), num(6).cast("decimal(16,6)"),
     )
-    return F.when(matches, built)
+    # Second 60 would roll over to the next minute; it is not a valid time.
+    return F.when(matches & (num(6) < 60), built)

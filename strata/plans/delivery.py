@@ -117,3 +117,13 @@ def customer_seller_distance(spark: SparkSession, source) -> DataFrame:
     return paired.select(
         "order_id", "order_item_id", "seller_id",
         haversine_km(F.col("c_lat"), F.col("c_lng"), F.col("s_lat"), F.col("s_lng")).alias("distance_km"))
+
+
+def geolocation_outliers(spark: SparkSession, source) -> DataFrame:
+    """Quarantine geolocation samples outside the country's bounding box; returns the quarantine table."""
+    from strata.plans.layers import new_store
+
+    wh = warehouse(spark, source)
+    store = new_store(spark, "geo-quarantine")
+    store.write(geolocation_outlier_rows(wh.raw_table("geolocation_raw")), "silver", "geolocation_outliers")
+    return store.table("silver", "geolocation_outliers")

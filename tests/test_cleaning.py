@@ -80,7 +80,7 @@ def test_customers_one_row_per_person(spark):
 
 def test_parse_wall_clock(spark):
     texts = ["2018-02-03 01:02:03", "2018-02-03", "2018-02-30 00:00:00", "13/05/2018", "", "not a date",
-             "2018-2-3 01:02:03", " 2018-02-03", None]
+             "2018-2-3 01:02:03", " 2018-02-03", "2018-02-03 10:00:60", "2018-02-03 24:00:00", None]
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     out = df.select("s", parse_wall_clock("s").alias("t"))
     assert dict(out.dtypes)["t"] == "timestamp_ntz"
