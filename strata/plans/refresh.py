@@ -60,3 +60,35 @@ def gold_refresh(store: TableStore) -> DataFrame:
         parts.append(_count_rows(store, "gold", name, "name").select(
             "name", F.lit("view").alias("kind"), "rows", F.lit(None).cast("string").alias("cluster_key")))
     return reduce(DataFrame.unionByName, parts)
+
+
+def full_refresh(store: TableStore, landing_root: str, mode: str = "batch",
+                 profile: str = silver.INTENDED) -> DataFrame:
+    """Landing files to raw, cleaned and published tables, each step after the previous one ends.
+
+    ``mode`` is ``batch`` (full reload of every feed) or ``incremental``
+    (new files only, through the stream loads).  All locations derive from
+    the store's root.  Returns (layer, name, rows) per table or view written.
+    """
+    from strata.plans.bronze import load_batch
+    from strata.sources.feeds import FEEDS
+    from strata.streaming.ingest import load_incremental
+
+    if mode == "batch":
+        load_batch(store, landing_root)
+    elif mode == "incremental":
+        load_incremental(store, landing_root)
+    else:
+        raise ValueError(f"unknown load mode {mode!r}; use batch or incremental")
+    silver_rows = silver_refresh(store, profile=profile)
+    gold_rows = gold_refresh(store)
+    bronze_rows = [
+        store.read("bronze", f.table).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit("bronze").alias("layer"), F.lit(f.table).alias("name"), "rows")
+        for f in FEEDS
+    ]
+    return reduce(DataFrame.unionByName, [
+        *bronze_rows,
+        silver_rows.select(F.lit("silver").alias("layer"), F.col("table_name").alias("name"), "rows"),
+        gold_rows.select(F.lit("gold").alias("layer"), "name", "rows"),
+    ])

@@ -50,9 +50,56 @@ class TableStore:
     def qualified(self, layer: str, name: str) -> str:
         return f"{self.database(layer)}.{name}"
 
-    def table_dir(self, layer: str, name: str) -> str:
+    def base_dir(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def generation(self, layer: str, name: str) -> int:
+        text = fs.read_text(self.spark, f"{self.base_dir(layer, name)}/_generation")
+        return int(text) if text else 0
+
+    def table_dir(self, layer: str, name: str) -> str:
+        """Folder of the table's current generation (a reset starts a new one)."""
+        g = self.generation(layer, name)
+        base = self.base_dir(layer, name)
+        return base if g == 0 else f"{base}/g{g:04d}"
+
+    def state_dir(self, layer: str, name: str) -> str:
+        """Folder for a table's load state (stored schema, stream progress)."""
+        return f"{self.root}/_state/{layer}/{name}/g{self.generation(layer, name):04d}"
+
+    def stream_dir(self, layer: str, name: str) -> str:
+        return f"{self.table_dir(layer, name)}/stream"
+
+    def load_mode(self, layer: str, name: str) -> str | None:
+        """``batch`` or ``stream``: how the table's current generation is loaded."""
+        text = fs.read_text(self.spark, f"{self.table_dir(layer, name)}/_load_mode")
+        return text.strip() if text else None
+
+    def claim_load_mode(self, layer: str, name: str, mode: str) -> None:
+        """Record how a table is loaded; refuse to switch modes without a reset.
+
+        A table loaded in full and then incrementally (or the reverse) would
+        load each landing file twice, so the switch needs ``reset``.
+        """
+        current = self.load_mode(layer, name)
+        if current and current != mode:
+            raise RuntimeError(
+                f"{layer}.{name} was last loaded in {current} mode; reset it before a {mode} load")
+        if current is None:
+            fs.write_text(self.spark, f"{self.table_dir(layer, name)}/_load_mode", mode)
+
+    def reset(self, layer: str, name: str) -> None:
+        """Start a new, empty generation of a table and its load state.
+
+        Earlier generations stay on storage untouched; readers simply stop
+        seeing them.
+        """
+        g = self.generation(layer, name) + 1
+        fs.write_text(self.spark, f"{self.base_dir(layer, name)}/_generation", str(g))
+        db_table = self.qualified(layer, name)
+        if self.spark.catalog.tableExists(db_table):
+            self.spark.sql(f"DROP TABLE {db_table}")
+
     def sql_names(self) -> dict[str, str]:
         """Database names to format into stored SQL: ``{gold}`` and friends."""
         return {layer: self.database(layer) for layer in LAYERS}
@@ -60,6 +107,8 @@ class TableStore:
     # ---- versions ---------------------------------------------------------
     def versions(self, layer: str, name: str) -> list[str]:
         """Committed version folders, oldest first."""
+        if self.load_mode(layer, name) == "stream":
+            return []
         out = []
         for entry in fs.list_dir(self.spark, self.table_dir(layer, name)):
             if entry.is_dir and _VERSION.match(entry.name) and fs.exists(self.spark, f"{entry.path}/_SUCCESS"):
@@ -71,8 +120,17 @@ class TableStore:
         return found[-1] if found else None
 
     def exists(self, layer: str, name: str) -> bool:
+        if self.load_mode(layer, name) == "stream":
+            return self.stream_schema(layer, name) is not None
         return self.current(layer, name) is not None
 
+    def stream_schema(self, layer: str, name: str):
+        """Stored schema of a stream-loaded table (widened as columns arrive)."""
+        from pyspark.sql.types import StructType
+
+        text = fs.read_text(self.spark, f"{self.state_dir(layer, name)}/schema.json")
+        return StructType.fromJson(json.loads(text)) if text else None
+
     def _next_version(self, layer: str, name: str) -> str:
         numbers = [int(m.group(1)) for e in fs.list_dir(self.spark, self.table_dir(layer, name))
                    if (m := _VERSION.match(e.name))]
@@ -90,11 +148,30 @@ class TableStore:
 
     # ---- read / write -----------------------------------------------------
     def read(self, layer: str, name: str) -> DataFrame:
+        if self.load_mode(layer, name) == "stream":
+            return self._read_stream_table(layer, name)
         path = self.current(layer, name)
         if path is None:
             raise FileNotFoundError(f"no committed version of {layer}.{name} under {self.root}")
         return self.spark.read.parquet(path)
 
+    def _read_stream_table(self, layer: str, name: str) -> DataFrame:
+        """Union of the table's batch folders, read with the stored schema.
+
+        Older batches lack columns added later; reading them with the widened
+        schema makes those columns null.  The batch number is hidden.
+        """
+        from pyspark.sql.types import LongType, StructField, StructType
+
+        schema = self.stream_schema(layer, name)
+        folder = self.stream_dir(layer, name)
+        if schema is None:
+            raise FileNotFoundError(f"{layer}.{name} has no stored schema yet")
+        if not any(e.is_dir for e in fs.list_dir(self.spark, folder)):
+            return self.spark.createDataFrame([], schema)
+        with_batch = StructType(schema.fields + [StructField("batch_id", LongType())])
+        return self.spark.read.schema(with_batch).parquet(folder).drop("batch_id")
+
     def write(
         self,
         df: DataFrame,
@@ -165,7 +242,9 @@ class TableStore:
         self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'{props}")
 
     def table(self, layer: str, name: str) -> DataFrame:
-        """Read through the catalog (tables and views)."""
+        """Read through the catalog (tables and views); stream-loaded tables by path."""
+        if self.load_mode(layer, name) == "stream":
+            return self._read_stream_table(layer, name)
         return self.spark.table(self.qualified(layer, name))
 
     def define_view(self, layer: str, name: str, sql: str) -> None:
