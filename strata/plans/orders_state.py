@@ -52,7 +52,9 @@ def merge_orders(spark: SparkSession, target: str, batch: DataFrame, key: str =
     reads the files it replaces.
     """
     latest = last_row_per_key(batch, key, position).withColumn("bucket", _bucket(key, buckets))
-    if fs.exists(spark, f"{target}/_SUCCESS"):
+    # Dynamic partition overwrite commits through a staging folder and leaves
+    # no marker at the root, so an existing table is recognised by its buckets.
+    if any(e.is_dir and e.name.startswith("bucket=") for e in fs.list_dir(spark, target)):
         current = spark.read.parquet(target)
         touched = latest.select("bucket").distinct()
         existing = current.join(F.broadcast(touched), "bucket", "left_semi")
