@@ -15,6 +15,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.joins import estimated_bytes
+
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 # Estimated bytes per value when sizing files from a row count.
@@ -44,6 +46,10 @@ def cluster(
     ``total_bytes`` when the caller knows the stored size and an estimate
     from the row count otherwise.
     """
+    if num_files is None and total_bytes is None and estimated_bytes(df) <= target_bytes:
+        # Fits one file by the optimizer's (upper-bound) size estimate: one
+        # sorted file needs neither key statistics nor range sampling.
+        return df.repartition(1).sortWithinPartitions(*keys)
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     summary = counts.agg(F.sum("_rows").alias("rows"), F.max("_rows").alias("top")).first()
     total_rows = int(summary["rows"] or 0)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.geo import haversine_km, has_point, inside_country
 from strata.operators.joins import broadcast_if_small
+from strata.operators.quantiles import exact_median
 from strata.plans.sales import order_states, warehouse
 
 DELIVERED = 6
@@ -58,13 +59,17 @@ def _delivered_by_state(wh) -> DataFrame:
 
 
 def delivery_days_by_state(spark: SparkSession, source) -> DataFrame:
-    """Delivered orders, exact mean and exact median delivery days per customer state."""
+    """Delivered orders, exact mean and exact median delivery days per customer state.
+
+    The median comes from ``exact_median``, which never gathers a whole state
+    (one state may hold most orders) into one task.
+    """
     wh = warehouse(spark, source)
-    return _delivered_by_state(wh).groupBy("customer_state").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.avg("delivery_days").alias("mean_days"),
-        F.median("delivery_days").alias("median_days"),
-    )
+    delivered = _delivered_by_state(wh)
+    means = delivered.groupBy("customer_state").agg(F.avg("delivery_days").alias("mean_days"))
+    medians = exact_median(delivered, "customer_state", "delivery_days")
+    return medians.join(means, "customer_state").select(
+        "customer_state", F.col("n").alias("orders"), "mean_days", F.col("median").alias("median_days"))
 
 
 def delivery_days_approx_quantiles(spark: SparkSession, source) -> DataFrame:

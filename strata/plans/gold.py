@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.money import exact_sum, line_total
+from strata.functions.money import line_total
 from strata.operators.joins import broadcast_if_small
 
 DIMENSIONS = ("dim_customers", "dim_products", "dim_sellers", "dim_payment_type", "dim_order_status", "dim_location")
@@ -159,25 +159,40 @@ def customer_orders(
 
 
 # Stored view definitions; ``{gold}`` is the gold database name.
+# Both views fold lines to one row per product (per order) before joining,
+# which gives the same sums and counts as joining every line while keeping
+# a best-selling product or a huge order out of the joins.
 PRODUCT_SALES_VIEW_SQL = """
+WITH per_product AS (
+    SELECT product_id,
+           COUNT(order_item_id) AS items_sold,
+           SUM(CAST(price AS DECIMAL(18,2))) AS revenue
+    FROM {gold}.fact_order_items
+    GROUP BY product_id
+)
 SELECT p.product_id,
        p.product_category_name_english,
-       COUNT(oi.order_item_id) AS items_sold,
-       CAST(SUM(CAST(oi.price AS DECIMAL(18,2))) AS DOUBLE) AS revenue
-FROM {gold}.fact_order_items oi
-JOIN {gold}.dim_products p ON oi.product_id = p.product_id
+       CAST(SUM(s.items_sold) AS BIGINT) AS items_sold,
+       CAST(SUM(s.revenue) AS DOUBLE) AS revenue
+FROM per_product s
+JOIN {gold}.dim_products p ON s.product_id = p.product_id
 GROUP BY p.product_id, p.product_category_name_english
 """
 
 CUSTOMER_ORDERS_VIEW_SQL = """
+WITH per_order AS (
+    SELECT order_id,
+           SUM(CAST(price AS DECIMAL(18,2)) + CAST(freight_value AS DECIMAL(18,2))) AS spent
+    FROM {gold}.fact_order_items
+    GROUP BY order_id
+)
 SELECT c.customer_unique_id,
        c.customer_city,
        COUNT(DISTINCT o.order_id) AS total_orders,
-       CAST(SUM(CAST(oi.price AS DECIMAL(18,2)) + CAST(oi.freight_value AS DECIMAL(18,2))) AS DOUBLE)
-           AS total_spent
+       CAST(SUM(s.spent) AS DOUBLE) AS total_spent
 FROM {gold}.fact_orders o
 JOIN {gold}.dim_customers c ON o.customer_id = c.customer_unique_id
-JOIN {gold}.fact_order_items oi ON o.order_id = oi.order_id
+JOIN per_order s ON o.order_id = s.order_id
 GROUP BY c.customer_unique_id, c.customer_city
 """
 
