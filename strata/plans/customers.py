@@ -7,14 +7,12 @@ raw customers).  Orders whose customer id is not in the map drop out.
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.money import line_total
 from strata.functions.text import squash_spaces
+from strata.functions.unicode import fold_accents
 from strata.operators.sequence import previous_in_order
 from strata.plans import gold
 from strata.plans.sales import warehouse
@@ -123,25 +121,6 @@ def distinct_buyers_per_day_approx(spark: SparkSession, source) -> DataFrame:
         F.approx_count_distinct("customer_unique_id", BUYERS_SKETCH_RSD).alias("buyers"))
 
 
-def _fold(text: str | None) -> str | None:
-    if text is None:
-        return None
-    return "".join(ch for ch in unicodedata.normalize("NFD", text) if not unicodedata.combining(ch))
-
-
-def _fold_batch(texts: pd.Series) -> pd.Series:
-    return texts.map(_fold)
-
-
-def fold_accents(col: F.Column) -> F.Column:
-    """Canonical decomposition with combining marks removed (Arrow-batched UDF).
-
-    Spark has no built-in Unicode decomposition, so this one step runs in
-    Python, one Arrow batch at a time.
-    """
-    return F.pandas_udf(_fold_batch, "string")(col)
-
-
 def normalized_city(column: str) -> F.Column:
     """City key: trimmed, inner blanks squashed, lower case, accents removed."""
     return fold_accents(F.lower(squash_spaces(F.col(column))))

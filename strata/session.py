@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import uuid
 
 from pyspark.sql import SparkSession
@@ -65,3 +66,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point RDD/DataFrame checkpoints at the work root if nothing else did."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/rdd-checkpoints")
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialise the named module's functions into each task instead of by import path.
+
+    Pandas UDFs and state functions defined in that module then run on
+    executors whose Python path lacks the strata package (a cluster where
+    only the driver has it, or workers started outside the project folder).
+    Keep such modules small: their task-side functions travel with every task.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from strata.functions.cleaning import parse_wall_clock
 from strata.plans.orders_state import merge_orders, read_merged
 from strata.sources import fs
+from strata.session import ship_by_value
 from strata.sources.store import TableStore
 
 
@@ -143,3 +144,7 @@ def orders_hourly_stream(spark: SparkSession, folder: str, schema: StructType, s
 
 def has_files(spark: SparkSession, folder: str) -> bool:
     return bool(fs.data_files(spark, folder))
+
+
+# The state function above runs in executors' Python workers.
+ship_by_value(__name__)
