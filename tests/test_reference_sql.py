@@ -6,11 +6,29 @@ import os
 import duckdb
 import pytest
 
-from strata.plans import customers, delivery, layers, quality, reviews, sales
+from strata.plans import customers, delivery, layers, quality, reviews, sales, steps
 from strata.plans.reference_sql import names, reference_sql
 from strata.sources.feeds import RAW_TABLES
 
 JOBS = {
+    "select_columns": steps.select_columns,
+    "drop_columns": steps.drop_columns,
+    "drop_nulls_any": steps.drop_nulls_any,
+    "drop_nulls_subset": steps.drop_nulls_subset,
+    "encode_category": steps.encode_category,
+    "fill_nulls": steps.fill_nulls,
+    "cast_timestamps": steps.cast_timestamps,
+    "derived_measure": steps.derived_measure,
+    "left_lookup_join": steps.left_lookup_join,
+    "inner_dimension_join": steps.inner_dimension_join,
+    "multiway_join": steps.multiway_join,
+    "dedup_by_key": steps.dedup_by_key,
+    "group_count": steps.group_count,
+    "group_sum": steps.group_sum,
+    "group_count_distinct": steps.group_count_distinct,
+    "literal_lookup": steps.literal_lookup,
+    "table_scan": steps.table_scan,
+    "table_overwrite": steps.table_overwrite,
     "silver_orders": layers.silver_orders,
     "silver_customers": layers.silver_customers,
     "silver_geolocation": layers.silver_geolocation,
