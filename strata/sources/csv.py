@@ -54,6 +54,18 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType, mu
     return reader.csv(paths)
 
 
+def read_csv_inferred(spark: SparkSession, paths: str | list[str], multiline: bool = False) -> DataFrame:
+    """Read headed CSV files, inferring each column's type from the values.
+
+    Inference is one extra pass over the files before the load itself.  A
+    feed loaded again and again should infer once and keep the result (see
+    ``strata.streaming.ingest.resolve_schema``) rather than pay it per run.
+    """
+    reader = spark.read.options(**{k: v for k, v in CSV_READ_OPTIONS.items() if k != "mode"})
+    reader = reader.option("inferSchema", "true").option("multiLine", "true" if multiline else "false")
+    return reader.csv(paths)
+
+
 def parse_header(line: str) -> list[str]:
     """Column names of one CSV header line."""
     rows = list(csv.reader(io.StringIO(line)))

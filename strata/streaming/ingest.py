@@ -29,7 +29,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.plans.bronze import load_feed_batch, summary
 from strata.sources import fs
-from strata.sources.csv import CSV_READ_OPTIONS, HeaderMismatch, file_header, landing_files, read_csv
+from strata.sources.csv import CSV_READ_OPTIONS, HeaderMismatch, file_header, landing_files, read_csv, read_csv_inferred
 from strata.sources.feeds import FEEDS, STREAMED_FEEDS, Feed
 from strata.sources.store import TableStore
 
@@ -47,9 +47,7 @@ def _load_json(spark: SparkSession, path: str, default):
 
 def _infer_types(spark: SparkSession, paths: list[str], names: list[str], multiline: bool) -> StructType:
     """Types of columns a feed does not declare, inferred from the files that carry them."""
-    reader = spark.read.options(**{k: v for k, v in CSV_READ_OPTIONS.items() if k != "mode"})
-    reader = reader.option("inferSchema", "true").option("multiLine", str(multiline).lower())
-    inferred = reader.csv(paths).schema
+    inferred = read_csv_inferred(spark, paths, multiline).schema
     by_name = {f.name: f.dataType for f in inferred.fields}
     return StructType([StructField(n, by_name.get(n, StringType())) for n in names])
 
@@ -192,6 +190,20 @@ def files_done(store: TableStore, feed: Feed) -> DataFrame:
     return store.spark.read.schema("file string, batch_id long").json(progress).select("file").distinct()
 
 
+def batch_summary(store: TableStore, feed: Feed) -> DataFrame:
+    """(batch_id, files, rows) of every micro-batch the feed's incremental load wrote."""
+    spark = store.spark
+    folder = store.stream_dir("bronze", feed.table)
+    progress = f"{_state(store, feed)}/files"
+    if not fs.exists(spark, progress):
+        return spark.createDataFrame([], "batch_id long, files long, rows long")
+    files = spark.read.schema("file string, batch_id long").json(progress).groupBy("batch_id").agg(
+        F.countDistinct("file").alias("files"))
+    rows = spark.read.parquet(folder).groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+    return files.join(rows, "batch_id", "left").select(
+        "batch_id", "files", F.coalesce("rows", F.lit(0)).alias("rows"))
+
+
 def read_landing(spark: SparkSession, landing_root: str, feed: Feed) -> DataFrame:
     """Read a feed's landing folder in full with its declared schema (header checked)."""
     return read_csv(spark, f"{landing_root.rstrip('/')}/{feed.name}", feed.schema, multiline=feed.multiline)
