@@ -132,3 +132,35 @@ def geolocation_outliers(spark: SparkSession, source) -> DataFrame:
     store = new_store(spark, "geo-quarantine")
     store.write(geolocation_outlier_rows(wh.raw_table("geolocation_raw")), "silver", "geolocation_outliers")
     return store.table("silver", "geolocation_outliers")
+
+
+def seller_lead_time(spark: SparkSession, source) -> DataFrame:
+    """Per seller: how fast approved orders reach the carrier, and how often past the shipping limit.
+
+    Each (order, seller) pair counts once.  Its limit is the earliest
+    shipping limit among the seller's lines of that order; the hand-over is
+    late when the carrier date is after that limit.  Lines are folded to one
+    row per pair before the join, so a seller holding a large share of all
+    lines reaches the join as one row per order.  Hours are summed as whole
+    seconds, so the mean does not depend on the order of addition.
+    """
+    wh = warehouse(spark, source)
+    pairs = wh.fact_order_items.groupBy("order_id", "seller_id").agg(
+        F.min("shipping_limit_date").alias("limit_date"))
+    orders = wh.fact_orders.select(
+        "order_id",
+        F.timestamp_diff("SECOND", F.col("order_approved_at"), F.col("order_delivered_carrier_date")).alias("secs"),
+        "order_delivered_carrier_date")
+    joined = pairs.join(orders, "order_id")
+    late = F.col("order_delivered_carrier_date") > F.col("limit_date")
+    per_seller = joined.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("secs").alias("secs"),
+        F.max("secs").alias("max_secs"),
+        F.count(F.when(late, 1)).alias("late_handovers"))
+    return per_seller.select(
+        "seller_id", "orders",
+        (F.col("secs") / F.col("orders") / F.lit(3600.0)).alias("mean_handover_hours"),
+        (F.col("max_secs") / F.lit(3600.0)).alias("max_handover_hours"),
+        "late_handovers",
+        (F.col("late_handovers") / F.col("orders")).alias("late_handover_rate"))

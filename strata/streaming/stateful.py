@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
@@ -126,6 +126,44 @@ def review_scores_daily_stream(spark: SparkSession, folder: str, schema: StructT
     _run(writer, checkpoint, "review_scores_daily")
 
 
+def review_answer_backlog_stream(spark: SparkSession, folder: str, schema: StructType, store: TableStore,
+                                  checkpoint: str, files_per_batch: int | None = None) -> None:
+    """Maintain reviews created, answered and still unanswered per day as ``gold.review_answer_backlog``.
+
+    A review row counts once per distinct (review id, order id, creation
+    time, answer time): exact repeats are dropped with streaming state, so a
+    repeat in a later batch or after a restart does not count again.  Each
+    row adds one to its creation day and, when answered, one to its answer
+    day.  The streaming state is keyed by event day (one row per calendar
+    day); each batch publishes the complete per-day counts with the backlog
+    at the end of every day, a running sum over days computed in that batch.
+    Rows without a review id or a valid creation time are ignored.
+    """
+    stream = read_feed_stream(spark, folder, schema, files_per_batch).where(F.col("review_id").isNotNull())
+    parsed = stream.select(
+        "review_id", "order_id",
+        parse_wall_clock("review_creation_date").alias("created"),
+        parse_wall_clock("review_answer_timestamp").alias("answered"),
+    ).where(F.col("created").isNotNull())
+    once = parsed.dropDuplicates(["review_id", "order_id", "created", "answered"])
+    events = once.select(F.explode(F.array(
+        F.struct(F.to_date("created").alias("day"), F.lit(1).alias("c"), F.lit(0).alias("a")),
+        F.struct(F.to_date("answered").alias("day"), F.lit(0).alias("c"), F.lit(1).alias("a")),
+    )).alias("e")).select("e.*").where(F.col("day").isNotNull())
+    daily = events.groupBy("day").agg(F.sum("c").cast("bigint").alias("created"),
+                                      F.sum("a").cast("bigint").alias("answered"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # One row per calendar day: the running sum's single window
+        # partition is bounded by the calendar, not by the data.
+        to_date = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+        backlog = F.sum(F.col("created") - F.col("answered")).over(to_date)
+        store.write(batch.select("day", "created", "answered", backlog.alias("backlog")), "gold",
+                    "review_answer_backlog")
+
+    _run(daily.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, "review_answer_backlog")
+
+
 def orders_hourly_stream(spark: SparkSession, folder: str, schema: StructType, store: TableStore,
                          checkpoint: str, files_per_batch: int | None = None) -> None:
     """Maintain distinct orders purchased per clock hour as ``gold.orders_hourly``.

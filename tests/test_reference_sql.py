@@ -70,6 +70,7 @@ JOBS = {
     "distinct_buyers_per_category": customers.distinct_buyers_per_category,
     "delivery_times": delivery.delivery_times,
     "late_delivery_by_seller": delivery.late_delivery_by_seller,
+    "seller_lead_time": delivery.seller_lead_time,
     "delivery_days_by_state": delivery.delivery_days_by_state,
     "zip_centroids": delivery.zip_centroids,
     "geolocation_outliers": delivery.geolocation_outliers,
