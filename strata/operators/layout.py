@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.joins import estimated_bytes
+from strata.session import ensure_checkpoint_dir
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -50,6 +51,13 @@ def cluster(
         # Fits one file by the optimizer's (upper-bound) size estimate: one
         # sorted file needs neither key statistics nor range sampling.
         return df.repartition(1).sortWithinPartitions(*keys)
+    # From here the input is read three times: key counts, the range
+    # partitioner's sample and the write.  A reliable checkpoint in the shared
+    # work folder computes it once (upstream shuffles such as deduplication
+    # are not rerun) and cuts the lineage, so a lost executor costs a re-read
+    # of its checkpoint blocks rather than a replay of the whole plan.
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     summary = counts.agg(F.sum("_rows").alias("rows"), F.max("_rows").alias("top")).first()
     total_rows = int(summary["rows"] or 0)
@@ -75,7 +83,7 @@ def cluster(
         "_salt",
         F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(
             # Row position joins the hash so identical copies spread too; the
-            # scan feeding it is not shuffled, so positions are stable on retry.
+            # checkpoint feeding it is fixed, so positions are stable on retry.
             F.pmod(F.xxhash64(*[F.col(c) for c in columns], F.monotonically_increasing_id()), F.col("_splits"))
         ),
     )

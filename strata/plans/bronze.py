@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.session import run_concurrently
 from strata.sources.csv import read_csv
 from strata.sources.feeds import FEEDS, Feed
 from strata.sources.store import TableStore
@@ -35,7 +36,6 @@ def summary(store: TableStore, feeds: tuple[Feed, ...] | list[Feed]) -> DataFram
 
 
 def load_batch(store: TableStore, landing_root: str, feeds: tuple[Feed, ...] = FEEDS) -> DataFrame:
-    """Load every feed in full; returns (feed, rows, columns) per raw table."""
-    for feed in feeds:
-        load_feed_batch(store, landing_root, feed)
+    """Load every feed in full, several side by side; returns (feed, rows, columns) per raw table."""
+    run_concurrently([lambda feed=feed: load_feed_batch(store, landing_root, feed) for feed in feeds])
     return summary(store, feeds)

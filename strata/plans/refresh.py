@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.plans import gold, silver
 from strata.plans.maintenance import compact_table
+from strata.session import run_concurrently
 from strata.sources.feeds import RAW_TABLES
 from strata.sources.store import TableStore
 
@@ -25,30 +26,39 @@ def silver_refresh(store: TableStore, raw: dict[str, DataFrame] | None = None,
 
     ``raw`` defaults to the store's bronze tables.  Seven tables are laid
     out by their cluster key as they are written (files sized for reading,
-    keys disjoint), which also leaves them compact.  Returns
+    keys disjoint), which also leaves them compact.  The tables are written
+    side by side (``run_concurrently``).  Returns
     (table_name, rows) per written table, read back from the store.
     """
     if raw is None:
         raw = {name: store.read("bronze", name) for name in RAW_TABLES}
     clean = silver.cleaned_tables(store.spark, raw, profile)
-    for name in silver.CLEAN_TABLES:
+
+    def write(name: str):
         key = silver.CLEAN_CLUSTER_KEYS.get(name)
-        store.write(clean[name], "silver", name, cluster_by=[key] if key else None)
+        return lambda: store.write(clean[name], "silver", name, cluster_by=[key] if key else None)
+
+    run_concurrently([write(name) for name in silver.CLEAN_TABLES])
     return reduce(DataFrame.unionByName, [_count_rows(store, "silver", n) for n in silver.CLEAN_TABLES])
 
 
 def gold_refresh(store: TableStore) -> DataFrame:
     """Rebuild the ten published tables from the stored cleaned tables and define the views.
 
-    Each table is written clustered by its key and then compacted; each
-    write is a new version, so a failure leaves the previous one readable.
+    Each table is written clustered by its key and then compacted, several
+    tables side by side; each write is a new version, so a failure leaves the previous one readable.
     Returns (name, kind, rows, cluster_key) per object.
     """
     clean = {name: store.read("silver", name) for name in silver.CLEAN_TABLES}
     tables = gold.star_schema(clean)
-    for name in gold.DIMENSIONS + gold.FACTS:
-        store.write(tables[name], "gold", name, cluster_by=[gold.GOLD_CLUSTER_KEYS[name]])
-        compact_table(store, "gold", name)
+
+    def publish(name: str):
+        def job() -> None:
+            store.write(tables[name], "gold", name, cluster_by=[gold.GOLD_CLUSTER_KEYS[name]])
+            compact_table(store, "gold", name)
+        return job
+
+    run_concurrently([publish(name) for name in gold.DIMENSIONS + gold.FACTS])
     for name in gold.VIEWS:
         store.define_view("gold", name, gold.VIEW_SQL[name])
     parts = []

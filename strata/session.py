@@ -4,9 +4,17 @@ from __future__ import annotations
 
 import sys
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
+# Independent table writes submitted side by side from driver threads.
+PARALLEL_WRITES = 4
+
 # Settings every strata job relies on: adaptive execution (runtime join
 # strategy, partition coalescing, skew splitting), UTC wall clocks and no web UI.
 DEFAULT_CONF = {
@@ -79,3 +87,22 @@ def ship_by_value(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def run_concurrently(jobs: list[Callable[[], T]], max_parallel: int = PARALLEL_WRITES) -> list[T]:
+    """Run independent Spark jobs from a few driver threads; results in job order.
+
+    Spark schedules jobs from several threads side by side, so a table too
+    small to fill the cluster no longer leaves it idle while it is written,
+    and the driver-side work of one job (planning, listing, committing)
+    overlaps the tasks of another.  Every job runs to its end; the first
+    failure is raised afterwards.
+    """
+    if len(jobs) <= 1 or max_parallel <= 1:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        futures = [pool.submit(job) for job in jobs]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+    return [f.result() for f in futures]

@@ -60,3 +60,15 @@ def test_open_registers_tables_in_a_new_namespace(spark, tmp_store):
     tmp_store.define_view("gold", "v", "SELECT x + 1 AS y FROM {gold}.t")
     reopened = TableStore(spark, tmp_store.root, namespace=tmp_store.namespace + "re_").open()
     assert [tuple(r) for r in reopened.table("gold", "v").collect()] == [(2,)]
+
+
+def test_refreshes_write_every_table_whole(spark, small_dir):
+    from strata.plans import gold, layers, silver
+    from strata.sources.tables import RawTables
+
+    clean = silver.cleaned_tables(spark, RawTables(spark, small_dir).all())
+    star = gold.star_schema(clean)
+    got = {r.table_name: r.rows for r in layers.silver_refresh(spark, small_dir).collect()}
+    assert got == {name: clean[name].count() for name in silver.CLEAN_TABLES}
+    published = {r.name: r.rows for r in layers.gold_refresh(spark, small_dir).collect() if r.kind == "table"}
+    assert published == {name: star[name].count() for name in gold.DIMENSIONS + gold.FACTS}
