@@ -45,19 +45,26 @@ def raw_null_profile(spark: SparkSession, source) -> DataFrame:
 
 
 def duplicate_profile(name: str, df: DataFrame) -> DataFrame:
-    """Rows, distinct rows, distinct/null keys and keys with conflicting rows (key = first column)."""
+    """Rows, distinct rows, distinct/null keys and keys with conflicting rows (key = first column).
+
+    One scan and two partial aggregations: whole rows are folded to distinct
+    rows with their copy counts, those to one row per key with its variant
+    count, and a final global aggregate reads every figure off the keys.
+    """
     key = df.columns[0]
     distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = distinct_rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_variants"))
-    spark = df.sparkSession
-    return spark.range(1).select(
-        F.lit(name).alias("table_name"), F.lit(key).alias("key_column"),
-        df.select(F.count(F.lit(1))).scalar().alias("rows"),
-        distinct_rows.select(F.count(F.lit(1))).scalar().alias("distinct_rows"),
-        per_key.select(F.count(F.lit(1))).scalar().alias("distinct_keys"),
-        df.select(F.count(F.when(F.col(key).isNull(), 1))).scalar().alias("null_keys"),
-        per_key.select(F.count(F.when(F.col("_variants") >= 2, 1))).scalar().alias("conflicting_keys"),
+    per_key = distinct_rows.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_variants"), F.sum("_copies").alias("_rows"))
+    has_key = F.col(key).isNotNull()
+    totals = per_key.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum("_variants"), F.lit(0)).cast("bigint").alias("distinct_rows"),
+        F.count(F.when(has_key, 1)).alias("distinct_keys"),
+        F.coalesce(F.sum(F.when(~has_key, F.col("_rows"))), F.lit(0)).cast("bigint").alias("null_keys"),
+        F.count(F.when(has_key & (F.col("_variants") >= 2), 1)).alias("conflicting_keys"),
     )
+    return totals.select(F.lit(name).alias("table_name"), F.lit(key).alias("key_column"), "rows",
+                         "distinct_rows", "distinct_keys", "null_keys", "conflicting_keys")
 
 
 def raw_duplicate_profile(spark: SparkSession, source) -> DataFrame:
@@ -81,19 +88,25 @@ RELATIONS = (
 
 
 def orphan_references(spark: SparkSession, source) -> DataFrame:
-    """Per relation: child rows, null references and references matching no parent value."""
+    """Per relation: child rows, null references and references matching no parent value.
+
+    Child references are counted per distinct value first (a partial
+    aggregate, so a value held by a large share of rows is one row per map
+    task), then matched against the parent's distinct values with one left
+    join; each relation scans its child and parent once.
+    """
     wh = warehouse(spark, source)
     parts = []
     for child, col, parent, pcol in RELATIONS:
-        c = wh.raw_table(child)
-        p = wh.raw_table(parent).select(F.col(pcol).alias(col)).where(F.col(col).isNotNull()).distinct()
-        dangling = c.where(F.col(col).isNotNull()).join(p, col, "left_anti")
-        parts.append(spark.range(1).select(
-            F.lit(f"{child}.{col}").alias("relation"),
-            c.select(F.count(F.lit(1))).scalar().alias("child_rows"),
-            c.select(F.count(F.when(F.col(col).isNull(), 1))).scalar().alias("null_refs"),
-            dangling.select(F.count(F.lit(1))).scalar().alias("dangling"),
-        ))
+        refs = wh.raw_table(child).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+        known = wh.raw_table(parent).select(F.col(pcol).alias(col)).where(F.col(col).isNotNull()).distinct()
+        matched = refs.join(known.withColumn("_found", F.lit(True)), col, "left")
+        parts.append(matched.agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("child_rows"),
+            F.coalesce(F.sum(F.when(F.col(col).isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_refs"),
+            F.coalesce(F.sum(F.when(F.col(col).isNotNull() & F.col("_found").isNull(), F.col("_n"))),
+                       F.lit(0)).cast("bigint").alias("dangling"),
+        ).select(F.lit(f"{child}.{col}").alias("relation"), "child_rows", "null_refs", "dangling"))
     return _union(parts)
 
 
