@@ -13,6 +13,7 @@ from strata.operators.dedup import first_row_per_key
 from strata.plans.silver import REVIEW_REQUIRED
 from strata.sources.feeds import RAW_TABLES
 from strata.plans.sales import warehouse
+from strata.session import run_concurrently
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -197,15 +198,19 @@ def rejected_rows(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def rejected_rows_quarantine(spark: SparkSession, source) -> DataFrame:
-    """Write removed rows with their reason to quarantine tables; count them per table and reason."""
+    """Write removed rows with their reason to quarantine tables; count them per table and reason.
+
+    The eight quarantine tables are written side by side.
+    """
     from strata.plans.layers import new_store
 
     wh = warehouse(spark, source)
     raw = {name: wh.raw_table(name) for name in RAW_TABLES}
     store = new_store(spark, "quarantine")
-    parts = []
-    for name, rejected in rejected_rows(raw).items():
-        store.write(rejected, "silver", f"{name}_rejected")
-        parts.append(store.table("silver", f"{name}_rejected").groupBy("reason").agg(
-            F.sum("copies").alias("rows")).select(F.lit(name).alias("table_name"), "reason", "rows"))
+    rejected = rejected_rows(raw)
+    run_concurrently([lambda name=name, df=df: store.write(df, "silver", f"{name}_rejected")
+                      for name, df in rejected.items()])
+    parts = [store.table("silver", f"{name}_rejected").groupBy("reason").agg(
+        F.sum("copies").alias("rows")).select(F.lit(name).alias("table_name"), "reason", "rows")
+        for name in rejected]
     return _union(parts)

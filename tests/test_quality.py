@@ -41,3 +41,29 @@ def test_orphan_references_match_pandas(spark, folder):
         assert row.child_rows == len(c)
         assert row.null_refs == c.isna().sum()
         assert row.dangling == (c.notna() & ~c.isin(known)).sum()
+
+
+CLEANED_FROM = {
+    "orders_raw": "orders_clean",
+    "customers_raw": "customers_clean",
+    "geolocation_raw": "geolocation_clean",
+    "order_items_raw": "orders_items_clean",
+    "order_payments_raw": "payment_clean",
+    "order_reviews_raw": "order_reviews_clean",
+    "products_raw": "products_clean",
+    "sellers_raw": "sellers_clean",
+}
+
+
+def test_quarantine_accounts_for_every_removed_row(spark, folder):
+    from strata.plans import silver
+    from strata.sources.tables import RawTables
+
+    clean = silver.cleaned_tables(spark, RawTables(spark, folder).all())
+    removed = {}
+    for r in quality.rejected_rows_quarantine(spark, folder).collect():
+        removed.setdefault(r.table_name, {})[r.reason] = r.rows
+    for raw_name, clean_name in CLEANED_FROM.items():
+        by_reason = removed.get(raw_name, {})
+        assert set(by_reason) <= {"missing", "duplicate"}
+        assert len(_raw(folder, raw_name)) == clean[clean_name].count() + sum(by_reason.values()), raw_name
