@@ -266,3 +266,52 @@ __all__ = [
     "installments_distribution", "freight_share_by_category", "payment_item_reconciliation",
     "top_sellers_by_state", "top_products_per_category", "top_categories_per_month", "MONEY",
 ]
+
+
+VOUCHER = 4  # payment type code of vouchers
+
+
+def payment_voucher_split(spark: SparkSession, source) -> DataFrame:
+    """Orders paid at least partly by voucher: voucher count and value against the line total.
+
+    Payments and lines are each folded to one row per order before the
+    join; money is summed exactly.  ``gap`` is all paid value minus the
+    order's price plus freight (null when the order has no published line).
+    """
+    wh = warehouse(spark, source)
+    voucher = F.col("payment_type_id") == VOUCHER
+    paid = wh.fact_payments.groupBy("order_id").agg(
+        F.count(F.when(voucher, 1)).alias("voucher_payments"),
+        F.sum(F.when(voucher, as_money("payment_value"))).alias("voucher_value"),
+        F.sum(F.when(~voucher, as_money("payment_value"))).alias("other_value"),
+        F.sum(as_money("payment_value")).alias("paid")).where(F.col("voucher_payments") > 0)
+    items = wh.fact_order_items.groupBy("order_id").agg(F.sum(line_total()).alias("line_total"))
+    joined = paid.join(items, "order_id", "left")
+    return joined.select(
+        "order_id", "voucher_payments", F.col("voucher_value").cast("double").alias("voucher_value"),
+        F.coalesce(F.col("other_value"), F.lit(0)).cast("double").alias("other_value"),
+        F.col("line_total").cast("double").alias("line_total"),
+        (F.col("paid") - F.col("line_total")).cast("double").alias("gap"))
+
+
+def seller_shipping_sla_monthly(spark: SparkSession, source) -> DataFrame:
+    """Per seller and purchase month: lines, lines handed to the carrier after their shipping limit, and the rate.
+
+    Each row also carries the seller's previous active month and its late
+    rate.  Lines are joined to their order (an evenly spread key) and folded
+    to (seller, month) by partial aggregation, so a seller with a large
+    share of all lines is one row per month before the window; the window
+    then holds one row per active month of a seller.
+    """
+    wh = warehouse(spark, source)
+    orders = wh.fact_orders.select("order_id", month_of("order_purchase_timestamp").alias("month"),
+                                   "order_delivered_carrier_date")
+    lines = wh.fact_order_items.select("order_id", "seller_id", "shipping_limit_date").join(orders, "order_id")
+    late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
+    monthly = lines.groupBy("seller_id", "month").agg(
+        F.count(F.lit(1)).alias("lines"), F.count(F.when(late, 1)).alias("late_lines"))
+    rated = monthly.withColumn("late_rate", F.col("late_lines") / F.col("lines"))
+    before = Window.partitionBy("seller_id").orderBy("month")
+    return rated.select("seller_id", "month", "lines", "late_lines", "late_rate",
+                        F.lag("month").over(before).alias("previous_month"),
+                        F.lag("late_rate").over(before).alias("previous_late_rate"))

@@ -59,6 +59,8 @@ JOBS = {
     "installments_distribution": sales.installments_distribution,
     "freight_share_by_category": sales.freight_share_by_category,
     "payment_item_reconciliation": sales.payment_item_reconciliation,
+    "payment_voucher_split": sales.payment_voucher_split,
+    "seller_shipping_sla_monthly": sales.seller_shipping_sla_monthly,
     "top_sellers_by_state": sales.top_sellers_by_state,
     "top_products_per_category": sales.top_products_per_category,
     "top_categories_per_month": sales.top_categories_per_month,
