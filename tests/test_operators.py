@@ -44,3 +44,15 @@ def test_cluster_splits_only_a_key_larger_than_a_file(spark):
     assert small_keys.where("parts > 1").count() == 0
     assert laid.where(F.col("k") == "a").select("p").distinct().count() > 1
     assert laid.count() == len(rows)
+
+
+def test_dense_ids_number_distinct_values_from_zero(spark):
+    from strata.operators.index import dense_ids
+
+    # Made-up keys: repeats, a null and an empty string, spread over several partitions.
+    rows = [(f"k{i % 37}",) for i in range(500)] + [(None,), ("",), ("k1",)]
+    df = spark.createDataFrame(rows, "key string").repartition(7)
+    got = dense_ids(df, "key", "id").collect()
+    values = {r.key for r in got}
+    assert values == {f"k{i}" for i in range(37)} | {""}
+    assert sorted(r.id for r in got) == list(range(len(values)))
