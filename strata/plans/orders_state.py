@@ -41,6 +41,24 @@ def _bucket(key: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+_BUCKET_FILE = "_buckets"
+
+
+def table_buckets(spark: SparkSession, target: str, requested: int) -> int:
+    """The bucket count of the table at ``target``: the stored one, or ``requested`` for a new table.
+
+    Keys are placed by hash modulo this count, so it is fixed when the table
+    is created and stored beside it; later merges always use the stored
+    count.  Choose it for the table's eventual size (about one bucket per
+    128 MiB of rows), since a merge rewrites every bucket its keys touch.
+    """
+    stored = fs.read_text(spark, f"{target}/{_BUCKET_FILE}")
+    if stored:
+        return int(stored)
+    fs.write_text(spark, f"{target}/{_BUCKET_FILE}", str(requested))
+    return requested
+
+
 def merge_orders(spark: SparkSession, target: str, batch: DataFrame, key: str = "order_id",
                  position: str = "_pos", buckets: int = BUCKETS) -> None:
     """Upsert ``batch`` into the bucketed Parquet table at ``target``.
@@ -51,6 +69,7 @@ def merge_orders(spark: SparkSession, target: str, batch: DataFrame, key: str =
     nothing.  The merged buckets are checkpointed first, so the write never
     reads the files it replaces.
     """
+    buckets = table_buckets(spark, target, buckets)
     latest = last_row_per_key(batch, key, position).withColumn("bucket", _bucket(key, buckets))
     # Dynamic partition overwrite commits through a staging folder and leaves
     # no marker at the root, so an existing table is recognised by its buckets.

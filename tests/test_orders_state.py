@@ -21,3 +21,18 @@ def test_funnel_counts_current_orders(spark, small_dir):
     assert sum(r.orders for r in got.values()) == len(current)
     delivered = current[current.order_status == "delivered"]
     assert got["delivered"].delivered == delivered.order_delivered_customer_date.notna().sum()
+
+
+def test_merge_keeps_the_bucket_count_the_table_was_made_with(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    target = str(tmp_path / "orders")
+    # Made-up order rows: k3 arrives in both batches, the later version must win.
+    first = spark.createDataFrame([(f"k{i}", "created", i) for i in range(10)], "order_id string, s string, p int")
+    second = spark.createDataFrame([("k3", "delivered", 20), ("k42", "created", 21)], "order_id string, s string, p int")
+    orders_state.merge_orders(spark, target, first.withColumn("_pos", F.col("p")), buckets=4)
+    orders_state.merge_orders(spark, target, second.withColumn("_pos", F.col("p")), buckets=8)
+    got = {r.order_id: r.s for r in orders_state.read_merged(spark, target).collect()}
+    assert len(got) == 11 and got["k3"] == "delivered" and got["k42"] == "created"
+    buckets = {r.bucket for r in spark.read.parquet(target).select("bucket").distinct().collect()}
+    assert buckets <= set(range(4))
