@@ -142,3 +142,22 @@ def cancellation_rate_monthly(spark: SparkSession, source) -> DataFrame:
         F.count(F.when(F.col("s") == "canceled", 1)).alias("canceled"),
         F.count(F.when(F.col("s") == "unavailable", 1)).alias("unavailable"))
     return per_month.withColumn("rate", (F.col("canceled") + F.col("unavailable")) / F.col("orders"))
+
+
+def seller_cancellation_share(spark: SparkSession, source) -> DataFrame:
+    """Per seller: orders with a line of theirs, how many are currently canceled or unavailable, and the share.
+
+    The current state of an order is its last row in stored order; labels
+    are compared after trimming and lower-casing.  Lines are reduced to
+    distinct (order, seller) pairs before the join, so a seller holding a
+    large share of all lines meets each order once.
+    """
+    wh = warehouse(spark, source)
+    status = F.lower(F.regexp_replace(F.col("order_status"), r"(?U)^\s+|\s+$", ""))
+    cur = current_orders(wh.raw_table("orders_raw")).select("order_id", status.alias("s"))
+    pairs = wh.raw_table("order_items_raw").select("order_id", "seller_id").distinct()
+    per_seller = pairs.join(cur, "order_id").groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count(F.when(F.col("s") == "canceled", 1)).alias("canceled"),
+        F.count(F.when(F.col("s") == "unavailable", 1)).alias("unavailable"))
+    return per_seller.withColumn("share", (F.col("canceled") + F.col("unavailable")) / F.col("orders"))

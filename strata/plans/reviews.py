@@ -142,3 +142,20 @@ def review_near_duplicates(spark: SparkSession, source) -> DataFrame:
     labelled = groups.join(sizes, "label").select(F.col("id").alias("message"), F.col("label").alias("group"),
                                                   "group_texts")
     return reviews.join(labelled, "message").select("review_id", "order_id", "message", "group", "group_texts")
+
+
+def review_score_after_late_delivery(spark: SparkSession, source) -> DataFrame:
+    """Mean review score by whole days between the estimated and the actual delivery day.
+
+    ``days_late`` is negative for early arrivals and zero on the estimated
+    day.  Each published review counts once, joined to its published order;
+    the number of distinct orders is reported beside the reviews.
+    """
+    wh = warehouse(spark, source)
+    orders = wh.fact_orders.where(F.col("order_delivered_customer_date").isNotNull()).select(
+        "order_id", F.datediff(F.to_date("order_delivered_customer_date"),
+                               F.to_date("order_estimated_delivery_date")).alias("days_late"))
+    scored = wh.fact_reviews.select("order_id", "review_score").join(orders, "order_id")
+    return scored.groupBy("days_late").agg(
+        F.countDistinct("order_id").alias("orders"), F.count(F.lit(1)).alias("reviews"),
+        F.avg("review_score").alias("mean_score"))

@@ -1,6 +1,7 @@
 import os
 
 import pandas as pd
+import pytest
 
 from strata.plans import orders_state
 
@@ -36,3 +37,22 @@ def test_merge_keeps_the_bucket_count_the_table_was_made_with(spark, tmp_path):
     assert len(got) == 11 and got["k3"] == "delivered" and got["k42"] == "created"
     buckets = {r.bucket for r in spark.read.parquet(target).select("bucket").distinct().collect()}
     assert buckets <= set(range(4))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_seller_cancellation_share_matches_pandas(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    raw = pd.read_parquet(os.path.join(folder, "orders_raw.parquet"))
+    current = raw.groupby("order_id", sort=False).tail(1)
+    status = current.set_index("order_id").order_status.str.strip().str.lower()
+    pairs = pd.read_parquet(os.path.join(folder, "order_items_raw.parquet"))[["order_id", "seller_id"]]
+    pairs = pairs.drop_duplicates()
+    pairs = pairs[pairs.order_id.isin(status.index)]
+    pairs = pairs.assign(s=pairs.order_id.map(status))
+    expected = {}
+    for seller, g in pairs.groupby("seller_id"):
+        canceled, unavailable = int((g.s == "canceled").sum()), int((g.s == "unavailable").sum())
+        expected[seller] = (len(g), canceled, unavailable, (canceled + unavailable) / len(g))
+    got = {r.seller_id: (r.orders, r.canceled, r.unavailable, r.share)
+           for r in orders_state.seller_cancellation_share(spark, folder).collect()}
+    assert got == expected

@@ -77,6 +77,7 @@ JOBS = {
     "zip_centroids": delivery.zip_centroids,
     "geolocation_outliers": delivery.geolocation_outliers,
     "review_response_time": reviews.review_response_time,
+    "review_score_after_late_delivery": reviews.review_score_after_late_delivery,
     "review_score_by_category": reviews.review_score_by_category,
     "seller_review_scores": reviews.seller_review_scores,
     "review_duplicate_messages": reviews.review_duplicate_messages,
