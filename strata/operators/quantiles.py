@@ -5,14 +5,14 @@ aggregation buffer, so a group holding a third of the data would need a third
 of the data in one task's memory.  Here a percentile sketch first brackets
 the middle ranks of each group: with rank accuracy A, the sketch values at
 ranks 0.5 - 2/A and 0.5 + 2/A are guaranteed to enclose the middle position(s).
-Only values inside the bracket (about 6/A of the group) are gathered and
-sorted; values below it are just counted.  Both passes are partial
-aggregates.
+Only values inside the bracket (about 4/A of the group) are counted per
+distinct value and ranked with a running sum; values below it are just
+counted.  Every pass is a partial aggregate or a streaming window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SKETCH_ACCURACY = 10_000
@@ -37,10 +37,21 @@ def exact_median(df: DataFrame, group: str, value: str, accuracy: int = SKETCH_A
         F.when(F.col("n") * margin < 1, F.col("lo_all")).otherwise(F.col("b")[0]).alias("lo"),
         F.when(F.col("n") * margin < 1, F.col("hi_all")).otherwise(F.col("b")[1]).alias("hi"))
     joined = data.join(bounds, group)
-    inside = joined.groupBy(group, "n").agg(
-        F.count(F.when(F.col(value) < F.col("lo"), 1)).alias("below"),
-        F.array_sort(F.collect_list(F.when((F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi")),
-                                           F.col(value)))).alias("mid"))
-    k1 = F.floor((F.col("n") + 1) / 2).cast("int") - F.col("below").cast("int")
-    k2 = F.ceil((F.col("n") + 1) / 2).cast("int") - F.col("below").cast("int")
-    return inside.select(group, "n", ((F.element_at("mid", k1) + F.element_at("mid", k2)) / 2).alias("median"))
+    below = joined.groupBy(group, "n").agg(F.count(F.when(F.col(value) < F.col("lo"), 1)).alias("below"))
+    # Values inside the bracket are counted per distinct value (a partial
+    # aggregate: a value repeated a billion times is one row per map task),
+    # then ranked with a running sum, which streams through a sort instead of
+    # holding the bracket in one aggregation buffer.
+    inside = joined.where((F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi"))).groupBy(
+        group, value).agg(F.count(F.lit(1)).alias("c"))
+    upto = F.sum("c").over(Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+    ranked = inside.withColumn("upto", upto).join(below, group)
+    k1 = F.floor((F.col("n") + 1) / 2) - F.col("below")
+    k2 = F.ceil((F.col("n") + 1) / 2) - F.col("below")
+
+    def value_at(k: F.Column, name: str) -> DataFrame:
+        hit = (F.col("upto") - F.col("c") < k) & (k <= F.col("upto"))
+        return ranked.where(hit).select(group, "n", F.col(value).alias(name))
+
+    both = value_at(k1, "_v1").join(value_at(k2, "_v2"), [group, "n"])
+    return both.select(group, "n", ((F.col("_v1") + F.col("_v2")) / 2).alias("median"))

@@ -56,3 +56,16 @@ def test_dense_ids_number_distinct_values_from_zero(spark):
     values = {r.key for r in got}
     assert values == {f"k{i}" for i in range(37)} | {""}
     assert sorted(r.id for r in got) == list(range(len(values)))
+
+
+def test_exact_median_with_heavily_repeated_values(spark):
+    # Made-up whole-day values: group "a" is mostly one repeated value, group
+    # "b" has an even count whose two middle values differ, "c" is one value.
+    rows = [("a", 8.0)] * 3000 + [("a", float(d)) for d in range(20)] * 7
+    rows += [("b", float(d)) for d in (1, 2, 2, 3, 5, 9)] * 11 + [("b", 4.0)] * 11
+    rows += [("c", 42.0), ("c", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    got = {r.g: (r.n, r.median) for r in exact_median(df, "g", "v").collect()}
+    for g in ("a", "b", "c"):
+        values = [v for k, v in rows if k == g and v is not None]
+        assert got[g] == (len(values), statistics.median(values))
