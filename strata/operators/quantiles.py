@@ -37,21 +37,25 @@ def exact_median(df: DataFrame, group: str, value: str, accuracy: int = SKETCH_A
         F.when(F.col("n") * margin < 1, F.col("lo_all")).otherwise(F.col("b")[0]).alias("lo"),
         F.when(F.col("n") * margin < 1, F.col("hi_all")).otherwise(F.col("b")[1]).alias("hi"))
     joined = data.join(bounds, group)
-    below = joined.groupBy(group, "n").agg(F.count(F.when(F.col(value) < F.col("lo"), 1)).alias("below"))
-    # Values inside the bracket are counted per distinct value (a partial
-    # aggregate: a value repeated a billion times is one row per map task),
-    # then ranked with a running sum, which streams through a sort instead of
-    # holding the bracket in one aggregation buffer.
-    inside = joined.where((F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi"))).groupBy(
-        group, value).agg(F.count(F.lit(1)).alias("c"))
-    upto = F.sum("c").over(Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
-    ranked = inside.withColumn("upto", upto).join(below, group)
-    k1 = F.floor((F.col("n") + 1) / 2) - F.col("below")
-    k2 = F.ceil((F.col("n") + 1) / 2) - F.col("below")
-
-    def value_at(k: F.Column, name: str) -> DataFrame:
-        hit = (F.col("upto") - F.col("c") < k) & (k <= F.col("upto"))
-        return ranked.where(hit).select(group, "n", F.col(value).alias(name))
-
-    both = value_at(k1, "_v1").join(value_at(k2, "_v2"), [group, "n"])
-    return both.select(group, "n", ((F.col("_v1") + F.col("_v2")) / 2).alias("median"))
+    # Values above the bracket are dropped; values below it collapse into one
+    # leading tier-0 row per group, and values inside are counted per
+    # distinct value (partial aggregates: a value repeated a billion times is
+    # one row per map task).  A running sum over (tier, value) then gives
+    # every inside value its global rank range, streaming through a sort
+    # instead of holding the bracket in one aggregation buffer.
+    v = F.col(value)
+    tiered = joined.where(v <= F.col("hi")).select(
+        group, "n", F.when(v < F.col("lo"), 0).otherwise(1).alias("_tier"),
+        F.when(v >= F.col("lo"), v).alias(value))
+    counts = tiered.groupBy(group, "n", "_tier", value).agg(F.count(F.lit(1)).alias("c"))
+    running = Window.partitionBy(group).orderBy("_tier", value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumn("upto", F.sum("c").over(running))
+    k1 = F.floor((F.col("n") + 1) / 2)
+    k2 = F.ceil((F.col("n") + 1) / 2)
+
+    def hit(k: F.Column) -> F.Column:
+        return (F.col("_tier") == 1) & (F.col("upto") - F.col("c") < k) & (k <= F.col("upto"))
+
+    picks = ranked.where(hit(k1) | hit(k2)).groupBy(group, "n").agg(
+        F.max(F.when(hit(k1), v)).alias("_v1"), F.max(F.when(hit(k2), v)).alias("_v2"))
+    return picks.select(group, "n", ((F.col("_v1") + F.col("_v2")) / 2).alias("median"))
