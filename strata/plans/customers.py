@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from strata.functions.money import line_total
 from strata.functions.text import squash_spaces
 from strata.functions.unicode import fold_accents
+from strata.operators.quantiles import exact_median
 from strata.operators.sequence import previous_in_order
 from strata.plans import gold
-from strata.plans.sales import warehouse
+from strata.plans.sales import product_categories, warehouse
 
 
 def person_orders(wh) -> DataFrame:
@@ -134,3 +135,36 @@ def customers_by_city_normalized(spark: SparkSession, source) -> DataFrame:
     keyed = customers.select("customer_state", "customer_unique_id",
                              normalized_city("customer_city").alias("city")).distinct()
     return keyed.groupBy("customer_state", "city").agg(F.countDistinct("customer_unique_id").alias("persons"))
+
+
+_MICROS_PER_DAY = 86_400_000_000.0
+
+
+def repeat_purchase_interval_by_category(spark: SparkSession, source) -> DataFrame:
+    """Days until a person buys again in the same English category: count, mean and exact median.
+
+    Per (person, category) the distinct orders are sequenced by purchase
+    time, then order id, with the range-partitioned ordered pass, so a
+    person or category holding a large share of orders is split over many
+    tasks; the median comes from ``exact_median``, which never gathers a
+    category in one task.  Gaps are whole microseconds, so the mean and
+    median are exact before the conversion to days.  Products without an
+    English category are left out.
+    """
+    wh = warehouse(spark, source)
+    buys = person_orders(wh).select("customer_unique_id", "order_id", "order_purchase_timestamp").join(
+        wh.fact_order_items.select("order_id", "product_id"), "order_id").join(
+        product_categories(wh).where(F.col("category").isNotNull()), "product_id").select(
+        "customer_unique_id", "category", "order_id", "order_purchase_timestamp").distinct()
+    keyed = buys.withColumn("_key", F.to_json(F.struct("customer_unique_id", "category")))
+    seq = previous_in_order(keyed, "_key", ["order_purchase_timestamp", "order_id"],
+                            carry=["order_purchase_timestamp"])
+    gaps = seq.where(F.col("prev_order_purchase_timestamp").isNotNull()).select(
+        "category", F.timestamp_diff("MICROSECOND", F.col("prev_order_purchase_timestamp"),
+                                     F.col("order_purchase_timestamp")).alias("gap_us"))
+    sums = gaps.groupBy("category").agg(F.sum("gap_us").alias("total_us"))
+    medians = exact_median(gaps, "category", "gap_us")
+    return medians.join(sums, "category").select(
+        "category", F.col("n").alias("repeats"),
+        (F.col("total_us") / F.col("n") / F.lit(_MICROS_PER_DAY)).alias("mean_days"),
+        (F.col("median") / F.lit(_MICROS_PER_DAY)).alias("median_days"))

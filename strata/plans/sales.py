@@ -315,3 +315,25 @@ def seller_shipping_sla_monthly(spark: SparkSession, source) -> DataFrame:
     return rated.select("seller_id", "month", "lines", "late_lines", "late_rate",
                         F.lag("month").over(before).alias("previous_month"),
                         F.lag("late_rate").over(before).alias("previous_late_rate"))
+
+
+def freight_per_kilogram_by_route(spark: SparkSession, source) -> DataFrame:
+    """Freight per kilogram of product weight from each seller state to each customer state.
+
+    Lines whose product has a positive weight count.  Lines are first folded
+    to (seller, customer state, product) with their count and exact freight
+    (a hot product is one row per map task), then meet the product weight and
+    the seller state, each one row per key.
+    """
+    wh = warehouse(spark, source)
+    folded = _lines_with_state(wh).groupBy("seller_id", "customer_state", "product_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(as_money("freight_value")).alias("freight"))
+    weights = broadcast_if_small(wh.dim_products.where(F.col("product_weight_g") > 0).select(
+        "product_id", "product_weight_g").distinct())
+    sellers = broadcast_if_small(wh.dim_sellers.select("seller_id", "seller_state"))
+    routes = folded.join(weights, "product_id").join(sellers, "seller_id").groupBy(
+        "seller_state", "customer_state").agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("freight").cast("double").alias("freight"),
+        (F.sum(F.col("lines") * F.col("product_weight_g")) / F.lit(1000.0)).alias("weight_kg"))
+    return routes.withColumn("freight_per_kg", F.col("freight") / F.col("weight_kg"))

@@ -54,6 +54,7 @@ JOBS = {
     "revenue_rollup_state_month": sales.revenue_rollup_state_month,
     "revenue_cube_category_state": sales.revenue_cube_category_state,
     "state_flow_matrix": sales.state_flow_matrix,
+    "freight_per_kilogram_by_route": sales.freight_per_kilogram_by_route,
     "seller_monthly_activity": sales.seller_monthly_activity,
     "payment_mix": sales.payment_mix,
     "installments_distribution": sales.installments_distribution,
@@ -67,6 +68,7 @@ JOBS = {
     "customer_orders_by_person": customers.customer_orders_by_person,
     "customer_rfm": customers.customer_rfm,
     "customer_order_gaps": customers.customer_order_gaps,
+    "repeat_purchase_interval_by_category": customers.repeat_purchase_interval_by_category,
     "repeat_customer_rate": customers.repeat_customer_rate,
     "customer_cohort_retention": customers.customer_cohort_retention,
     "distinct_buyers_per_category": customers.distinct_buyers_per_category,
