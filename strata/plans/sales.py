@@ -337,3 +337,25 @@ def freight_per_kilogram_by_route(spark: SparkSession, source) -> DataFrame:
         F.sum("freight").cast("double").alias("freight"),
         (F.sum(F.col("lines") * F.col("product_weight_g")) / F.lit(1000.0)).alias("weight_kg"))
     return routes.withColumn("freight_per_kg", F.col("freight") / F.col("weight_kg"))
+
+
+def seller_first_sale_cohorts(spark: SparkSession, source) -> DataFrame:
+    """Sellers grouped by the purchase month of their first sale, with their activity in each later month.
+
+    Per (cohort month, month): active sellers of the cohort, their lines and
+    exact price revenue.  Lines are folded to one row per (seller, month)
+    first, so a seller with a large share of all lines is a handful of rows
+    by the time cohorts are formed.
+    """
+    wh = warehouse(spark, source)
+    lines = wh.fact_order_items.select("order_id", "seller_id", "price").join(
+        order_months(wh).select("order_id", "month"), "order_id")
+    seller_months = lines.groupBy("seller_id", "month").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(as_money("price")).alias("revenue"))
+    first = seller_months.groupBy("seller_id").agg(F.min("month").alias("cohort_month"))
+    cohorts = seller_months.join(first, "seller_id").groupBy("cohort_month", "month").agg(
+        F.count(F.lit(1)).alias("sellers"), F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("revenue").cast("double").alias("revenue"))
+    return cohorts.select(
+        "cohort_month", "month", F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        "sellers", "lines", "revenue")

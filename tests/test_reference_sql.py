@@ -56,6 +56,7 @@ JOBS = {
     "state_flow_matrix": sales.state_flow_matrix,
     "freight_per_kilogram_by_route": sales.freight_per_kilogram_by_route,
     "seller_monthly_activity": sales.seller_monthly_activity,
+    "seller_first_sale_cohorts": sales.seller_first_sale_cohorts,
     "payment_mix": sales.payment_mix,
     "installments_distribution": sales.installments_distribution,
     "freight_share_by_category": sales.freight_share_by_category,
