@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import squash_spaces, words
+from strata.operators.joins import broadcast_if_small
+from strata.operators.quantiles import exact_median
 from strata.plans.delivery import elapsed
 from strata.plans.sales import product_categories, warehouse
 
@@ -159,3 +161,28 @@ def review_score_after_late_delivery(spark: SparkSession, source) -> DataFrame:
     return scored.groupBy("days_late").agg(
         F.countDistinct("order_id").alias("orders"), F.count(F.lit(1)).alias("reviews"),
         F.avg("review_score").alias("mean_score"))
+
+
+def review_reply_speed_by_seller_state(spark: SparkSession, source) -> DataFrame:
+    """Reviews answered and hours from creation to answer (exact mean and median) per seller state.
+
+    A review counts once in each state of the sellers of its order.  Lines
+    are reduced to distinct (order, seller) pairs before the join, and the
+    median comes from ``exact_median``, so a state holding most sellers is
+    never gathered in one task.  Times are whole seconds, so mean and median
+    are exact before the conversion to hours.
+    """
+    wh = warehouse(spark, source)
+    reviews = wh.fact_reviews.where(
+        F.col("review_creation_date").isNotNull() & F.col("review_answer_timestamp").isNotNull()).select(
+        "review_id", "order_id",
+        F.timestamp_diff("SECOND", F.col("review_creation_date"), F.col("review_answer_timestamp")).alias("secs"))
+    sellers = wh.fact_order_items.select("order_id", "seller_id").distinct().join(
+        broadcast_if_small(wh.dim_sellers.select("seller_id", "seller_state")), "seller_id")
+    pairs = reviews.join(sellers, "order_id").select("review_id", "seller_state", "secs").distinct()
+    sums = pairs.groupBy("seller_state").agg(F.sum("secs").alias("total"))
+    medians = exact_median(pairs, "seller_state", "secs")
+    return medians.join(sums, "seller_state").select(
+        "seller_state", F.col("n").alias("reviews"),
+        (F.col("total") / F.col("n") / F.lit(3600.0)).alias("mean_hours"),
+        (F.col("median") / F.lit(3600.0)).alias("median_hours"))

@@ -359,3 +359,32 @@ def seller_first_sale_cohorts(spark: SparkSession, source) -> DataFrame:
     return cohorts.select(
         "cohort_month", "month", F.months_between("month", "cohort_month").cast("int").alias("months_since"),
         "sellers", "lines", "revenue")
+
+
+# Lower limits of the price bands, in currency units; the last band is open.
+PRICE_BAND_LIMITS = (0.0, 50.0, 100.0, 200.0, 500.0)
+
+
+def price_band(price: str = "price") -> F.Column:
+    """Label of the band a price falls in, e.g. ``50-100`` or ``500+``; null for a null price."""
+    col = F.col(price)
+    expr = None
+    for low, high in zip(PRICE_BAND_LIMITS[:-1], PRICE_BAND_LIMITS[1:]):
+        cond = col < F.lit(high)
+        label = F.lit(f"{low:g}-{high:g}")
+        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
+    return expr.when(col.isNotNull(), F.lit(f"{PRICE_BAND_LIMITS[-1]:g}+"))
+
+
+def category_price_bands(spark: SparkSession, source) -> DataFrame:
+    """Lines and exact revenue per English category and price band.
+
+    Lines are folded to (product, band) first, so a best-selling product is
+    one row per map task before it meets its category.
+    """
+    wh = warehouse(spark, source)
+    folded = wh.fact_order_items.select("product_id", price_band().alias("band"), "price").groupBy(
+        "product_id", "band").agg(F.count(F.lit(1)).alias("lines"), F.sum(as_money("price")).alias("revenue"))
+    banded = folded.join(product_categories(wh), "product_id").groupBy("category", "band").agg(
+        F.sum("lines").cast("bigint").alias("lines"), F.sum("revenue").cast("double").alias("revenue"))
+    return banded

@@ -60,6 +60,7 @@ JOBS = {
     "payment_mix": sales.payment_mix,
     "installments_distribution": sales.installments_distribution,
     "freight_share_by_category": sales.freight_share_by_category,
+    "category_price_bands": sales.category_price_bands,
     "payment_item_reconciliation": sales.payment_item_reconciliation,
     "payment_voucher_split": sales.payment_voucher_split,
     "seller_shipping_sla_monthly": sales.seller_shipping_sla_monthly,
@@ -80,6 +81,7 @@ JOBS = {
     "zip_centroids": delivery.zip_centroids,
     "geolocation_outliers": delivery.geolocation_outliers,
     "review_response_time": reviews.review_response_time,
+    "review_reply_speed_by_seller_state": reviews.review_reply_speed_by_seller_state,
     "review_score_after_late_delivery": reviews.review_score_after_late_delivery,
     "review_score_by_category": reviews.review_score_by_category,
     "seller_review_scores": reviews.seller_review_scores,
