@@ -214,3 +214,30 @@ def rejected_rows_quarantine(spark: SparkSession, source) -> DataFrame:
         F.sum("copies").alias("rows")).select(F.lit(name).alias("table_name"), "reason", "rows")
         for name in rejected]
     return _union(parts)
+
+
+def order_payment_sequence_check(spark: SparkSession, source) -> DataFrame:
+    """Orders whose raw payment sequence numbers do not run 1..n once each.
+
+    Exact repeated rows count once.  ``has_gap``: some number between 1 and
+    the highest is missing (or numbering does not start at 1);
+    ``has_conflict``: one number carries two different payment rows.  Only
+    orders with a gap or a conflict are returned.  Rows are folded to
+    distinct rows, then to one row per (order, number), then per order,
+    each a partial aggregate.
+    """
+    wh = warehouse(spark, source)
+    payments = wh.raw_table("order_payments_raw").where(
+        F.col("order_id").isNotNull() & F.col("payment_sequential").isNotNull()).distinct()
+    per_number = payments.groupBy("order_id", "payment_sequential").agg(F.count(F.lit(1)).alias("variants"))
+    per_order = per_number.groupBy("order_id").agg(
+        F.sum("variants").cast("bigint").alias("payments"),
+        F.count(F.lit(1)).alias("sequences"),
+        F.min("payment_sequential").alias("first_sequence"),
+        F.max("payment_sequential").alias("last_sequence"),
+        F.max("variants").alias("most_variants"))
+    flagged = per_order.select(
+        "order_id", "payments", "sequences", "first_sequence", "last_sequence",
+        ((F.col("first_sequence") != 1) | (F.col("last_sequence") != F.col("sequences"))).alias("has_gap"),
+        (F.col("most_variants") > 1).alias("has_conflict"))
+    return flagged.where(F.col("has_gap") | F.col("has_conflict"))

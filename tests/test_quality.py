@@ -67,3 +67,19 @@ def test_quarantine_accounts_for_every_removed_row(spark, folder):
         by_reason = removed.get(raw_name, {})
         assert set(by_reason) <= {"missing", "duplicate"}
         assert len(_raw(folder, raw_name)) == clean[clean_name].count() + sum(by_reason.values()), raw_name
+
+
+def test_payment_sequence_check_flags_gaps_and_conflicts(spark, tmp_path):
+    # Made-up payments: o1 is clean (with an exact repeat), o2 skips number 2,
+    # o3 has two different rows under number 1, o4 starts at 2.
+    rows = [
+        ("o1", 1, "credit_card", 1, 10.0), ("o1", 2, "voucher", 1, 5.0), ("o1", 2, "voucher", 1, 5.0),
+        ("o2", 1, "voucher", 1, 3.0), ("o2", 3, "voucher", 1, 4.0),
+        ("o3", 1, "boleto", 1, 7.0), ("o3", 1, "boleto", 1, 8.0),
+        ("o4", 2, "debit_card", 1, 9.0),
+    ]
+    schema = "order_id string, payment_sequential int, payment_type string, payment_installments int, payment_value double"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "order_payments_raw.parquet"))
+    got = {r.order_id: (r.payments, r.sequences, r.has_gap, r.has_conflict)
+           for r in quality.order_payment_sequence_check(spark, str(tmp_path)).collect()}
+    assert got == {"o2": (2, 2, True, False), "o3": (2, 1, False, True), "o4": (1, 1, True, False)}

@@ -86,6 +86,7 @@ JOBS = {
     "review_score_by_category": reviews.review_score_by_category,
     "seller_review_scores": reviews.seller_review_scores,
     "review_duplicate_messages": reviews.review_duplicate_messages,
+    "order_payment_sequence_check": quality.order_payment_sequence_check,
 }
 
 
