@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.money import MONEY, as_money, line_total
 from strata.operators.joins import broadcast_if_small
+from strata.operators.quantiles import exact_median
 from strata.plans.warehouse import Warehouse
 
 
@@ -388,3 +389,32 @@ def category_price_bands(spark: SparkSession, source) -> DataFrame:
     banded = folded.join(product_categories(wh), "product_id").groupBy("category", "band").agg(
         F.sum("lines").cast("bigint").alias("lines"), F.sum("revenue").cast("double").alias("revenue"))
     return banded
+
+
+# A product is an outlier when its weight is more than this many median
+# absolute deviations from its category's median weight.
+OUTLIER_DEVIATIONS = 5.0
+
+
+def product_dimension_outliers(spark: SparkSession, source) -> DataFrame:
+    """Products whose weight is far from their English category's typical weight.
+
+    Typical is the category's exact median weight, spread its median
+    absolute deviation (MAD); a product is returned when the MAD is positive
+    and its weight lies more than ``OUTLIER_DEVIATIONS`` MADs from the
+    median.  Both medians come from ``exact_median``, so a category holding
+    most products is never gathered in one task.
+    """
+    wh = warehouse(spark, source)
+    products = wh.dim_products.where(
+        F.col("product_weight_g").isNotNull() & F.col("product_category_name_english").isNotNull()).select(
+        "product_id", F.col("product_category_name_english").alias("category"),
+        F.col("product_weight_g").alias("weight_g")).distinct()
+    medians = exact_median(products, "category", "weight_g").select("category", F.col("median").alias("median_g"))
+    deviations = products.join(medians, "category").withColumn(
+        "deviation_g", F.abs(F.col("weight_g") - F.col("median_g")))
+    mads = exact_median(deviations, "category", "deviation_g").select("category", F.col("median").alias("mad_g"))
+    scored = deviations.join(mads, "category").where(F.col("mad_g") > 0).withColumn(
+        "deviations", F.col("deviation_g") / F.col("mad_g"))
+    return scored.where(F.col("deviations") > OUTLIER_DEVIATIONS).select(
+        "product_id", "category", "weight_g", "median_g", "mad_g", "deviations")
