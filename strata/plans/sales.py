@@ -396,6 +396,27 @@ def category_price_bands(spark: SparkSession, source) -> DataFrame:
 OUTLIER_DEVIATIONS = 5.0
 
 
+def _median_outliers(values: DataFrame, group: list[str]) -> DataFrame:
+    """Rows of ``values`` (``value`` column) far from their group's exact median, in MADs.
+
+    Adds ``median``, ``mad`` and ``deviations``; keeps rows whose group has
+    a positive MAD and that lie more than ``OUTLIER_DEVIATIONS`` MADs away.
+    """
+    keyed = values.withColumn("_group", F.struct(*group))
+    medians = exact_median(keyed, "_group", "value").select("_group", F.col("median"))
+    deviations = keyed.join(medians, "_group").withColumn("_dev", F.abs(F.col("value") - F.col("median")))
+    mads = exact_median(deviations, "_group", "_dev").select("_group", F.col("median").alias("mad"))
+    scored = deviations.join(mads, "_group").where(F.col("mad") > 0).withColumn(
+        "deviations", F.col("_dev") / F.col("mad"))
+    return scored.where(F.col("deviations") > OUTLIER_DEVIATIONS).drop("_group", "_dev")
+
+
+def _categorised_products(wh) -> DataFrame:
+    return wh.dim_products.where(F.col("product_category_name_english").isNotNull()).select(
+        "product_id", F.col("product_category_name_english").alias("category"), "product_weight_g",
+        "product_length_cm", "product_height_cm", "product_width_cm").distinct()
+
+
 def product_dimension_outliers(spark: SparkSession, source) -> DataFrame:
     """Products whose weight is far from their English category's typical weight.
 
@@ -405,16 +426,24 @@ def product_dimension_outliers(spark: SparkSession, source) -> DataFrame:
     median.  Both medians come from ``exact_median``, so a category holding
     most products is never gathered in one task.
     """
-    wh = warehouse(spark, source)
-    products = wh.dim_products.where(
-        F.col("product_weight_g").isNotNull() & F.col("product_category_name_english").isNotNull()).select(
-        "product_id", F.col("product_category_name_english").alias("category"),
-        F.col("product_weight_g").alias("weight_g")).distinct()
-    medians = exact_median(products, "category", "weight_g").select("category", F.col("median").alias("median_g"))
-    deviations = products.join(medians, "category").withColumn(
-        "deviation_g", F.abs(F.col("weight_g") - F.col("median_g")))
-    mads = exact_median(deviations, "category", "deviation_g").select("category", F.col("median").alias("mad_g"))
-    scored = deviations.join(mads, "category").where(F.col("mad_g") > 0).withColumn(
-        "deviations", F.col("deviation_g") / F.col("mad_g"))
-    return scored.where(F.col("deviations") > OUTLIER_DEVIATIONS).select(
-        "product_id", "category", "weight_g", "median_g", "mad_g", "deviations")
+    products = _categorised_products(warehouse(spark, source)).where(F.col("product_weight_g").isNotNull())
+    out = _median_outliers(products.select("product_id", "category", F.col("product_weight_g").alias("value")),
+                           ["category"])
+    return out.select("product_id", "category", F.col("value").alias("weight_g"),
+                      F.col("median").alias("median_g"), F.col("mad").alias("mad_g"), "deviations")
+
+
+def product_size_outliers(spark: SparkSession, source) -> DataFrame:
+    """Products whose length, height or width is far from their category's typical value.
+
+    The weight test of ``product_dimension_outliers`` applied per
+    (category, dimension): one row per product and outlying dimension.
+    """
+    products = _categorised_products(warehouse(spark, source))
+    long = products.select("product_id", "category", F.explode(F.array(
+        F.struct(F.lit("length_cm").alias("dimension"), F.col("product_length_cm").alias("value")),
+        F.struct(F.lit("height_cm").alias("dimension"), F.col("product_height_cm").alias("value")),
+        F.struct(F.lit("width_cm").alias("dimension"), F.col("product_width_cm").alias("value")),
+    )).alias("d")).select("product_id", "category", "d.dimension", "d.value").where(F.col("value").isNotNull())
+    out = _median_outliers(long, ["category", "dimension"])
+    return out.select("product_id", "category", "dimension", "value", "median", "mad", "deviations")

@@ -61,6 +61,7 @@ JOBS = {
     "installments_distribution": sales.installments_distribution,
     "freight_share_by_category": sales.freight_share_by_category,
     "product_dimension_outliers": sales.product_dimension_outliers,
+    "product_size_outliers": sales.product_size_outliers,
     "category_price_bands": sales.category_price_bands,
     "payment_item_reconciliation": sales.payment_item_reconciliation,
     "payment_voucher_split": sales.payment_voucher_split,
