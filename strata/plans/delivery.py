@@ -164,3 +164,18 @@ def seller_lead_time(spark: SparkSession, source) -> DataFrame:
         (F.col("max_secs") / F.lit(3600.0)).alias("max_handover_hours"),
         "late_handovers",
         (F.col("late_handovers") / F.col("orders")).alias("late_handover_rate"))
+
+
+def delivery_promise_accuracy_by_state(spark: SparkSession, source) -> DataFrame:
+    """Delivered orders per customer state and whole days between the estimated and actual delivery day.
+
+    ``days_late`` is negative for early arrivals.  Per state this is the full
+    distribution of how far the promise was missed, one row per day value.
+    """
+    wh = warehouse(spark, source)
+    orders = wh.fact_orders.where(F.col("order_delivered_customer_date").isNotNull()).select(
+        "order_id", "customer_id",
+        F.datediff(F.to_date("order_delivered_customer_date"),
+                   F.to_date("order_estimated_delivery_date")).alias("days_late"))
+    return orders.join(order_states(wh), "customer_id").groupBy("customer_state", "days_late").agg(
+        F.countDistinct("order_id").alias("orders"))

@@ -80,6 +80,7 @@ JOBS = {
     "late_delivery_by_seller": delivery.late_delivery_by_seller,
     "seller_lead_time": delivery.seller_lead_time,
     "delivery_days_by_state": delivery.delivery_days_by_state,
+    "delivery_promise_accuracy_by_state": delivery.delivery_promise_accuracy_by_state,
     "zip_centroids": delivery.zip_centroids,
     "geolocation_outliers": delivery.geolocation_outliers,
     "review_response_time": reviews.review_response_time,
