@@ -447,3 +447,20 @@ def product_size_outliers(spark: SparkSession, source) -> DataFrame:
     )).alias("d")).select("product_id", "category", "d.dimension", "d.value").where(F.col("value").isNotNull())
     out = _median_outliers(long, ["category", "dimension"])
     return out.select("product_id", "category", "dimension", "value", "median", "mad", "deviations")
+
+
+def category_seasonality(spark: SparkSession, source) -> DataFrame:
+    """Share of each English category's revenue (price) that falls in each calendar month, over all years.
+
+    Lines are folded to (product, calendar month) before meeting their
+    category; the share is computed over at most twelve rows per category.
+    """
+    wh = warehouse(spark, source)
+    lines = wh.fact_order_items.select("order_id", "product_id", "price").join(
+        wh.fact_orders.select("order_id", F.month("order_purchase_timestamp").alias("calendar_month")), "order_id")
+    folded = lines.groupBy("product_id", "calendar_month").agg(F.sum(as_money("price")).alias("revenue"))
+    monthly = folded.join(product_categories(wh), "product_id").groupBy("category", "calendar_month").agg(
+        F.sum("revenue").alias("revenue"))
+    total = F.sum("revenue").over(Window.partitionBy("category")).cast("double")
+    return monthly.select("category", "calendar_month", F.col("revenue").cast("double").alias("revenue"),
+                          (F.col("revenue").cast("double") / total).alias("share"))

@@ -63,6 +63,7 @@ JOBS = {
     "product_dimension_outliers": sales.product_dimension_outliers,
     "product_size_outliers": sales.product_size_outliers,
     "category_price_bands": sales.category_price_bands,
+    "category_seasonality": sales.category_seasonality,
     "payment_item_reconciliation": sales.payment_item_reconciliation,
     "payment_voucher_split": sales.payment_voucher_split,
     "seller_shipping_sla_monthly": sales.seller_shipping_sla_monthly,
