@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination
+from strata.llm import bpe, decontamination, lines
 from strata.llm import near_duplicates as near
 from strata.sources.tables import read_table
 
@@ -26,3 +26,18 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines of each document, those dropped because an earlier document holds them, and the digest of the rest."""
+    kept = lines.keep_lines(read_table(spark, source_dir, "documents").select("doc_id", "text"))
+    return kept.select("row.doc_id", "n_lines", "n_dropped",
+                       F.sha2(F.coalesce("kept", F.lit("")), 256).alias("kept_sha256"))
+
+
+def subword_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number and digest of each document's token ids, and the digest of the text they decode to."""
+    coded = bpe.decode(bpe.encode(read_table(spark, source_dir, "documents")))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"))
