@@ -6,11 +6,14 @@ row per document, page or query with digests of what the operator found.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from types import SimpleNamespace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import bpe, decontamination, lines
 from strata.llm import near_duplicates as near
+from strata.llm import toxicity as toxic
 from strata.sources.tables import read_table
 
 
@@ -41,3 +44,20 @@ def subword_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
                         F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """The fifth of all documents whose labels no model learns from."""
+    return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
+def fit_toxicity(spark: SparkSession, source_dir: str) -> SimpleNamespace:
+    labels = read_table(spark, source_dir, "labels").where(~held_out(F.col("doc_id")))
+    return toxic.fit(read_table(spark, source_dir, "documents"), labels)
+
+
+def toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity score of each document, and whether its label was held out of the training."""
+    scored = toxic.score(read_table(spark, source_dir, "documents").select("doc_id", "text"), fit_toxicity(spark, source_dir))
+    return scored.select("row.doc_id", F.coalesce(held_out(F.col("row.doc_id")), F.lit(False)).alias("held_out"),
+                         F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

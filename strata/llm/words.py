@@ -59,7 +59,10 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Words:
-    """``start``/``end`` are byte offsets into ``data``; text i has words ``first[i]:first[i + 1]``."""
+    """``start``/``end`` are byte offsets into ``data``; text i has words ``first[i]:first[i + 1]``.
+
+    ``stem`` keys the first bytes of each word, as many as were asked for.
+    """
 
     data: np.ndarray
     offsets: np.ndarray
@@ -67,6 +70,7 @@ class Words:
     end: np.ndarray
     key: np.ndarray
     first: np.ndarray
+    stem: np.ndarray
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
@@ -111,7 +115,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(column: pa.Array, is_word: np.ndarray) -> Words:
+def split_words(column: pa.Array, is_word: np.ndarray, stem: int = 0) -> Words:
     data, offsets = text_bytes(column)
     n = len(data)
     inside = is_word[data]
@@ -120,7 +124,7 @@ def split_words(column: pa.Array, is_word: np.ndarray) -> Words:
     before[offsets[offsets < n]] = False
     after[offsets[offsets > 0] - 1] = False
     start, end = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-    key = np.empty(len(start), np.uint64)
+    key, stems = np.empty(len(start), np.uint64), np.empty(len(start) if stem else 0, np.uint64)
     values, at = byte_values(), 0
     up, down = powers(min(n, BLOCK))
     while at < len(start):
@@ -133,8 +137,11 @@ def split_words(column: pa.Array, is_word: np.ndarray) -> Words:
         np.cumsum(values[data[a:z]] * up[: z - a], out=sums[1:])
         s, e = start[at:stop] - a, end[at:stop] - a
         key[at:stop] = mix((sums[e] - sums[s]) * down[s] + (e - s).astype(np.uint64))
+        if stem:
+            e = np.minimum(e, s + stem)
+            stems[at:stop] = mix((sums[e] - sums[s]) * down[s])
         at = stop
-    return Words(data, offsets, start, end, key, np.searchsorted(start, offsets))
+    return Words(data, offsets, start, end, key, np.searchsorted(start, offsets), stems)
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = SLICE) -> Iterator[pa.RecordBatch]:
