@@ -2,9 +2,9 @@
 
 Both algorithms keep one row per node and one per directed edge, join them
 once per iteration and aggregate by node (a partial aggregate, so a node with
-a huge degree is pre-summed map-side).  Each iteration's state is
-checkpointed to the shared checkpoint folder, so lineage stays short and a
-lost executor only recomputes the current iteration.
+a huge degree is pre-summed map-side).  Each iteration's state is written to
+the shared work folder, so lineage stays short and a lost executor only
+recomputes the current iteration.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import ensure_checkpoint_dir
+from strata.session import ensure_checkpoint_dir, scratch_folder, written
+from strata.sources.fs import delete
 
 # Iterations between checkpoints of iterative state (the rest are cached).
 CHECKPOINT_EVERY = 10
@@ -28,21 +29,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     so long chains collapse in a logarithmic number of rounds.
     """
     spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
+    folder = scratch_folder(spark, "components")
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_iterations):
+    both = written(both.where(F.col("src") != F.col("dst")).distinct(), f"{folder}/edges")
+    labels = written(nodes.select("id", F.col("id").alias("label")).distinct(), f"{folder}/labels-0")
+    for i in range(1, max_iterations + 1):
         offered = both.join(labels.withColumnRenamed("id", "src"), "src").groupBy(
             F.col("dst").alias("id")).agg(F.min("label").alias("offer"))
         stepped = labels.join(offered, "id", "left").select(
             "id", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old"))
         hop = stepped.select(F.col("id").alias("label"), F.col("label").alias("hop"))
-        updated = stepped.join(hop, "label", "left").select(
-            "id", F.least("label", F.coalesce("hop", "label")).alias("label"), "old").checkpoint()
+        updated = written(stepped.join(hop, "label", "left").select(
+            "id", F.least("label", F.coalesce("hop", "label")).alias("label"), "old"), f"{folder}/labels-{i}")
         changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
+        delete(spark, f"{folder}/labels-{i - 1}")
         labels = updated.select("id", "label")
         if changed == 0:
+            delete(spark, f"{folder}/edges")
             return labels
     raise RuntimeError("connected components did not converge")
 

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -70,6 +70,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/strata-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write a frame as Parquet and return a reader of the files.
+
+    Cuts the lineage like ``checkpoint()`` does.  A checkpointed frame also
+    carries the constraints that the optimizer inferred, which multiply in
+    iterative jobs until planning exhausts the driver; a file carries none.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point RDD/DataFrame checkpoints at the work root if nothing else did."""
     if not spark.sparkContext.getCheckpointDir():
