@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.words import mix, run_keys, slices, spaced_words, split_words
 from strata.operators.graph import connected_components
-from strata.session import ensure_checkpoint_dir
+from strata.session import scratch_folder, written
 
 # With 24 bands of 5 rows, two sets at similarity 0.85 share no bucket once in a million, at 0.8 once in 14,000.
 BANDS, ROWS = 24, 5
@@ -123,17 +123,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     doc_id are one document, linked by any of its texts.  A row without
     doc_id is linked with nothing, has no component and is kept.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    signed = _signatures(docs, width, bands, rows).checkpoint()
+    folder = scratch_folder(docs.sparkSession, "near-duplicates")
+    signed = written(_signatures(docs, width, bands, rows), f"{folder}/signatures")
     with_set = signed.where("doc_id is not null and n_shingles > 0")
     classes = with_set.groupBy("low", "high", "n_shingles").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
     heads = classes.select(F.col("id").alias("doc_id"), "low", "high")
     buckets = with_set.join(heads, ["doc_id", "low", "high"]).select(
         F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.explode("bands").alias("band")).distinct()
     shared = buckets.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    buckets = buckets.join(shared.select("band"), "band").checkpoint()
+    buckets = written(buckets.join(shared.select("band"), "band"), f"{folder}/buckets")
 
-    members = buckets.select("id").distinct()
+    members = written(buckets.select("id").distinct(), f"{folder}/members")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -141,11 +141,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(keys, pa.binary())], names=["id", "keys"])
 
     texts = docs.select(F.col("doc_id").alias("id"), "text").where("text is not null")
-    sets = texts.join(members, "id", "left_semi").mapInArrow(
-        shingles, f"id {dict(docs.dtypes)['doc_id']}, keys binary").checkpoint()
+    sets = texts.join(members, "id", "left_semi").mapInArrow(shingles, f"id {dict(docs.dtypes)['doc_id']}, keys binary")
+    sets = written(sets, f"{folder}/sets")
 
-    nodes = members.checkpoint()
-    labels, links = nodes.select("id", F.col("id").alias("label")), None
+    labels, links = members.select("id", F.col("id").alias("label")), None
     for round_number in range(ANCHOR_ROUNDS + 1):
         # Classes of one bucket that are in different components and near enough in size to be similar.
         placed = buckets.join(labels, "id")
@@ -160,9 +159,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
         if round_number == ANCHOR_ROUNDS:
             pairs = pairs.where("a < id")
         pairs = pairs.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
-        found = _linked(pairs, sets, percent)
-        links = (found if links is None else links.union(found)).checkpoint()
-        labels = connected_components(nodes, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+        found = written(_linked(pairs, sets, percent), f"{folder}/links-{round_number}")
+        if found.isEmpty():
+            continue
+        links = found if links is None else links.union(found)
+        labels = connected_components(members, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
     # Copies follow their class; a document that repeats joins the classes of all its texts.
     of_class = classes.where("copies > 1").select("low", "high", F.col("id").alias("head"))
@@ -172,3 +173,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     return signed.join(component, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with only the first document of each group of near copies."""
+    dropped = near_duplicates(docs, width, percent).where("not kept").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
