@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import bpe, decontamination, lines
+from strata.llm import licenses as licence
 from strata.llm import near_duplicates as near
 from strata.llm import toxicity as toxic
 from strata.sources.tables import read_table
@@ -61,3 +62,11 @@ def toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = toxic.score(read_table(spark, source_dir, "documents").select("doc_id", "text"), fit_toxicity(spark, source_dir))
     return scored.select("row.doc_id", F.coalesce(held_out(F.col("row.doc_id")), F.lit(False)).alias("held_out"),
                          F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence labels of each document and where the phrases behind the base labels stand."""
+    found = licence.find_licenses(read_table(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+                        F.array_min("places").alias("first_word"), F.array_max("places").alias("last_word"),
+                        F.array_join("base_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
