@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from strata.llm import bpe, decontamination, lines
 from strata.llm import licenses as licence
 from strata.llm import near_duplicates as near
+from strata.llm import secrets as secret
 from strata.llm import toxicity as toxic
 from strata.sources.tables import read_table
 
@@ -70,3 +71,18 @@ def licenses(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
                         F.array_min("places").alias("first_word"), F.array_max("places").alias("last_word"),
                         F.array_join("base_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
+
+
+def secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets of each document: counts and digest of those by the base rules, and the spans by all rules."""
+    found = secret.find_secrets(read_table(spark, source_dir, "documents"))
+    kinds = [rule.kind for rule in secret.BASE_RULES]
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*wanted: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*wanted))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return found.select("doc_id", *counts, F.sha2(joined(of(*kinds)), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
