@@ -16,6 +16,7 @@ from strata.llm import licenses as licence
 from strata.llm import near_duplicates as near
 from strata.llm import secrets as secret
 from strata.llm import toxicity as toxic
+from strata.llm import warc
 from strata.sources.tables import read_table
 
 
@@ -86,3 +87,9 @@ def secrets(spark: SparkSession, source_dir: str) -> DataFrame:
 
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
     return found.select("doc_id", *counts, F.sha2(joined(of(*kinds)), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def web_archives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each page's record as read back from the archives that hold all pages."""
+    files, folder = warc.archive_pages(read_table(spark, source_dir, "pages"))
+    return warc.read_archives(files.repartition(max(1, files.count())), folder).drop("payload")
