@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from strata.llm import bpe, decontamination, lines
 from strata.llm import licenses as licence
 from strata.llm import near_duplicates as near
+from strata.llm import neighbours
 from strata.llm import secrets as secret
 from strata.llm import toxicity as toxic
 from strata.llm import warc
@@ -93,3 +94,9 @@ def web_archives(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each page's record as read back from the archives that hold all pages."""
     files, folder = warc.archive_pages(read_table(spark, source_dir, "pages"))
     return warc.read_archives(files.repartition(max(1, files.count())), folder).drop("payload")
+
+
+def nearest_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth vector."""
+    vectors = read_table(spark, source_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
