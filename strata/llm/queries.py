@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from strata.llm import bpe, decontamination, lines
 from strata.llm import licenses as licence
 from strata.llm import near_duplicates as near
-from strata.llm import neighbours
+from strata.llm import neighbours, repeats
 from strata.llm import secrets as secret
 from strata.llm import toxicity as toxic
 from strata.llm import warc
@@ -100,3 +100,11 @@ def nearest_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest vectors, by inner product, of every twentieth vector."""
     vectors = read_table(spark, source_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bytes of each document removed as repeats of 100 bytes or more, and the digest of the rest."""
+    found = repeats.remove_repeats(read_table(spark, source_dir, "documents"))
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"])
+    return found.select("doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
