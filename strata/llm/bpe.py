@@ -13,9 +13,12 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +28,7 @@ VOCABULARY = "word_bpe_49k.json"
 # Characters of a leaf; a run that is longer is encoded as a tree.
 LEAF = 2048
 # Distinct pieces that a task remembers at a time.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 
 
 def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
@@ -101,25 +104,55 @@ class TextEncoder:
         self.vocabulary, self.leaf = vocabulary, leaf
         self.tokenizer, self.tree, self.known = load_tokenizer(vocabulary), None, {}
         self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.model, self.words = self.tokenizer.model, {}
+        self.letters, self.word = self._plain_words()
+
+    def _split(self, text: str) -> list[str]:
+        """The runs, in the model's own letters, that the tokenizer's rules make of a text."""
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return [run for run, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def _plain_words(self) -> tuple[dict[int, str], re.Pattern | None]:
+        """Letters with the form that the model has for them, and the pattern of words that can go to it directly.
+
+        That holds for rules that keep a run of these letters whole and split off a full stop or comma.
+        """
+        letters = {}
+        for letter in filter(str.isalpha, map(chr, range(0x41, 0x180))):
+            if len(letter.lower()) == 1 and len(run := self._split(letter)) == 1:
+                letters[ord(letter)] = run[0]
+        text, forms = "".join(map(chr, letters)), "".join(letters.values())
+        direct = self._split(text) == [forms] and all(self._split(f"{text}{c}") == [forms, c] for c in ".,")
+        return letters, re.compile(f"([{text}]+)([.,]?)") if direct else None
+
+    def _ids(self, piece: str) -> bytes:
+        if len(piece) > self.leaf:
+            return array("i", self._long(piece)).tobytes()
+        plain = self.word.fullmatch(piece) if self.word else None
+        if not plain:
+            return array("i", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        ids = b""
+        for run in (plain[1].translate(self.letters), plain[2]):
+            if run and run not in self.words:
+                self.words[run] = array("i", [token.id for token in self.model.tokenize(run)]).tobytes()
+            ids += self.words[run] if run else b""
+        return ids
 
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
+    def encode(self, texts: list[str]) -> pa.ListArray:
         if len(self.known) > REMEMBERED:
             self.known.clear()
+            self.words.clear()
         for blank in "\t\n\x0b\f\r":
             texts = [text.replace(blank, " ") for text in texts]
-        split = [text.split(" ") for text in texts]
-        fresh = list({piece for pieces in split for piece in pieces}.difference(self.known))
-        short = [piece for piece in fresh if len(piece) <= self.leaf]
-        for piece, coded in zip(short, self.tokenizer.encode_batch(short, add_special_tokens=False), strict=True):
-            self.known[piece] = coded.ids
-        for piece in fresh:
-            if len(piece) > self.leaf:
-                self.known[piece] = self._long(piece)
-        for pieces in split:
-            ids: list[int] = []
-            for piece in pieces:
-                ids += self.known[piece]
-            yield ids
+        coded = []
+        for text in texts:
+            pieces = text.split(" ")
+            for piece in set(pieces).difference(self.known):
+                self.known[piece] = self._ids(piece)
+            coded.append(b"".join(map(self.known.__getitem__, pieces)))
+        offsets = np.cumsum([0, *(len(c) // 4 for c in coded)])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(coded), np.int32)))
 
     def _long(self, piece: str) -> list[int]:
         ids: list[int] = []
@@ -150,22 +183,33 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
         encoder = TextEncoder(shared.value)
         for batch in slices(batches):
             ids = encoder.encode([text or "" for text in batch.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], names=["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(code, f"doc_id {dict(docs.dtypes)['doc_id']}, ids array<int>")
 
 
+def _offsets(lists: pa.ListArray) -> pa.Array:
+    return pa.array(np.append(0, np.cumsum(pc.list_value_length(lists))), pa.int32())
+
+
 def decode(coded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """``coded`` (doc_id, ids) with ``text``, what the ids decode to; special tokens are kept.  No ids give an empty text."""
     shared = coded.sparkSession.sparkContext.broadcast(vocabulary or read_vocabulary())
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(shared.value)
+        tokens = pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())])
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                texts = tokenizer.decode_batch([ids or [] for ids in part.column("ids").to_pylist()], skip_special_tokens=False)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+                ids = pc.fill_null(part.column("ids"), [])
+                if tokenizer.decoder is None:
+                    # Such a vocabulary spells a text as its tokens with blanks between.
+                    spelled = pa.ListArray.from_arrays(_offsets(ids), tokens.take(ids.flatten()))
+                    texts = pc.binary_join(spelled, " ")
+                else:
+                    texts = pa.array(tokenizer.decode_batch(ids.to_pylist(), skip_special_tokens=False), pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=["doc_id", "ids", "text"])
 
     coded = coded.select("doc_id", "ids")
     return coded.mapInArrow(spell, coded.withColumn("text", F.lit("")).schema)
