@@ -33,7 +33,11 @@ from strata.session import scratch_folder, written
 # With 24 bands of 5 rows, two sets at similarity 0.85 share no bucket once in a million, at 0.8 once in 14,000.
 BANDS, ROWS = 24, 5
 # Rounds in which each bucket compares its classes with one anchor only.
-ANCHOR_ROUNDS = 3
+ANCHOR_ROUNDS = 2
+# Members up to which a bucket's remaining pairs are listed; larger ones are compared in blocks.
+FEW = 16
+# Sets and shingle keys in a block, at most: 8 MB.
+BLOCK_SETS, BLOCK_KEYS = 1024, 1 << 20
 
 
 def sketch(elements: np.ndarray, size: int) -> np.ndarray:
@@ -108,6 +112,66 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.select("a", "b", "left", "right").mapInArrow(compare, pairs.select("a", "b").schema)
 
 
+def common(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+    """How many keys each two of the sets share."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, key, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Keys of one set only can't be shared; the others are counted some columns at a time.
+    number = np.cumsum(times > 1) - 1
+    owner, key = owner[times[key] > 1], number[key[times[key] > 1]]
+    order = np.argsort(key, kind="stable")
+    owner, key = owner[order], key[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for begin in range(0, int(key[-1]) + 1 if len(key) else 0, columns):
+        a, z = np.searchsorted(key, [begin, begin + columns])
+        held = np.zeros((len(sets), columns), np.float32)
+        held[owner[a:z], key[a:z] - begin] = 1
+        shared += held @ held.T
+    return shared
+
+
+def _linked_in_crowds(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between different components within large buckets, one for each two components that a block joins.
+
+    A bucket's members are dealt into blocks of bounded size, and every two
+    blocks are compared as a whole, so no row is made for a pair without link.
+    """
+    size = placed.groupBy("band").agg(F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_KEYS)).cast("int").alias("blocks"))
+    dealt = placed.join(size, "band").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cell = F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other"))
+    rows = dealt.select("id", "label", cell.alias("cell")).join(sets, "id").select("cell", "id", "label", "keys")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in cells(batches):
+            label = table.column("label").combine_chunks().dictionary_encode().indices.to_numpy()
+            keys = [np.frombuffer(v.as_buffer(), np.uint64) for v in table.column("keys")]
+            shared, count = common(keys), np.array([len(k) for k in keys])
+            a, b = np.nonzero(100 * shared >= percent * (count[:, None] + count[None, :] - shared))
+            a, b = a[label[a] < label[b]], b[label[a] < label[b]]
+            _, one = np.unique(label[a].astype(np.int64) * len(label) + label[b], return_index=True)
+            ids = table.column("id").combine_chunks()
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(a[one])), ids.take(pa.array(b[one]))], names=["a", "b"])
+
+    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(
+        compare, rows.select(F.col("id").alias("a"), F.col("id").alias("b")).schema)
+
+
+def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each ``cell`` from batches sorted by it."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        cell = batch.column("cell").to_numpy()
+        edges = [0, *(np.flatnonzero(cell[1:] != cell[:-1]) + 1), len(cell)]
+        for a, z in zip(edges, edges[1:], strict=False):
+            if held and held[-1].column("cell")[0] != batch.column("cell")[a]:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(a, z - a))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Groups of documents linked by similar word shingle sets.
 
@@ -145,25 +209,31 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     sets = written(sets, f"{folder}/sets")
 
     labels, links = members.select("id", F.col("id").alias("label")), None
-    for round_number in range(ANCHOR_ROUNDS + 1):
-        # Classes of one bucket that are in different components and near enough in size to be similar.
-        placed = buckets.join(labels, "id")
-        if round_number < ANCHOR_ROUNDS:
-            order = F.struct(F.xxhash64("id", F.lit(round_number)).alias("o"), "id", "n", "label")
-            others = placed.groupBy("band").agg(F.min(order).alias("x"), F.min("label").alias("l0"), F.max("label").alias("l1"))
-            others = others.where("l0 < l1").select("band", F.col("x.id").alias("a"), F.col("x.n").alias("m"), F.col("x.label").alias("l"))
-        else:
-            others = placed.select("band", F.col("id").alias("a"), F.col("n").alias("m"), F.col("label").alias("l"))
-        pairs = others.join(placed, "band").where(
+
+    def joined(found: DataFrame, name: str) -> None:
+        nonlocal labels, links
+        found = written(found, f"{folder}/links-{name}")
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            labels = connected_components(members, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+
+    def apart(left: DataFrame, right: DataFrame) -> DataFrame:
+        """Pairs within a bucket that are in different components and near enough in size to be similar."""
+        left = left.select("band", F.col("id").alias("a"), F.col("n").alias("m"), F.col("label").alias("l"))
+        pairs = left.join(right, "band").where(
             (F.col("l") != F.col("label")) & (100 * F.least("n", "m") >= percent * F.greatest("n", "m")))
-        if round_number == ANCHOR_ROUNDS:
-            pairs = pairs.where("a < id")
-        pairs = pairs.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
-        found = written(_linked(pairs, sets, percent), f"{folder}/links-{round_number}")
-        if found.isEmpty():
-            continue
-        links = found if links is None else links.union(found)
-        labels = connected_components(members, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+        return pairs.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
+
+    for number in range(ANCHOR_ROUNDS):
+        placed = buckets.join(labels, "id")
+        order = F.struct(F.xxhash64("id", F.lit(number)).alias("order"), "id", "n", "label")
+        anchors = placed.groupBy("band").agg(F.min(order).alias("anchor"), F.min("label").alias("least"), F.max("label").alias("most"))
+        joined(_linked(apart(anchors.where("least < most").select("band", "anchor.*"), placed), sets, percent), f"anchor-{number}")
+    placed = buckets.join(labels, "id")
+    mixed = placed.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.count("*").alias("size"))
+    placed = written(placed.join(mixed.where("least < most").select("band", "size"), "band"), f"{folder}/mixed")
+    few, many = placed.where(F.col("size") <= FEW).drop("size"), placed.where(F.col("size") > FEW).drop("size")
+    joined(_linked(apart(few, few), sets, percent).union(_linked_in_crowds(many, sets, percent)), "rest")
 
     # Copies follow their class; a document that repeats joins the classes of all its texts.
     of_class = classes.where("copies > 1").select("low", "high", F.col("id").alias("head"))

@@ -44,3 +44,19 @@ def test_sketch_fills_every_bin_and_estimates_similarity():
         assert near.sketch(keys[:size], 120).max() < np.iinfo(np.uint64).max
     same = np.mean(near.sketch(keys[:2000], 4000) == near.sketch(keys[500:2500], 4000))
     assert abs(same - 1500 / 2500) < 0.04
+
+
+def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near, "FEW", 2)
+    monkeypatch.setattr(near, "BLOCK_SETS", 7)
+    monkeypatch.setattr(near, "ANCHOR_ROUNDS", 0)
+    rng = np.random.default_rng(3)
+    base = [f"w{i}" for i in range(60)]
+    rows = []
+    for i in range(40):
+        words = list(base)
+        for at in rng.choice(60, rng.integers(0, 4), replace=False):
+            words[at] = f"x{i}y{at}"
+        rows.append((i, " ".join(words)))
+    found = near.near_duplicates(documents(spark, rows), 3, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == expected(rows, 3, 85)
