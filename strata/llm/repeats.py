@@ -6,8 +6,8 @@ text falls into cells of neighbouring strings with one anchor, and only cells
 with equal anchors can share a string.
 
 Cells whose anchors occur once are left out by a filter of fixed size.  The
-others meet by anchor.  There the different cells are put one after another,
-and intervals of the Burrows-Wheeler transform of that text are extended
+others meet by anchor.  Where all cells of an anchor are equal, the first is
+kept.  Otherwise the different cells are put one after another, and intervals of the Burrows-Wheeler transform of that text are extended
 backwards, breadth first, which yields the common prefixes of neighbouring
 suffixes in order of increasing length; it stops at the least length.
 Suffixes not parted by then begin with the same string, of which all but the
@@ -32,8 +32,8 @@ GRAM = 32
 PART = 2 << 20
 # Each filter has 2**27 bits, 16 MB; a fuller one lets more cells through and changes no result.
 FILTER_BITS = 27
-# Cells of one anchor that are brought together.  Beyond it, cells are cut into single strings, which meet by themselves.
-CROWD = 50_000
+# Cells of one anchor whose texts are brought together.  Beyond it, they are cut into single strings, each with its own key.
+CROWD = 20_000
 END = b"\xff"
 
 
@@ -78,22 +78,31 @@ def find_cells(data: np.ndarray, offsets: np.ndarray, least: int, gram: int) ->
     return SimpleNamespace(text=text[start], start=start, count=count, key=keys[anchor[start]], range_key=range_key)
 
 
-def _filters(texts: DataFrame, least: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bit sets of the anchors that occur repeatedly, and of those that crowd."""
+def _filters(texts: DataFrame, least: int, gram: int) -> np.ndarray:
+    """Bit sets of the anchors that occur repeatedly, that have different cells, and that crowd."""
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets, _ in _parts(batches):
-            key, times = np.unique(find_cells(data, offsets, least, gram).key, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(times)], names=["key", "times"])
-
+            found = find_cells(data, offsets, least, gram)
+            if not len(found.key):
+                continue
+            content = found.range_key(found.start, found.start + found.count + least - 1)
+            order = np.lexsort((content, found.key))
+            key, content = found.key[order], content[order]
+            new = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (content[1:] != content[:-1])))
+            yield pa.RecordBatch.from_arrays([pa.array(key[new].view(np.int64)), pa.array(content[new].view(np.int64)),
+                                              pa.array(np.diff(np.append(new, len(key))))], names=["key", "content", "times"])
+
+    rows = texts.select("text").mapInArrow(anchors, "key long, content long, times long").groupBy("key").agg(
+        F.sum("times").alias("times"), (F.min("content") != F.max("content")).alias("differ"))
     slot = F.shiftrightunsigned("key", 64 - FILTER_BITS)
     bit = F.expr("shiftleft(1L, cast(slot & 63 as int))")
-    rows = texts.select("text").mapInArrow(anchors, "key long, times long").groupBy("key").agg(F.sum("times").alias("times"))
-    rows = rows.where("times > 1").withColumn("slot", slot).groupBy(F.shiftright("slot", 6).alias("word")).agg(
-        F.bit_or(bit).alias("repeated"), F.bit_or(F.when(F.col("times") > CROWD, bit).otherwise(0)).alias("crowded")).toPandas()
-    out = np.zeros((2, 1 << (FILTER_BITS - 6)), np.uint64)
-    for i, name in enumerate(("repeated", "crowded")):
-        out[i, rows["word"].to_numpy(np.int64)] = rows[name].to_numpy(np.int64).view(np.uint64)
-    return out[0], out[1]
+    names = {"repeated": F.lit(True), "differ": F.col("differ"), "crowded": F.col("differ") & (F.col("times") > CROWD)}
+    words = rows.where("times > 1").withColumn("slot", slot).groupBy(F.shiftright("slot", 6).alias("word")).agg(
+        *[F.bit_or(F.when(held, bit).otherwise(0)).alias(name) for name, held in names.items()]).toPandas()
+    out = np.zeros((len(names), 1 << (FILTER_BITS - 6)), np.uint64)
+    for i, name in enumerate(names):
+        out[i, words["word"].to_numpy(np.int64)] = words[name].to_numpy(np.int64).view(np.uint64)
+    return out
 
 
 def _passes(bits: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -101,50 +110,57 @@ def _passes(bits: np.ndarray, key: np.ndarray) -> np.ndarray:
     return (bits[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
 
 
-SCHEMA = "key long, doc_id long, text_hash long, start long, count long, bytes binary"
+COLUMNS = ["key", "doc_id", "text_hash", "start", "count"]
 
 
 def _cells(texts: DataFrame, least: int, gram: int) -> DataFrame:
-    """Cells with a repeated anchor.  Of equal cells met together, all but the first come back settled, without bytes."""
+    """Cells with a repeated anchor; ``bytes`` only where an anchor has different cells.
+
+    Of equal cells met together, all but the first are ``settled`` as repeats.
+    """
     filters = texts.sparkSession.sparkContext.broadcast(_filters(texts, least, gram))
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        repeated, crowded = filters.value
+        repeated, differ, crowded = filters.value
         for batch, data, offsets, begin in _parts(batches):
             found = find_cells(data, offsets, least, gram)
             keep = _passes(repeated, found.key)
             text, start, count, key = found.text[keep], found.start[keep], found.count[keep], found.key[keep]
             if not len(key):
                 continue
-            single = np.where(_passes(crowded, key), count, 1)
-            if single.max() > 1:
-                step = np.arange(single.sum()) - np.repeat(np.cumsum(single) - single, single)
-                text, count, start = (np.repeat(x, single) for x in (text, np.where(single > 1, 1, count), start))
-                start, alone = start + step, np.repeat(single > 1, single)
-                key = np.where(alone, found.range_key(start, start + least), np.repeat(key, single))
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)[text]
-            hashes = batch.column("text_hash").to_numpy(zero_copy_only=False).astype(np.int64)[text]
+            alone = _passes(crowded, key)
+            copies = np.where(alone, count, 1)
+            step = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+            text, start, count, key, alone = (np.repeat(x, copies) for x in (text, start, np.where(alone, 1, count), key, alone))
+            start = start + step
+            content = found.range_key(start, start + count + least - 1)
+            spelled = _passes(differ, key) & ~alone
+            key = np.where(alone, content, key)
+            ids, hashes = (batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64)[text] for c in ("doc_id", "text_hash"))
             place = start - offsets[text] + begin
-            same = found.range_key(start, start + count + least - 1)
-            order = np.lexsort((place, hashes, ids, same))
-            later = np.zeros(len(order), bool)
-            later[1:] = same[order][1:] == same[order][:-1]
-            settled = np.zeros(len(order), bool)
-            settled[order] = later
+            settled, itself = _later(content, ids, hashes, place)
+            spelled &= ~settled
             raw = data.tobytes()
-            content = [None if s else raw[a:z] for s, a, z in zip(
-                settled.tolist(), start.tolist(), (start + count + least - 1).tolist(), strict=True)]
-            # The first of equal cells, at the same place of an equal row, is no earlier one.
-            first = order[np.maximum.accumulate(np.where(later, 0, np.arange(len(order))))]
-            itself = np.zeros(len(order), bool)
-            itself[order] = later & (ids[order] == ids[first]) & (hashes[order] == hashes[first]) & (place[order] == place[first])
+            spelling = np.full(len(key), None, object)
+            spelling[spelled] = [raw[a:z] for a, z in zip(start[spelled].tolist(), (start + count + least - 1)[spelled].tolist(), strict=True)]
             # Settled cells need no meeting: their key spreads them.
             key = np.where(settled, mix((ids + place).astype(np.uint64)), key)
             yield pa.RecordBatch.from_arrays([
                 pa.array(key.view(np.int64)), pa.array(ids), pa.array(hashes), pa.array(place), pa.array(count),
-                pa.array(content, pa.binary())], names=["key", "doc_id", "text_hash", "start", "count", "bytes"]).filter(pa.array(~itself))
+                pa.array(settled), pa.array(spelling, pa.binary())], names=[*COLUMNS, "settled", "bytes"]).filter(pa.array(~itself))
+
+    return texts.mapInArrow(cells, ", ".join(f"{c} long" for c in COLUMNS) + ", settled boolean, bytes binary")
 
-    return texts.mapInArrow(cells, SCHEMA)
+
+def _later(content: np.ndarray, ids: np.ndarray, hashes: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows have an earlier one of equal content, and which of them are that one again, from an equal text row."""
+    order = np.lexsort((place, hashes, ids, content))
+    again = np.append(False, content[order][1:] == content[order][:-1])
+    first = order[np.maximum.accumulate(np.where(again, 0, np.arange(len(order))))]
+    same = again & (ids[order] == ids[first]) & (hashes[order] == hashes[first]) & (place[order] == place[first])
+    later, itself = np.zeros(len(order), bool), np.zeros(len(order), bool)
+    later[order], itself[order] = again, same
+    return later, itself
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
@@ -244,42 +260,40 @@ def repeated_ranges(docs: DataFrame, least: int = LEAST, gram: int = GRAM) -> Da
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "text_hash", "start", "end"]
-        for rows in _groups(batches):
-            settled = np.array([b is None for b in rows.bytes])
-            whole = np.flatnonzero(settled)
+        for table in _groups(batches):
+            rows = SimpleNamespace(**{c: table.column(c).to_numpy() for c in COLUMNS})
+            settled, spelled = table.column("settled").to_numpy(), table.column("bytes").is_valid().to_numpy()
+            plain = np.flatnonzero(~settled & ~spelled)
+            later, itself = _later(*(getattr(rows, c)[plain] for c in ("key", "doc_id", "text_hash", "start")))
+            whole = np.concatenate([np.flatnonzero(settled), plain[later & ~itself]])
             found = [(rows.doc_id[whole], rows.text_hash[whole], rows.start[whole], rows.start[whole] + rows.count[whole] + least - 1)]
-            if len(whole) < len(settled):
-                rest = np.flatnonzero(~settled)
-                found += _resolve(SimpleNamespace(bytes=[rows.bytes[i] for i in rest.tolist()], **{
-                    c: getattr(rows, c)[rest] for c in ("key", "doc_id", "text_hash", "start", "count")}), least)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*found, strict=True)], names=names)
+            if spelled.any():
+                found += _resolve(SimpleNamespace(bytes=table.column("bytes").filter(pa.array(spelled)).to_pylist(), **{
+                    c: getattr(rows, c)[spelled] for c in COLUMNS}), least)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*found, strict=True)],
+                                             names=["doc_id", "text_hash", "start", "end"])
 
     cells = _cells(texts, least, gram).repartition("key").sortWithinPartitions("key")
     found = cells.mapInArrow(resolve, "doc_id long, text_hash long, start long, end long")
     return found.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[SimpleNamespace]:
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Rows sorted by key, in portions of about ``PART`` bytes that never part a key."""
-    def ready(table: pa.Table) -> SimpleNamespace:
-        columns = {c: table.column(c).to_numpy() for c in ("key", "doc_id", "text_hash", "start", "count")}
-        return SimpleNamespace(bytes=table.column("bytes").to_pylist(), **columns)
-
     held: list[pa.RecordBatch] = []
     for batch in batches:
         for at in range(0, batch.num_rows, 4096):
             held.append(batch.slice(at, 4096))
-            if sum(b.num_rows for b in held) * 128 < PART:
+            if sum(b.nbytes for b in held) < PART:
                 continue
             table = pa.Table.from_batches(held)
             key = table.column("key").to_numpy()
             cut = int(np.searchsorted(key, key[-1], "left"))
             if cut:
-                yield ready(table.slice(0, cut))
+                yield table.slice(0, cut)
                 held = table.slice(cut).combine_chunks().to_batches()
     if held:
-        yield ready(pa.Table.from_batches(held))
+        yield pa.Table.from_batches(held)
 
 
 def remove_repeats(docs: DataFrame, least: int = LEAST) -> DataFrame:

@@ -55,7 +55,7 @@ def test_repeated_passages_match_brute_force(spark):
 
 
 def test_crowded_anchors_give_the_same_result(spark, monkeypatch):
-    monkeypatch.setattr(repeats, "CROWD", 3)
+    monkeypatch.setattr(repeats, "CROWD", 2)
     monkeypatch.setattr(repeats, "PART", 5000)
     rows = texts(3)
     found = repeats.remove_repeats(documents(spark, rows)).collect()
