@@ -59,7 +59,7 @@ def fill_missing(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     return df.na.fill(dict(defaults))
 
 
-_DATE_TIME = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?$"
+_DATE_TIME = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?\z"
 
 
 def parse_wall_clock(column: str | Column) -> Column:

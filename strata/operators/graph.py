@@ -59,8 +59,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
     and ranks sum to 1.  One step reads the previous ranks once, so steps
     chain linearly; every ``CHECKPOINT_EVERY`` steps the ranks are
     checkpointed and compared with the last checkpoint, stopping once no
-    node's rank moved by more than ``tolerance`` relative to itself.
-    Returns (id, rank).
+    node's rank moved by more than ``tolerance`` relative to itself.  Returns
+    (id, rank), no rows without edges; raises if the ranks do not settle.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -71,6 +71,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
     links = links.checkpoint()
     nodes = links.select(F.col("src").alias("id")).distinct()
     n = nodes.count()
+    if not n:
+        return nodes.select("id", F.lit(0.0).alias("rank"))
     ranks = nodes.select("id", F.lit(1.0 / n).alias("rank")).checkpoint()
     base = (1.0 - damping) / n
     for i in range(1, max_iterations + 1):
@@ -82,6 +84,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
                 moved = ranks.join(previous.withColumnRenamed("rank", "old"), "id").agg(
                     F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
                 if moved < tolerance:
-                    break
+                    return ranks
             previous = ranks
-    return ranks
+    raise RuntimeError("page ranks did not converge")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.graph import connected_components, pagerank
 from strata.plans.sales import warehouse
+from strata.session import scratch_folder, written
 
 # Share of baskets a set of products must appear in to be frequent.
 MIN_SUPPORT = 0.0005
@@ -41,36 +42,45 @@ def product_pair_copurchase(spark: SparkSession, source) -> DataFrame:
     return pair_counts(basket_items(warehouse(spark, source)))
 
 
-def _fp_model(wh, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE):
-    baskets = basket_items(wh).groupBy("order_id").agg(F.collect_set("product_id").alias("items"))
+def _mined(spark: SparkSession, wh, min_support: float = MIN_SUPPORT) -> tuple[DataFrame, int]:
+    """Frequent sets with their basket counts, mined once and written, and the number of baskets."""
+    folder = scratch_folder(spark, "itemsets")
+    baskets = written(basket_items(wh).groupBy("order_id").agg(F.collect_set("product_id").alias("items")), f"{folder}/baskets")
     total = baskets.count()
+    if not total:
+        return baskets.select("items", F.lit(0).cast("long").alias("baskets")), 0
     # A set is frequent when it is in at least ceil(min_support * B) baskets;
     # the threshold is handed over half a basket below that count so float
     # rounding cannot move it.
     min_count = max(1, math.ceil(min_support * total))
-    fp = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / total, minConfidence=min_confidence)
-    return fp.fit(baskets), total
+    model = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / total).fit(baskets)
+    sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("baskets"))
+    return written(sets, f"{folder}/frequent"), total
 
 
 def frequent_itemsets(spark: SparkSession, source) -> DataFrame:
     """Every set of products in at least 0.05% of baskets, with its basket count and support."""
-    model, total = _fp_model(warehouse(spark, source))
-    sets = model.freqItemsets
-    return sets.select(
-        F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"),
-        F.col("freq").cast("bigint").alias("baskets"), (F.col("freq") / F.lit(total)).alias("support"))
+    sets, total = _mined(spark, warehouse(spark, source))
+    return sets.select("items", F.size("items").cast("int").alias("size"), "baskets",
+                       (F.col("baskets") / F.lit(total)).alias("support"))
 
 
 def association_rules(spark: SparkSession, source) -> DataFrame:
-    """Rules X -> y from frequent sets, with basket count of X plus y, confidence and lift."""
-    model, _ = _fp_model(warehouse(spark, source))
-    rules = model.associationRules.select(
-        F.array_sort("antecedent").alias("antecedent"), F.col("consequent")[0].alias("consequent"),
-        "confidence", "lift")
-    sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("baskets"))
-    keyed = rules.withColumn("items", F.array_sort(F.array_union("antecedent", F.array("consequent"))))
-    return keyed.join(sets, "items").select(
-        "antecedent", "consequent", F.col("baskets").cast("bigint").alias("baskets"), "confidence", "lift")
+    """Rules X -> y from frequent sets, with basket count of X plus y, confidence and lift.
+
+    Every subset of a frequent set is frequent too, so the counts of X and of
+    y are found among the same sets.
+    """
+    sets, total = _mined(spark, warehouse(spark, source))
+    rules = sets.where(F.size("items") > 1).select("baskets", "items", F.explode("items").alias("consequent")).select(
+        F.array_remove("items", F.col("consequent")).alias("antecedent"), "consequent", "baskets")
+    antecedents = sets.select(F.col("items").alias("antecedent"), F.col("baskets").alias("with_antecedent"))
+    consequents = sets.where(F.size("items") == 1).select(
+        F.col("items")[0].alias("consequent"), F.col("baskets").alias("with_consequent"))
+    confidence = F.col("baskets") / F.col("with_antecedent")
+    return rules.join(antecedents, "antecedent").join(consequents, "consequent").where(confidence >= MIN_CONFIDENCE).select(
+        "antecedent", "consequent", "baskets", confidence.alias("confidence"),
+        (confidence * F.lit(total) / F.col("with_consequent")).alias("lift"))
 
 
 def product_copurchase_pagerank(spark: SparkSession, source) -> DataFrame:

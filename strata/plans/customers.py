@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.functions.clock import micros_between
 from strata.functions.money import line_total
 from strata.functions.text import squash_spaces
 from strata.functions.unicode import fold_accents
@@ -62,12 +63,11 @@ def customer_order_gaps(spark: SparkSession, source) -> DataFrame:
     orders = person_orders(wh).select("customer_unique_id", "order_id", "order_purchase_timestamp")
     seq = previous_in_order(orders, "customer_unique_id", ["order_purchase_timestamp", "order_id"],
                             carry=["order_id", "order_purchase_timestamp"])
-    seconds = F.unix_micros(F.col("order_purchase_timestamp").cast("timestamp")) - F.unix_micros(
-        F.col("prev_order_purchase_timestamp").cast("timestamp"))
+    elapsed = micros_between("prev_order_purchase_timestamp", "order_purchase_timestamp")
     return seq.select(
         "customer_unique_id", "order_id", "order_purchase_timestamp",
         F.col("prev_order_id").alias("previous_order_id"),
-        (seconds / F.lit(86_400_000_000.0)).alias("days_since_previous"))
+        (elapsed / F.lit(86_400_000_000.0)).alias("days_since_previous"))
 
 
 def repeat_customer_rate(spark: SparkSession, source) -> DataFrame:
@@ -160,8 +160,7 @@ def repeat_purchase_interval_by_category(spark: SparkSession, source) -> DataFra
     seq = previous_in_order(keyed, "_key", ["order_purchase_timestamp", "order_id"],
                             carry=["order_purchase_timestamp"])
     gaps = seq.where(F.col("prev_order_purchase_timestamp").isNotNull()).select(
-        "category", F.timestamp_diff("MICROSECOND", F.col("prev_order_purchase_timestamp"),
-                                     F.col("order_purchase_timestamp")).alias("gap_us"))
+        "category", micros_between("prev_order_purchase_timestamp", "order_purchase_timestamp").alias("gap_us"))
     sums = gaps.groupBy("category").agg(F.sum("gap_us").alias("total_us"))
     medians = exact_median(gaps, "category", "gap_us")
     return medians.join(sums, "category").select(

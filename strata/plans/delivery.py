@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.clock import micros_between
 from strata.functions.geo import haversine_km, has_point, inside_country
 from strata.operators.joins import broadcast_if_small
 from strata.operators.quantiles import exact_median
@@ -20,7 +21,7 @@ QUANTILE_ACCURACY = 10_000
 
 def elapsed(start: str, end: str, unit_micros: float) -> F.Column:
     """Fractional time from ``start`` to ``end`` (negative if inverted), from wall clocks."""
-    return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)) / F.lit(unit_micros)
+    return micros_between(start, end) / F.lit(unit_micros)
 
 
 def delivery_times_frame(wh) -> DataFrame:
@@ -149,7 +150,7 @@ def seller_lead_time(spark: SparkSession, source) -> DataFrame:
         F.min("shipping_limit_date").alias("limit_date"))
     orders = wh.fact_orders.select(
         "order_id",
-        F.timestamp_diff("SECOND", F.col("order_approved_at"), F.col("order_delivered_carrier_date")).alias("secs"),
+        F.floor(micros_between("order_approved_at", "order_delivered_carrier_date") / 1_000_000).alias("secs"),
         "order_delivered_carrier_date")
     joined = pairs.join(orders, "order_id")
     late = F.col("order_delivered_carrier_date") > F.col("limit_date")

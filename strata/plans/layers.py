@@ -29,12 +29,18 @@ def _clean(spark: SparkSession, source_dir: str, profile: str = silver.INTENDED)
     return silver.cleaned_tables(spark, RawTables(spark, source_dir).all(), profile)
 
 
+# A lookup and the cleaned table whose codes it explains are written by one job, so they agree.
+LOOKUP_FEEDS = {"dim_order_status": ("orders_clean",), "payment_type_lookup": ("payment_clean",)}
+
+
 def write_clean_table(spark: SparkSession, source_dir: str, name: str,
                       profile: str = silver.INTENDED) -> DataFrame:
     """Clean one raw table, write it (clustered if it has a key) and read it back."""
     store = new_store(spark, name)
-    key = silver.CLEAN_CLUSTER_KEYS.get(name)
-    store.write(_clean(spark, source_dir, profile)[name], "silver", name, cluster_by=[key] if key else None)
+    tables = _clean(spark, source_dir, profile)
+    for table in (*LOOKUP_FEEDS.get(name, ()), name):
+        key = silver.CLEAN_CLUSTER_KEYS.get(table)
+        store.write(tables[table], "silver", table, cluster_by=[key] if key else None)
     return store.table("silver", name)
 
 
@@ -42,8 +48,11 @@ def write_gold_table(spark: SparkSession, source_dir: str, name: str,
                      profile: str = silver.INTENDED) -> DataFrame:
     """Publish one dimension or fact from the cleaned raw tables and read it back."""
     store = new_store(spark, name)
-    tables = gold.star_schema(_clean(spark, source_dir, profile))
-    store.write(tables[name], "gold", name, cluster_by=[gold.GOLD_CLUSTER_KEYS[name]])
+    clean = _clean(spark, source_dir, profile)
+    lookup = {"dim_order_status": "dim_order_status", "dim_payment_type": "payment_type_lookup"}.get(name)
+    if lookup:
+        clean[lookup] = write_clean_table(spark, source_dir, lookup, profile)
+    store.write(gold.star_schema(clean)[name], "gold", name, cluster_by=[gold.GOLD_CLUSTER_KEYS[name]])
     return store.table("gold", name)
 
 

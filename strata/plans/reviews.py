@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.clock import micros_between
 from strata.functions.text import squash_spaces, words
 from strata.operators.joins import broadcast_if_small
 from strata.operators.quantiles import exact_median
@@ -176,7 +177,7 @@ def review_reply_speed_by_seller_state(spark: SparkSession, source) -> DataFrame
     reviews = wh.fact_reviews.where(
         F.col("review_creation_date").isNotNull() & F.col("review_answer_timestamp").isNotNull()).select(
         "review_id", "order_id",
-        F.timestamp_diff("SECOND", F.col("review_creation_date"), F.col("review_answer_timestamp")).alias("secs"))
+        F.floor(micros_between("review_creation_date", "review_answer_timestamp") / 1_000_000).alias("secs"))
     sellers = wh.fact_order_items.select("order_id", "seller_id").distinct().join(
         broadcast_if_small(wh.dim_sellers.select("seller_id", "seller_state")), "seller_id")
     pairs = reviews.join(sellers, "order_id").select("review_id", "seller_state", "secs").distinct()

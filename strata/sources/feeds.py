@@ -3,7 +3,8 @@
 A feed is a landing folder of headed CSV files named after the feed; it is
 loaded into the raw table ``<feed>_raw``.  Schemas are declared, never
 inferred: zip prefixes and review date texts must stay strings, and ids must
-not lose leading zeros.
+not lose leading zeros.  Feeds with free text are read as ``multiline``, since
+such a field may hold a quoted line break.
 """
 
 from __future__ import annotations
@@ -69,6 +70,7 @@ FEEDS: tuple[Feed, ...] = (
         "customer_id string, customer_unique_id string, "
         "customer_zip_code_prefix string, customer_city string, customer_state string",
         key="customer_id",
+        multiline=True,
     ),
     Feed(
         "products",
@@ -76,24 +78,28 @@ FEEDS: tuple[Feed, ...] = (
         "product_description_lenght int, product_photos_qty int, product_weight_g int, "
         "product_length_cm int, product_height_cm int, product_width_cm int",
         key="product_id",
+        multiline=True,
     ),
     Feed(
         "sellers",
         "seller_id string, seller_zip_code_prefix string, seller_city string, "
         "seller_state string",
         key="seller_id",
+        multiline=True,
     ),
     Feed(
         "geolocation",
         "geolocation_zip_code_prefix string, geolocation_lat double, "
         "geolocation_lng double, geolocation_city string, geolocation_state string",
         key="geolocation_zip_code_prefix",
+        multiline=True,
     ),
     Feed(
         "product_category_translation",
         "product_category_name string, product_category_name_english string",
         key="product_category_name",
         streamed=False,
+        multiline=True,
     ),
 )
 

@@ -77,7 +77,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def read_first_line(spark: SparkSession, path: str, max_bytes: int = 1 << 20) -> str:
+def read_first_line(spark: SparkSession, path: str) -> str:
     """The first line of a text file (a CSV header), without reading the rest."""
     fs, p = _fs(spark, path)
     jvm = spark.sparkContext._jvm
@@ -87,9 +87,7 @@ def read_first_line(spark: SparkSession, path: str, max_bytes: int = 1 << 20) ->
     finally:
         reader.close()
     line = "" if line is None else str(line)
-    if line.startswith("﻿"):
-        line = line[1:]
-    return line[:max_bytes]
+    return line.removeprefix("\ufeff")
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:

@@ -12,18 +12,13 @@ are named so that name order is arrival order.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from strata.functions.cleaning import parse_wall_clock
 from strata.plans.orders_state import merge_orders, read_merged
 from strata.sources import fs
-from strata.session import ship_by_value
 from strata.sources.store import TableStore
 
 
@@ -68,32 +63,31 @@ def current_orders_table(spark: SparkSession, target: str) -> DataFrame:
 
 # ---- first row per key ---------------------------------------------------------
 
-def _first_unseen(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the key's earliest row of this batch unless the key was emitted before."""
-    if state.exists:
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values(["_f", "_i"], kind="stable").head(1)
-    state.update((True,))
-    yield first.drop(columns=["_f", "_i"])
-
-
 def first_per_key_stream(spark: SparkSession, folder: str, schema: StructType, key: str, output: str,
                          checkpoint: str, files_per_batch: int | None = None) -> None:
     """Append each key's first row (in stored order) to ``output`` once, dropping later repeats.
 
-    Per-key state (a "seen" flag) lives in the state store, so a repeat in a
-    later batch, or after a restart, is dropped.  Within a batch the rows of
-    one key are grouped on one task and the earliest by stored position wins.
-    The file sink makes the appended output exactly once.
+    A batch is folded to its first row per key, less the keys that earlier
+    batches wrote.  Each batch has its own folder ``batch_id=<n>``, which a
+    replay after a crash replaces, so the output itself is the memory of the
+    keys seen and nothing appears twice.
     """
     stream = read_feed_stream(spark, folder, schema, files_per_batch).where(F.col(key).isNotNull())
-    flat = stream.select(*schema.fieldNames(), F.col("_pos.f").alias("_f"), F.col("_pos.i").alias("_i"))
-    firsts = flat.groupBy(key).applyInPandasWithState(
-        _first_unseen, outputStructType=schema, stateStructType="seen boolean",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    writer = firsts.writeStream.format("parquet").option("path", output).outputMode("append")
-    _run(writer, checkpoint, f"first_{key}")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        firsts = batch.groupBy(key).agg(F.min_by(F.struct(*schema.fieldNames()), "_pos").alias("row")).select("row.*")
+        if fs.list_dir(session, output):
+            earlier = session.read.schema(f"{key} string, batch_id long").parquet(output).where(F.col("batch_id") < batch_id)
+            firsts = firsts.join(earlier.select(key), key, "left_anti").select(*schema.fieldNames())
+        firsts.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    _run(stream.writeStream.foreachBatch(append), checkpoint, f"first_{key}")
+
+
+def first_rows(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
+    """The rows that ``first_per_key_stream`` has appended so far."""
+    return spark.read.schema(schema).parquet(output).select(*schema.fieldNames())
 
 
 # ---- running aggregates ----------------------------------------------------------
@@ -168,13 +162,14 @@ def orders_hourly_stream(spark: SparkSession, folder: str, schema: StructType, s
                          checkpoint: str, files_per_batch: int | None = None) -> None:
     """Maintain distinct orders purchased per clock hour as ``gold.orders_hourly``.
 
-    Order ids are deduplicated with streaming state, so repeats and later
-    versions of an order count once; without a watermark rows out of time
-    order still count.
+    Pairs of order id and hour are deduplicated with streaming state, so
+    repeats and later versions of an order count once in each hour that they
+    name; without a watermark rows out of time order still count.
     """
     stream = read_feed_stream(spark, folder, schema, files_per_batch)
-    once = stream.select("order_id", "order_purchase_timestamp").dropDuplicates(["order_id"])
-    hourly = once.groupBy(F.date_trunc("hour", "order_purchase_timestamp").alias("hour_start")).agg(
+    hour = F.date_trunc("hour", "order_purchase_timestamp").alias("hour_start")
+    once = stream.select("order_id", hour).dropDuplicates(["order_id", "hour_start"])
+    hourly = once.groupBy("hour_start").agg(
         F.count(F.lit(1)).alias("orders"))
     writer = hourly.writeStream.outputMode("complete").foreachBatch(_publish_complete(store, "gold", "orders_hourly"))
     _run(writer, checkpoint, "orders_hourly")
@@ -182,7 +177,3 @@ def orders_hourly_stream(spark: SparkSession, folder: str, schema: StructType, s
 
 def has_files(spark: SparkSession, folder: str) -> bool:
     return bool(fs.data_files(spark, folder))
-
-
-# The state function above runs in executors' Python workers.
-ship_by_value(__name__)

@@ -19,7 +19,9 @@ def mid_dir():
 
 
 def test_classifier_beats_chance_on_held_out_reviews(spark, mid_dir):
-    scored = models.low_score_review_classifier(spark, mid_dir)
+    every = models.low_score_review_classifier(spark, mid_dir).cache()
+    assert every.count() == Warehouse.from_raw(spark, mid_dir).fact_reviews.count()
+    scored = every.where("held_out")
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="low_score").evaluate(
         scored.withColumn("low_score", F.col("low_score").cast("double")))
     assert auc > 0.6
@@ -28,27 +30,30 @@ def test_classifier_beats_chance_on_held_out_reviews(spark, mid_dir):
 def test_regression_predicts_every_held_out_order_near_the_mean_error(spark, mid_dir):
     # Delivery days in the test tables carry no signal from the features, so
     # the held-out error is compared with predicting the mean.
-    rows = models.delivery_days_regression(spark, mid_dir).collect()
+    every = models.delivery_days_regression(spark, mid_dir).collect()
+    rows = [r for r in every if r.held_out]
     wh = Warehouse.from_raw(spark, mid_dir)
     assert rows and all(r.predicted_days is not None for r in rows)
     mean = sum(r.delivery_days for r in rows) / len(rows)
     model_err = math.sqrt(sum((r.delivery_days - r.predicted_days) ** 2 for r in rows) / len(rows))
     base_err = math.sqrt(sum((r.delivery_days - mean) ** 2 for r in rows) / len(rows))
     assert model_err < base_err * 1.01
-    assert wh.fact_orders.where("order_status_id = 6").count() > len(rows)
+    delivered = wh.fact_orders.where("order_status_id = 6").join(wh.fact_order_items, "order_id", "left_semi")
+    assert delivered.count() == len(every) > len(rows)
 
 
 def test_segments_cover_every_buyer(spark, small_dir):
     seg = models.customer_segments_kmeans(spark, small_dir)
     assert seg.select("customer_unique_id").distinct().count() == seg.count()
     assert seg.where(F.col("segment").isNull()).count() == 0
-    assert seg.select("segment").distinct().count() <= models.SEGMENTS
+    assert 1 < seg.select("segment").distinct().count() <= models.SEGMENTS
 
 
 def test_recommendations_skip_bought_products(spark, small_dir):
     recs = models.product_recommendations(spark, small_dir)
     wh = Warehouse.from_raw(spark, small_dir)
     bought = person_orders(wh).join(wh.fact_order_items, "order_id").select("customer_unique_id", "product_id")
+    assert recs.count() > 0
     assert recs.join(bought, ["customer_unique_id", "product_id"]).count() == 0
     assert recs.groupBy("customer_unique_id").count().where(F.col("count") > models.RECOMMENDATIONS).count() == 0
 

@@ -1,4 +1,5 @@
 import random
+import pytest
 import statistics
 
 from pyspark.sql import functions as F
@@ -69,3 +70,11 @@ def test_exact_median_with_heavily_repeated_values(spark):
     for g in ("a", "b", "c"):
         values = [v for k, v in rows if k == g and v is not None]
         assert got[g] == (len(values), statistics.median(values))
+
+
+def test_pagerank_without_edges_is_empty_and_must_settle(spark):
+    from strata.operators.graph import pagerank
+
+    assert pagerank(spark.createDataFrame([], "src string, dst string, weight double")).count() == 0
+    with pytest.raises(RuntimeError):
+        pagerank(spark.createDataFrame([("a", "b", 1.0), ("b", "c", 2.0)], "src string, dst string, weight double"), max_iterations=5)
