@@ -9,6 +9,7 @@ from strata.functions.clock import micros_between
 from strata.functions.text import squash_spaces, words
 from strata.operators.joins import broadcast_if_small
 from strata.operators.quantiles import exact_median
+from strata.operators.similar import similar_groups
 from strata.plans.delivery import elapsed
 from strata.plans.sales import product_categories, warehouse
 
@@ -89,11 +90,8 @@ def review_word_frequency(spark: SparkSession, source) -> DataFrame:
     return occurrences.join(presence, "word").select("word", "occurrences", "reviews", "mean_score")
 
 
-# Near-duplicate detection: MinHash over word-bigram shingles, banded into
-# buckets; candidates are verified by their exact shingle Jaccard similarity.
-MINHASH_BANDS = 4
-MINHASH_ROWS = 4
-JACCARD_THRESHOLD = 0.5
+# Least share of common shingles of two messages that count as nearly the same.
+SAME_TEXT = 0.5
 
 
 def shingles(text: F.Column) -> F.Column:
@@ -104,46 +102,23 @@ def shingles(text: F.Column) -> F.Column:
     return F.array_distinct(F.when(F.size(w) >= 2, pairs).otherwise(w))
 
 
-def minhash_bands(sh: F.Column) -> list[F.Column]:
-    """One bucket key per band: a hash of that band's MinHash values."""
-    hashes = [F.array_min(F.transform(sh, lambda s, i=i: F.xxhash64(F.lit(i), s)))
-              for i in range(MINHASH_BANDS * MINHASH_ROWS)]
-    return [F.xxhash64(F.lit(b), *hashes[b * MINHASH_ROWS:(b + 1) * MINHASH_ROWS]) for b in range(MINHASH_BANDS)]
-
-
-def jaccard(a: F.Column, b: F.Column) -> F.Column:
-    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
-
-
 def review_near_duplicates(spark: SparkSession, source) -> DataFrame:
     """Groups of review messages that are nearly the same text.
 
     Messages are normalised (case, blanks) and deduplicated first, so exact
-    copies are one text.  Texts sharing a MinHash band bucket are candidates;
-    each is linked only to its bucket's least text (a star, not all pairs)
-    when their shingle Jaccard similarity is at least 0.5, and connected
-    texts form a group named by its least text.  One row per review whose
-    text is in a group of two or more distinct texts.
+    copies are one text.  Texts whose word bigrams have a Jaccard similarity
+    of at least ``SAME_TEXT`` are linked, and linked texts form a group named
+    by its least text.  One row per review whose text is in a group of two or
+    more distinct texts.
     """
-    from strata.operators.graph import connected_components
-
     wh = warehouse(spark, source)
     raw = wh.raw_table("order_reviews_raw").where(
         F.col("review_id").isNotNull() & F.col("review_comment_message").isNotNull())
     reviews = raw.select("review_id", "order_id", normalized_message().alias("message")).where(F.col("message") != "")
-    texts = reviews.select("message").distinct().withColumn("sh", shingles(F.col("message"))).where(F.size("sh") > 0)
-    banded = texts.select("message", "sh", F.posexplode(F.array(*minhash_bands(F.col("sh")))).alias("band", "bucket"))
-    anchors = banded.groupBy("band", "bucket").agg(F.min("message").alias("anchor"))
-    candidates = banded.join(anchors, ["band", "bucket"]).where(F.col("message") != F.col("anchor")).select(
-        "message", "sh", "anchor").distinct()
-    anchor_sh = texts.select(F.col("message").alias("anchor"), F.col("sh").alias("anchor_sh"))
-    edges = candidates.join(anchor_sh, "anchor").where(jaccard(F.col("sh"), F.col("anchor_sh")) >= JACCARD_THRESHOLD)
-    edges = edges.select(F.col("message").alias("src"), F.col("anchor").alias("dst"))
-    nodes = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
-    groups = connected_components(nodes, edges)
-    sizes = groups.groupBy("label").agg(F.count(F.lit(1)).alias("group_texts"))
-    labelled = groups.join(sizes, "label").select(F.col("id").alias("message"), F.col("label").alias("group"),
-                                                  "group_texts")
+    texts = reviews.select(F.col("message").alias("id")).distinct()
+    groups = similar_groups(texts.withColumn("items", shingles(F.col("id"))), SAME_TEXT)
+    sizes = groups.groupBy("label").agg(F.count(F.lit(1)).alias("group_texts")).where("group_texts > 1")
+    labelled = groups.join(sizes, "label").select(F.col("id").alias("message"), F.col("label").alias("group"), "group_texts")
     return reviews.join(labelled, "message").select("review_id", "order_id", "message", "group", "group_texts")
 
 
