@@ -9,14 +9,19 @@ touches.
 
 from __future__ import annotations
 
+import json
+import math
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.session import ensure_checkpoint_dir, scratch_folder
+from strata.session import scratch_folder, written
 from strata.sources import fs
 from strata.plans.sales import month_of, warehouse
 
-BUCKETS = 16
+# Stored bytes that a bucket should hold: what a merge rewrites for a single changed key.
+BUCKET_BYTES = 128 * 1024 * 1024
 
 
 def with_position(df: DataFrame) -> DataFrame:
@@ -41,54 +46,67 @@ def _bucket(key: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-_BUCKET_FILE = "_buckets"
-
+def _manifest(spark: SparkSession, target: str) -> dict:
+    """The newest published state: bucket count, and each bucket's folder and bytes."""
+    found = [f.name for f in fs.data_files(spark, f"{target}/manifests", ".json")]
+    text = fs.read_text(spark, f"{target}/manifests/{max(found)}") if found else None
+    return {"number": 0, "buckets": 1, "folders": {}} if text is None else json.loads(text)
 
-def table_buckets(spark: SparkSession, target: str, requested: int) -> int:
-    """The bucket count of the table at ``target``: the stored one, or ``requested`` for a new table.
 
-    Keys are placed by hash modulo this count, so it is fixed when the table
-    is created and stored beside it; later merges always use the stored
-    count.  Choose it for the table's eventual size (about one bucket per
-    128 MiB of rows), since a merge rewrites every bucket its keys touch.
-    """
-    stored = fs.read_text(spark, f"{target}/{_BUCKET_FILE}")
-    if stored:
-        return int(stored)
-    fs.write_text(spark, f"{target}/{_BUCKET_FILE}", str(requested))
-    return requested
+def _publish(spark: SparkSession, target: str, manifest: dict) -> None:
+    """Make a new state visible at once: its file appears under its final name when complete."""
+    path = f"{target}/manifests/{manifest['number']:010d}.json"
+    draft = f"{target}/manifests/_{uuid.uuid4().hex}"
+    fs.mkdirs(spark, f"{target}/manifests")
+    fs.write_text(spark, draft, json.dumps(manifest))
+    if not fs.rename(spark, draft, path):
+        raise RuntimeError(f"another merge has published {path}")
 
 
 def merge_orders(spark: SparkSession, target: str, batch: DataFrame, key: str = "order_id",
-                 position: str = "_pos", buckets: int = BUCKETS) -> None:
-    """Upsert ``batch`` into the bucketed Parquet table at ``target``.
-
-    Per key, the batch's last row (greatest ``position``) replaces the
-    current row or is inserted.  Only touched buckets are rewritten, with
-    dynamic partition overwrite; merging the same batch again changes
-    nothing.  The merged buckets are checkpointed first, so the write never
-    reads the files it replaces.
+                 position: str = "_pos", bucket_bytes: int = BUCKET_BYTES) -> None:
+    """Upsert ``batch`` into the bucketed table at ``target``.
+
+    Per key, the batch's last row (greatest ``position``) replaces the current
+    row or is inserted.  The buckets that the batch touches are written to a
+    new folder and become visible together when the manifest that names them
+    is published; until then readers see the old ones, and a crash loses
+    nothing.  Merging the same batch again changes nothing.
+
+    Once buckets hold more than twice ``bucket_bytes`` on average, the merge
+    deals all rows into more of them.
     """
-    buckets = table_buckets(spark, target, buckets)
-    latest = last_row_per_key(batch, key, position).withColumn("bucket", _bucket(key, buckets))
-    # Dynamic partition overwrite commits through a staging folder and leaves
-    # no marker at the root, so an existing table is recognised by its buckets.
-    if any(e.is_dir and e.name.startswith("bucket=") for e in fs.list_dir(spark, target)):
-        current = spark.read.parquet(target)
-        touched = latest.select("bucket").distinct()
-        existing = current.join(F.broadcast(touched), "bucket", "left_semi")
-        kept = existing.join(latest.select(key), key, "left_anti")
-        merged = kept.unionByName(latest.select(*current.columns))
+    state = _manifest(spark, target)
+    folders, buckets = state["folders"], state["buckets"]
+    folder = f"{target}/merge-{uuid.uuid4().hex}"
+    latest = written(last_row_per_key(batch, key, position), f"{folder}/batch")
+    size = sum(f["bytes"] for f in folders.values()) + sum(f.size for f in fs.data_files(spark, f"{folder}/batch"))
+    if size > 2 * bucket_bytes * buckets:
+        buckets = math.ceil(size / bucket_bytes)
+    latest = latest.withColumn("bucket", _bucket(key, buckets))
+    if buckets == state["buckets"]:
+        # One row per bucket at most.
+        touched = {str(r.bucket) for r in latest.select("bucket").distinct().collect()}
     else:
-        merged = latest
-    ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(target))
+        touched = set(folders)
+    read = [folders[b]["path"] for b in folders if b in touched]
+    merged = latest
+    if read:
+        current = spark.read.parquet(*read).withColumn("bucket", _bucket(key, buckets))
+        merged = current.join(latest.select(key), key, "left_anti").unionByName(latest)
+    merged.repartition("bucket").write.partitionBy("bucket").parquet(f"{folder}/buckets")
+    new = {entry.name.removeprefix("bucket="): {"path": entry.path, "bytes": sum(f.size for f in fs.data_files(spark, entry.path))}
+           for entry in fs.list_dir(spark, f"{folder}/buckets") if entry.is_dir and entry.name.startswith("bucket=")}
+    kept = folders if buckets == state["buckets"] else {}
+    _publish(spark, target, {"number": state["number"] + 1, "buckets": buckets, "folders": {**kept, **new}})
 
 
 def read_merged(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).drop("bucket")
+    """The table's current rows."""
+    folders = _manifest(spark, target)["folders"]
+    if not folders:
+        raise FileNotFoundError(f"nothing has been merged into {target}")
+    return spark.read.parquet(*[f["path"] for f in folders.values()])
 
 
 def orders_merge_upsert(spark: SparkSession, source) -> DataFrame:

@@ -2,6 +2,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from strata.plans import orders_state
 
@@ -24,19 +25,41 @@ def test_funnel_counts_current_orders(spark, small_dir):
     assert got["delivered"].delivered == delivered.order_delivered_customer_date.notna().sum()
 
 
-def test_merge_keeps_the_bucket_count_the_table_was_made_with(spark, tmp_path):
-    from pyspark.sql import functions as F
+def rows(spark, values):
+    # Made-up order rows: id, status and position in the feed.
+    return spark.createDataFrame(values, "order_id string, s string, p int").withColumn("_pos", F.col("p"))
 
+
+def current(spark, target):
+    return {r.order_id: r.s for r in orders_state.read_merged(spark, target).collect()}
+
+
+def test_a_stop_before_publishing_loses_nothing(spark, tmp_path, monkeypatch):
+    target = str(tmp_path / "orders")
+    orders_state.merge_orders(spark, target, rows(spark, [(f"k{i}", "created", i) for i in range(10)]))
+    before = current(spark, target)
+    second = rows(spark, [("k3", "shipped", 19), ("k3", "delivered", 20), ("k42", "created", 21)])
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(orders_state, "_publish", stop)
+        with pytest.raises(RuntimeError):
+            orders_state.merge_orders(spark, target, second)
+    assert current(spark, target) == before
+    for _ in range(2):
+        orders_state.merge_orders(spark, target, second)
+        assert current(spark, target) == {**before, "k3": "delivered", "k42": "created"}
+
+
+def test_a_growing_table_gets_more_buckets(spark, tmp_path):
     target = str(tmp_path / "orders")
-    # Made-up order rows: k3 arrives in both batches, the later version must win.
-    first = spark.createDataFrame([(f"k{i}", "created", i) for i in range(10)], "order_id string, s string, p int")
-    second = spark.createDataFrame([("k3", "delivered", 20), ("k42", "created", 21)], "order_id string, s string, p int")
-    orders_state.merge_orders(spark, target, first.withColumn("_pos", F.col("p")), buckets=4)
-    orders_state.merge_orders(spark, target, second.withColumn("_pos", F.col("p")), buckets=8)
-    got = {r.order_id: r.s for r in orders_state.read_merged(spark, target).collect()}
-    assert len(got) == 11 and got["k3"] == "delivered" and got["k42"] == "created"
-    buckets = {r.bucket for r in spark.read.parquet(target).select("bucket").distinct().collect()}
-    assert buckets <= set(range(4))
+    for step in range(3):
+        batch = rows(spark, [(f"k{i}", f"s{step}", 100 * step + i) for i in range(50 * step, 50 * step + 60)])
+        orders_state.merge_orders(spark, target, batch, bucket_bytes=500)
+    assert len(orders_state._manifest(spark, target)["folders"]) > 2
+    assert current(spark, target) == {f"k{i}": f"s{min(2, i // 50)}" for i in range(160)}
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
