@@ -53,7 +53,8 @@ def test_recommendations_skip_bought_products(spark, small_dir):
     recs = models.product_recommendations(spark, small_dir)
     wh = Warehouse.from_raw(spark, small_dir)
     bought = person_orders(wh).join(wh.fact_order_items, "order_id").select("customer_unique_id", "product_id")
-    assert recs.count() > 0
+    persons = bought.select("customer_unique_id").distinct().count()
+    assert recs.select("customer_unique_id").distinct().count() == persons > 0
     assert recs.join(bought, ["customer_unique_id", "product_id"]).count() == 0
     assert recs.groupBy("customer_unique_id").count().where(F.col("count") > models.RECOMMENDATIONS).count() == 0
 
