@@ -21,7 +21,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.words import mix, powers, slices, text_bytes
@@ -85,14 +85,15 @@ def _filters(texts: DataFrame, least: int, gram: int) -> np.ndarray:
             found = find_cells(data, offsets, least, gram)
             if not len(found.key):
                 continue
-            content = found.range_key(found.start, found.start + found.count + least - 1)
+            # Half a hash tells whether cells differ; those held to be equal still meet by their whole hash.
+            content = found.range_key(found.start, found.start + found.count + least - 1).astype(np.int32)
             order = np.lexsort((content, found.key))
             key, content = found.key[order], content[order]
             new = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (content[1:] != content[:-1])))
-            yield pa.RecordBatch.from_arrays([pa.array(key[new].view(np.int64)), pa.array(content[new].view(np.int64)),
+            yield pa.RecordBatch.from_arrays([pa.array(key[new].view(np.int64)), pa.array(content[new]),
                                               pa.array(np.diff(np.append(new, len(key))))], names=["key", "content", "times"])
 
-    rows = texts.select("text").mapInArrow(anchors, "key long, content long, times long").groupBy("key").agg(
+    rows = texts.select("text").mapInArrow(anchors, "key long, content int, times long").groupBy("key").agg(
         F.sum("times").alias("times"), (F.min("content") != F.max("content")).alias("differ"))
     slot = F.shiftrightunsigned("key", 64 - FILTER_BITS)
     bit = F.expr("shiftleft(1L, cast(slot & 63 as int))")
@@ -135,11 +136,17 @@ def _cells(texts: DataFrame, least: int, gram: int) -> DataFrame:
             start = start + step
             content = found.range_key(start, start + count + least - 1)
             spelled = _passes(differ, key) & ~alone
-            key = np.where(alone, content, key)
+            key = np.where(spelled, key, content)
             ids, hashes = (batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64)[text] for c in ("doc_id", "text_hash"))
             place = start - offsets[text] + begin
             settled, itself = _later(content, ids, hashes, place)
             spelled &= ~settled
+            # Neighbouring settled cells of a text become one row.
+            lead = np.ones(len(key), bool)
+            lead[1:] = ~(settled[1:] & settled[:-1] & ~itself[1:] & ~itself[:-1] & (text[1:] == text[:-1]) & (start[1:] == (start + count)[:-1]))
+            count = np.add.reduceat(count, np.flatnonzero(lead))
+            start, key, ids, hashes, place, settled, itself, spelled = (
+                x[lead] for x in (start, key, ids, hashes, place, settled, itself, spelled))
             raw = data.tobytes()
             spelling = np.full(len(key), None, object)
             spelling[spelled] = [raw[a:z] for a, z in zip(start[spelled].tolist(), (start + count + least - 1)[spelled].tolist(), strict=True)]
@@ -248,6 +255,11 @@ def _resolve(rows: SimpleNamespace, least: int) -> Iterator[tuple[np.ndarray, ..
         yield doc[repeat[edge]], text_hash[repeat[edge]], start[repeat[edge]], start[repeat[np.append(edge[1:], len(repeat)) - 1]] + least
 
 
+def short_hash(text: str) -> Column:
+    """Tells the texts of one doc_id apart."""
+    return F.xxhash64(text).bitwiseAND(0x7FFFFFFF)
+
+
 def repeated_ranges(docs: DataFrame, least: int = LEAST, gram: int = GRAM) -> DataFrame:
     """Byte ranges covered by strings of ``least`` bytes that start earlier too.
 
@@ -257,7 +269,7 @@ def repeated_ranges(docs: DataFrame, least: int = LEAST, gram: int = GRAM) -> Da
     end, unordered and overlapping) for texts that have any.
     """
     texts = docs.where("doc_id is not null and text is not null").select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+        F.col("doc_id").cast("long").alias("doc_id"), short_hash("text").alias("text_hash"), "text")
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _groups(batches):
@@ -308,7 +320,7 @@ def remove_repeats(docs: DataFrame, least: int = LEAST) -> DataFrame:
     """
     ranges = repeated_ranges(docs, least).select(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"), "ranges")
     rows = docs.select("doc_id", "text").join(
-        ranges, (F.col("doc_id") == F.col("of")) & (F.xxhash64("text") == F.col("hash")), "left").select("doc_id", "text", "ranges")
+        ranges, (F.col("doc_id") == F.col("of")) & (short_hash("text") == F.col("hash")), "left").select("doc_id", "text", "ranges")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
