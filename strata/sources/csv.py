@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import csv
 import io
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.sources import fs
@@ -58,8 +60,8 @@ def read_csv_inferred(spark: SparkSession, paths: str | list[str], multiline: bo
     """Read headed CSV files, inferring each column's type from the values.
 
     Inference is one extra pass over the files before the load itself.  A
-    feed loaded again and again should infer once and keep the result (see
-    ``strata.streaming.ingest.resolve_schema``) rather than pay it per run.
+    feed loaded again and again keeps the result (``read_mixed_csv``) rather
+    than pay for it on every run.
     """
     reader = spark.read.options(**{k: v for k, v in CSV_READ_OPTIONS.items() if k != "mode"})
     reader = reader.option("inferSchema", "true").option("multiLine", "true" if multiline else "false")
@@ -77,5 +79,40 @@ def landing_files(spark: SparkSession, folder: str) -> list[fs.FileInfo]:
     return [f for f in fs.data_files(spark, folder) if not f.name.endswith((".crc", ".tmp"))]
 
 
-def file_header(spark: SparkSession, path: str) -> list[str]:
-    return parse_header(fs.read_first_line(spark, path))
+def files_by_header(spark: SparkSession, paths: list[str]) -> dict[tuple[str, ...], list[str]]:
+    """Files grouped by their column names, which the executors read from each file's first line."""
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), "value",
+        F.monotonically_increasing_id().alias("place"))
+    first = lines.where("block = 0").groupBy("path").agg(F.min_by("value", "place").alias("header"))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for row in first.groupBy("header").agg(F.collect_list("path").alias("paths")).collect():
+        header = tuple(parse_header(row.header.removeprefix("\ufeff").rstrip("\r")))
+        groups.setdefault(header, []).extend(row.paths)
+    return groups
+
+
+def read_mixed_csv(spark: SparkSession, paths: list[str], declared: StructType, known: StructType | None = None,
+                   multiline: bool = False) -> DataFrame:
+    """Read headed CSV files of which newer ones may have more trailing columns.
+
+    Every file is read with its own columns, and a column that it lacks is
+    null.  Each header must begin with the ``declared`` columns, and the
+    shorter ones must begin the longest; otherwise ``HeaderMismatch`` is
+    raised before any row is read.  Types come from ``known`` (columns seen on
+    earlier loads) and ``declared``, and are inferred for columns in neither.
+    """
+    known = known or declared
+    groups = files_by_header(spark, paths) if paths else {}
+    longest = max([tuple(known.names), *groups], key=len)
+    for header, files in groups.items():
+        if header != longest[: len(header)] or len(header) < len(declared.names):
+            raise HeaderMismatch(f"header {list(header)} of {files} does not fit {list(longest)}")
+    fields = {f.name: f for f in [*declared.fields, *known.fields]}
+    for header in sorted(groups, key=len):
+        if new := [name for name in header if name not in fields]:
+            inferred = read_csv_inferred(spark, groups[header], multiline).schema
+            fields |= {name: inferred[name] for name in new}
+    schema = StructType([fields[name] for name in longest])
+    frames = [read_csv(spark, files, StructType(schema.fields[: len(header)]), multiline) for header, files in groups.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames, spark.createDataFrame([], schema))

@@ -10,11 +10,11 @@ Exactly once: each micro-batch overwrites its own folder
 ``stream/batch_id=<n>``, so a batch replayed after a crash (written, but
 its commit not yet saved) replaces its earlier output instead of adding to it.
 
-Schemas: the first run stores the feed's schema (declared types for the
-feed's known columns; new columns are inferred from the files).  Later runs
-reuse it.  A new file whose header extends the stored columns with trailing
-columns widens the stored schema; any other header (reordered, renamed,
-narrower) fails the feed before anything is written.
+Schemas: every file is read with the columns of its own header, so older and
+newer files can arrive in any order and mix, and a replayed batch reads the
+same rows after the table has been widened.  Trailing columns that a file
+adds widen the stored schema; any other header (reordered, renamed, narrower
+than the feed) fails the feed before its batch is written.
 """
 
 from __future__ import annotations
@@ -25,11 +25,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.plans.bronze import load_feed_batch, summary
 from strata.sources import fs
-from strata.sources.csv import CSV_READ_OPTIONS, HeaderMismatch, file_header, landing_files, read_csv, read_csv_inferred
+from strata.sources.csv import landing_files, read_csv, read_mixed_csv
 from strata.sources.feeds import FEEDS, STREAMED_FEEDS, Feed
 from strata.sources.store import TableStore
 
@@ -40,74 +39,23 @@ def _state(store: TableStore, feed: Feed) -> str:
     return store.state_dir("bronze", feed.table)
 
 
-def _load_json(spark: SparkSession, path: str, default):
-    text = fs.read_text(spark, path)
-    return json.loads(text) if text else default
-
-
-def _infer_types(spark: SparkSession, paths: list[str], names: list[str], multiline: bool) -> StructType:
-    """Types of columns a feed does not declare, inferred from the files that carry them."""
-    inferred = read_csv_inferred(spark, paths, multiline).schema
-    by_name = {f.name: f.dataType for f in inferred.fields}
-    return StructType([StructField(n, by_name.get(n, StringType())) for n in names])
-
-
-def resolve_schema(store: TableStore, feed: Feed, landing_dir: str) -> StructType:
-    """The feed's stored schema, created on first use and widened by trailing columns.
-
-    Headers are read once per file (first line only) and remembered in the
-    feed's state, so a run checks only files it has not seen.
-    """
-    spark = store.spark
-    state = _state(store, feed)
-    stored = store.stream_schema("bronze", feed.table)
-    seen = set(_load_json(spark, f"{state}/headers_seen.json", []))
-    new_files = [f for f in landing_files(spark, landing_dir) if f.name not in seen]
-    headers = {f.path: file_header(spark, f.path) for f in new_files}
-    current = [f.name for f in stored.fields] if stored is not None else None
-    declared = {f.name: f for f in feed.schema.fields}
-    distinct = {tuple(h) for h in headers.values()}
-    if current is None:
-        if not distinct:
-            return feed.schema
-        if len(distinct) > 1:
-            raise HeaderMismatch(f"{feed.name}: landing files disagree on the header: {sorted(distinct)}")
-        current = []
-    wider = [h for h in distinct if list(h) != current]
-    if wider:
-        for h in wider:
-            if list(h[: len(current)]) != current or len(h) <= len(current):
-                bad = [p for p, hh in headers.items() if tuple(hh) == h]
-                raise HeaderMismatch(f"{feed.name}: header {list(h)} of {bad} does not extend {current}")
-        if len(wider) > 1 or (tuple(current) in distinct and current):
-            raise HeaderMismatch(f"{feed.name}: new files mix headers {sorted(distinct)}; load them in separate runs")
-        names = list(wider[0])
-        extra = [n for n in names[len(current):] if n not in declared]
-        inferred = _infer_types(spark, [p for p, h in headers.items() if tuple(h) == wider[0]], extra, feed.multiline) \
-            if extra else StructType([])
-        extra_types = {f.name: f for f in inferred.fields}
-        fields = list(stored.fields) if stored is not None else []
-        for n in names[len(current):]:
-            fields.append(declared.get(n) or extra_types.get(n) or StructField(n, StringType()))
-        stored = StructType(fields)
-        fs.write_text(spark, f"{state}/schema.json", json.dumps(stored.jsonValue()))
-    fs.write_text(spark, f"{state}/headers_seen.json", json.dumps(sorted(seen | {f.name for f in new_files})))
-    return stored
-
-
-def _batch_writer(store: TableStore, feed: Feed, schema: StructType, on_batch: BatchHook | None):
+def _batch_writer(store: TableStore, feed: Feed, on_batch: BatchHook | None):
     table_dir = store.stream_dir("bronze", feed.table)
     progress = f"{_state(store, feed)}/files"
-    columns = [f.name for f in schema.fields]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            batch.select(*columns).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
-            (batch.select(F.col("_metadata.file_name").alias("file")).distinct()
-             .write.mode("overwrite").json(f"{progress}/batch_id={batch_id}"))
-        finally:
-            batch.unpersist()
+        spark = store.spark
+        # The batch lists files; their rows are read here, each file with its own columns.
+        paths = [r.path for r in batch.select("path").collect()]
+        if not paths:
+            return
+        known = store.stream_schema("bronze", feed.table)
+        rows = read_mixed_csv(spark, paths, feed.schema, known, feed.multiline)
+        rows.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        if rows.schema != known:
+            fs.write_text(spark, f"{_state(store, feed)}/schema.json", json.dumps(rows.schema.jsonValue()))
+        names = spark.createDataFrame([(p.rsplit("/", 1)[-1],) for p in paths], "file string")
+        names.coalesce(1).write.mode("overwrite").json(f"{progress}/batch_id={batch_id}")
         if on_batch is not None:
             on_batch(feed.name, batch_id)
 
@@ -120,15 +68,14 @@ def start_feed(store: TableStore, feed: Feed, landing_root: str, on_batch: Batch
     spark = store.spark
     landing_dir = f"{landing_root.rstrip('/')}/{feed.name}"
     store.claim_load_mode("bronze", feed.table, "stream")
-    schema = resolve_schema(store, feed, landing_dir)
-    if store.stream_schema("bronze", feed.table) is None:
+    if not landing_files(spark, landing_dir):
         return None
-    reader = spark.readStream.schema(schema).options(**CSV_READ_OPTIONS)
-    reader = reader.option("multiLine", str(feed.multiline).lower())
+    # Only the path is selected, so the stream itself reads no file's content.
+    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
-    stream = reader.csv(landing_dir).select("*", "_metadata")
-    writer = stream.writeStream.foreachBatch(_batch_writer(store, feed, schema, on_batch))
+    stream = reader.load(landing_dir).select("path")
+    writer = stream.writeStream.foreachBatch(_batch_writer(store, feed, on_batch))
     writer = writer.option("checkpointLocation", f"{_state(store, feed)}/checkpoint")
     return writer.trigger(availableNow=True).queryName(f"load_{feed.name}_{store.namespace or 'main'}").start()
 
