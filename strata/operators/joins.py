@@ -14,8 +14,8 @@ BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of a frame, without running a job.
 
-    File scans report their on-disk size; filters and projections never
-    raise the estimate, so it is an upper bound for the plans used here.
+    File scans report their compressed size on disk, so rows in memory can be
+    several times larger, and a join multiplies the sizes of its sides.
     """
     stats = df._jdf.queryExecution().optimizedPlan().stats()
     return int(str(stats.sizeInBytes()))

@@ -11,27 +11,29 @@ task has to write a third of the table.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.joins import estimated_bytes
-from strata.session import ensure_checkpoint_dir
+from strata.session import scratch_folder, written
+from strata.sources import fs
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-# Estimated bytes per value when sizing files from a row count.
-_TYPE_BYTES = {"string": 24, "double": 8, "bigint": 8, "int": 4, "timestamp_ntz": 8, "timestamp": 8,
-               "date": 4, "boolean": 1, "float": 4, "smallint": 2, "tinyint": 1}
+# Rows written on trial to measure how many bytes a row takes in a file.
+TRIAL_ROWS = 50_000
 
 
-def row_bytes(df: DataFrame) -> int:
-    """A rough width of one row, for turning row counts into file counts."""
-    return max(1, sum(_TYPE_BYTES.get(t, 16) for _, t in df.dtypes))
-
-
-def plan_files(total_rows: int, bytes_per_row: int, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    return max(1, math.ceil(total_rows * bytes_per_row / target_bytes))
+def stored_row_bytes(df: DataFrame) -> float:
+    """Bytes that a row of ``df`` takes in a Parquet file, measured on a trial write of its first rows."""
+    spark = df.sparkSession
+    path = f"{scratch_folder(spark, 'trial')}/rows"
+    rows = written(df.limit(TRIAL_ROWS), path).count()
+    size = sum(f.size for f in fs.data_files(spark, path, ".parquet"))
+    fs.delete(spark, path)
+    return max(1.0, size / max(1, rows))
 
 
 def cluster(
@@ -44,48 +46,31 @@ def cluster(
     """Range-partition ``df`` by ``keys`` into sorted, key-disjoint partitions.
 
     ``num_files`` defaults to what ``target_bytes`` allows, using
-    ``total_bytes`` when the caller knows the stored size and an estimate
-    from the row count otherwise.
+    ``total_bytes`` when the caller knows the stored size and the measured
+    size of some rows otherwise.
     """
-    if num_files is None and total_bytes is None and estimated_bytes(df) <= target_bytes:
-        # Fits one file by the optimizer's (upper-bound) size estimate: one
-        # sorted file needs neither key statistics nor range sampling.
+    if num_files is None and total_bytes is None and estimated_bytes(df) <= target_bytes // 4:
+        # Far below one file even if the estimate is some way off: one sorted
+        # file needs neither key statistics nor range sampling.
         return df.repartition(1).sortWithinPartitions(*keys)
-    # From here the input is read three times: key counts, the range
-    # partitioner's sample and the write.  A reliable checkpoint in the shared
-    # work folder computes it once (upstream shuffles such as deduplication
-    # are not rerun) and cuts the lineage, so a lost executor costs a re-read
-    # of its checkpoint blocks rather than a replay of the whole plan.
-    ensure_checkpoint_dir(df.sparkSession)
-    df = df.checkpoint()
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    # Only the key columns are read to find keys that are larger than a file.
+    counts = df.select(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     summary = counts.agg(F.sum("_rows").alias("rows"), F.max("_rows").alias("top")).first()
     total_rows = int(summary["rows"] or 0)
     if total_rows == 0:
         return df.coalesce(1)
-    if num_files is None:
-        if total_bytes is not None:
-            num_files = max(1, math.ceil(total_bytes / target_bytes))
-        else:
-            num_files = plan_files(total_rows, row_bytes(df), target_bytes)
-    rows_per_file = max(1, math.ceil(total_rows / num_files))
-    columns = df.columns
+    if total_bytes is None:
+        total_bytes = total_rows * stored_row_bytes(df)
+    num_files = num_files or math.ceil(total_bytes / target_bytes)
+    rows_per_file = max(1, math.ceil(total_rows * target_bytes / total_bytes))
     if int(summary["top"]) <= rows_per_file:
         return df.repartitionByRange(num_files, *keys).sortWithinPartitions(*keys)
-    # Fewer than num_files keys can exceed rows_per_file, so this list is
-    # bounded by the file count, not by the data.
+    # Each of these keys fills a file of its own, so the list is bounded by
+    # the file count, not by the data.
     hot = counts.where(F.col("_rows") > rows_per_file).select(
-        *keys, F.ceil(F.col("_rows") / F.lit(rows_per_file)).cast("int").alias("_splits")
-    )
-    hot_rows = hot.collect()
-    hot_df = df.sparkSession.createDataFrame(hot_rows, hot.schema)
-    salted = df.join(F.broadcast(hot_df), on=keys, how="left").withColumn(
-        "_salt",
-        F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(
-            # Row position joins the hash so identical copies spread too; the
-            # checkpoint feeding it is fixed, so positions are stable on retry.
-            F.pmod(F.xxhash64(*[F.col(c) for c in columns], F.monotonically_increasing_id()), F.col("_splits"))
-        ),
-    )
-    laid = salted.repartitionByRange(num_files, *keys, "_salt").sortWithinPartitions(*keys, "_salt")
-    return laid.select(*columns)
+        *[F.col(k).alias(f"_hot_{k}") for k in keys], F.ceil(F.col("_rows") / F.lit(rows_per_file)).cast("int").alias("_splits"))
+    hot = df.sparkSession.createDataFrame(hot.collect(), hot.schema)
+    same = reduce(lambda a, b: a & b, [df[k].eqNullSafe(hot[f"_hot_{k}"]) for k in keys])
+    salt = F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*[df[c] for c in df.columns]), F.col("_splits")))
+    laid = df.join(F.broadcast(hot), same, "left").withColumn("_salt", salt)
+    return laid.repartitionByRange(num_files, *keys, "_salt").sortWithinPartitions(*keys, "_salt").select(*df.columns)

@@ -235,6 +235,7 @@ class TableStore:
             new_schema = self.spark.read.parquet(path).schema
             if current_schema == new_schema:
                 self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+                self.spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ('strata.cluster_by' = '{','.join(keys)}')")
                 self.spark.sql(f"REFRESH TABLE {qualified}")
                 return
             self.spark.sql(f"DROP TABLE {qualified}")

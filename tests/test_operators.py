@@ -4,7 +4,7 @@ import statistics
 
 from pyspark.sql import functions as F
 
-from strata.operators.layout import cluster
+from strata.operators.layout import cluster, stored_row_bytes
 from strata.operators.quantiles import exact_median
 from strata.operators.sequence import previous_in_order
 
@@ -33,18 +33,21 @@ def test_previous_in_order_splits_a_hot_key(spark):
     assert all(got[f"o{i:05d}"] == f"o{i - 1:05d}" for i in range(1, 3000))
 
 
-def test_cluster_splits_only_a_key_larger_than_a_file(spark):
-    rows = [("a", i) for i in range(900)] + [(f"k{i:03d}", i) for i in range(300)]
-    df = spark.createDataFrame(rows, "k string, v int")
-    laid = cluster(df, ["k"], num_files=6).withColumn("p", F.spark_partition_id())
+@pytest.mark.parametrize("hot", ["a", None])
+def test_cluster_splits_only_a_key_larger_than_a_file(spark, hot):
+    rows = [(hot, i) for i in range(9000)] + [(f"k{i:03d}", i) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(3)
+    size = stored_row_bytes(df) * len(rows)
+    laid = cluster(df, ["k"], target_bytes=int(size / 6)).withColumn("p", F.spark_partition_id()).cache()
     per_part = laid.groupBy("p").agg(F.min("k").alias("lo"), F.max("k").alias("hi")).collect()
-    spans = sorted((r.lo, r.hi) for r in per_part)
-    for (lo1, hi1), (lo2, hi2) in zip(spans, spans[1:]):
-        assert hi1 <= lo2
-    small_keys = laid.where(F.col("k") != "a").groupBy("k").agg(F.countDistinct("p").alias("parts"))
-    assert small_keys.where("parts > 1").count() == 0
-    assert laid.where(F.col("k") == "a").select("p").distinct().count() > 1
-    assert laid.count() == len(rows)
+    spans = sorted((r.lo or "", r.hi or "") for r in per_part)
+    assert all(first[1] <= second[0] for first, second in zip(spans, spans[1:]))
+    parts = {r.k: r.parts for r in laid.groupBy("k").agg(F.countDistinct("p").alias("parts")).collect()}
+    assert parts.pop(hot) > 1 and set(parts.values()) == {1}
+    assert sorted((r.k or "", r.v) for r in laid.collect()) == sorted((k or "", v) for k, v in rows)
+    # A key that fits a file stays whole, however many files are asked for.
+    whole = cluster(df, ["k"], num_files=6).withColumn("p", F.spark_partition_id())
+    assert whole.where(F.col("k").eqNullSafe(hot)).select("p").distinct().count() == 1
 
 
 def test_dense_ids_number_distinct_values_from_zero(spark):
