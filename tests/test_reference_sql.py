@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from strata.plans import customers, delivery, layers, quality, reviews, sales, steps
+from strata.plans import customers, delivery, layers, overview, quality, reviews, sales, steps
 from strata.plans.reference_sql import names, reference_sql
 from strata.sources.feeds import RAW_TABLES
 
@@ -90,6 +90,9 @@ JOBS = {
     "review_score_by_category": reviews.review_score_by_category,
     "seller_review_scores": reviews.seller_review_scores,
     "review_duplicate_messages": reviews.review_duplicate_messages,
+    "order_overview": overview.order_overview,
+    "seller_review_trend_monthly": overview.seller_review_trend_monthly,
+    "seller_score_at_purchase": overview.seller_score_at_purchase,
     "order_payment_sequence_check": quality.order_payment_sequence_check,
 }
 
