@@ -22,9 +22,9 @@ def test_lines_keep_their_first_document(spark):
 
 def test_lines_of_rows_without_id_or_with_repeated_id(spark):
     line = "a line of some length"
-    docs = documents(spark, [(1, line), (1, line), (1, f"{line}\nmore text here"), (2, f"new text here\n{line.upper()} "), (None, line), (3, None)])
+    docs = documents(spark, [(1, line), (1, line), (1, f"{line}\nmore text here"), (2, f"new text here\n{line.upper()} "), (None, line), (3, None), (4, f"short\n{line}"), (5, "short")])
     found = sorted((r.doc_id or 0, r.text or "") for r in lines.drop_repeated_lines(docs).collect())
-    assert found == sorted([(1, line), (1, line), (1, f"{line}\nmore text here"), (2, "new text here"), (0, line), (3, "")])
+    assert found == sorted([(1, line), (1, line), (1, f"{line}\nmore text here"), (2, "new text here"), (0, line), (3, ""), (5, "short")])
     assert lines.drop_repeated_lines(docs).columns == docs.columns
 
 
