@@ -28,6 +28,7 @@ from strata.functions.cleaning import (
     parse_wall_clock,
 )
 from strata.operators.dedup import first_row_per_key
+from strata.sources.feeds import RAW_TABLES, feed
 
 INTENDED = "intended"
 LITERAL = "literal"
@@ -163,7 +164,12 @@ def clean_sellers(raw: DataFrame, profile: str = INTENDED) -> DataFrame:
 
 
 def cleaned_tables(spark: SparkSession, raw: dict[str, DataFrame], profile: str = INTENDED) -> dict[str, DataFrame]:
-    """All eleven cleaned tables from the raw tables, keyed by cleaned table name."""
+    """All eleven cleaned tables from the raw tables, keyed by cleaned table name.
+
+    Only the columns that the feeds declare take part: one that newer files
+    have added is null in older rows and would make them incomplete.
+    """
+    raw = {name: raw[name].select(*feed(name).columns) for name in RAW_TABLES}
     return {
         "dim_order_status": order_status_lookup(spark),
         "orders_clean": clean_orders(raw["orders_raw"], profile),
