@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.functions.cleaning import parse_wall_clock
+from strata.functions.money import as_money
 from strata.plans.orders_state import merge_orders, read_merged
 from strata.sources import fs
 from strata.sources.store import TableStore
@@ -61,6 +62,33 @@ def current_orders_table(spark: SparkSession, target: str) -> DataFrame:
     return read_merged(spark, target).drop("_pos")
 
 
+def payments_upsert_stream(spark: SparkSession, folder: str, schema: StructType, target: str, checkpoint: str,
+                           files_per_batch: int | None = None) -> None:
+    """Keep one row per order and payment number at ``target``, from the payments feed read as a stream."""
+    stream = read_feed_stream(spark, folder, schema, files_per_batch)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        keyed = batch.withColumn("payment", F.concat_ws(":", "order_id", "payment_sequential"))
+        merge_orders(batch.sparkSession, target, keyed, key="payment")
+
+    _run(stream.writeStream.foreachBatch(merge), checkpoint, "payments_upsert")
+
+
+def order_payment_status(spark: SparkSession, orders: str, payments: str) -> DataFrame:
+    """Every order's latest status and the amount paid so far, from the tables that the two streams maintain.
+
+    An order appears as soon as either feed names it.  Repeated payment rows
+    add nothing, and amounts that are null or NaN are left out.
+    """
+    status = read_merged(spark, orders).select("order_id", "order_status", "order_purchase_timestamp")
+    amount = F.when(~F.isnan("payment_value"), as_money("payment_value"))
+    paid = read_merged(spark, payments).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum(amount).cast("double").alias("paid_total"))
+    return status.join(paid, "order_id", "full").select(
+        "order_id", "order_status", "order_purchase_timestamp",
+        F.coalesce("payments", F.lit(0).cast("long")).alias("payments"), "paid_total")
+
+
 # ---- first row per key ---------------------------------------------------------
 
 def first_per_key_stream(spark: SparkSession, folder: str, schema: StructType, key: str, output: str,
