@@ -28,7 +28,7 @@ VOCABULARY = "word_bpe_49k.json"
 # Characters of a leaf; a run that is longer is encoded as a tree.
 LEAF = 2048
 # Distinct pieces that a task remembers at a time.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 
 def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
