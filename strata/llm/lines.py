@@ -90,10 +90,10 @@ def keep_lines(docs: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with ``text`` freed of lines that an earlier document holds.
 
-    A text that loses lines and keeps none of ``MIN_LENGTH`` characters goes
-    as a whole: it was a copy, of which only scraps remain.  A text that loses
-    nothing stays, also an empty one.
+    A text that loses lines and keeps only blank ones goes as a whole.  Short
+    lines are never found repeated, so a text that keeps any of them stays.  A
+    text that loses nothing stays too, also an empty one.
     """
-    whole = F.exists(_lines(F.col("kept")), lambda line: F.char_length(F.btrim(line, F.lit(WHITE_SPACE))) >= MIN_LENGTH)
-    kept = keep_lines(docs).where((F.col("n_dropped") == 0) | whole)
+    something = F.btrim("kept", F.lit(WHITE_SPACE)) != ""
+    kept = keep_lines(docs).where((F.col("n_dropped") == 0) | something)
     return kept.select(*[F.col("kept").alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])

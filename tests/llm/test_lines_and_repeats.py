@@ -24,10 +24,18 @@ def test_lines_of_rows_without_id_or_with_repeated_id(spark):
     line = "a line of some length"
     docs = documents(spark, [(1, line), (1, line), (1, f"{line}\nmore text here"), (2, f"new text here\n{line.upper()} "), (None, line), (3, None), (4, f"short\n{line}"), (5, "short")])
     found = sorted((r.doc_id or 0, r.text or "") for r in lines.drop_repeated_lines(docs).collect())
-    assert found == sorted([(1, line), (1, line), (1, f"{line}\nmore text here"), (2, "new text here"), (0, line), (3, ""), (5, "short")])
+    assert found == sorted([(1, line), (1, line), (1, f"{line}\nmore text here"), (2, "new text here"), (0, line), (3, ""), (4, "short"), (5, "short")])
     assert lines.drop_repeated_lines(docs).columns == docs.columns
 
 
+def test_short_lines_outlive_a_repeated_header(spark):
+    header = "a header of many texts"
+    verse = f"{header}\n春眠不覚暁\n- Yes?\n- No.\n42"
+    docs = documents(spark, [(1, header), (2, verse), (3, f"{header}\n \n\t\n"), (4, header)])
+    found = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}
+    assert found == {1: header, 2: verse.removeprefix(f"{header}\n")}
+
+
 def test_bitmap_holds_runs_of_kept_lines(spark):
     docs = documents(spark, [(1, "first shared line\nsecond shared line"), (2, "own\nFIRST shared line\nsecond shared line\nown\nown")])
     assert [(r.doc_id, [tuple(k) for k in r["keep"]]) for r in lines.keep_bitmaps(docs).collect()] == [(2, [(0, 0), (3, 4)])]
