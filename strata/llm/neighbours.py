@@ -3,9 +3,12 @@
 The vectors are dealt into shards of about equal size and the queries into
 blocks; every pair of a shard and a block is one unit of work.  A shard's
 vectors are lifted by one coordinate so that the nearest in distance has the
-largest inner product, and form a vantage-point tree.  A subtree is passed
-over when the triangle inequality, relaxed by a factor, says that it holds
-nothing nearer: factor 1 gives the exact result, less prunes more.
+largest inner product, and form vantage-point trees, one for each range of
+lengths: beside a far longer vector all others would seem equally near.  A
+subtree is passed over when the triangle inequality, relaxed by a factor, says
+that it holds nothing as good: factor 1 gives the exact result, less prunes
+more.  Distances only rule vectors out, with a margin for their rounding; the
+rest is ranked by inner product and id.
 """
 
 from __future__ import annotations
@@ -29,40 +32,85 @@ def build_tree(points: np.ndarray, members: np.ndarray, leaf: int = LEAF):
     distance = np.sqrt(((points[members] - points[far]) ** 2).sum(1))
     radius = np.median(distance)
     inside = distance <= radius
-    if inside.all():
+    if inside.all() or not inside.any():
         return members
     return far, radius, build_tree(points, members[inside], leaf), build_tree(points, members[~inside], leaf)
 
 
+def lengths(vectors: np.ndarray) -> np.ndarray:
+    """Euclidean lengths; squares of very large or small components neither overflow nor vanish."""
+    largest = np.abs(vectors).max(1)
+    return largest * np.sqrt(((vectors / largest[:, None]) ** 2).sum(1))
+
+
 class Search:
-    """The nearest points of a block of queries; all queries walk the tree together."""
+    """The best rows of a shard for a block of queries; all queries walk a tree together.
 
-    def __init__(self, points: np.ndarray, queries: np.ndarray, k: int, factor: float):
-        self.points, self.queries, self.k, self.factor = points, queries, k, factor
-        self.square = (points**2).sum(1)
-        self.best = np.full((len(queries), k), np.inf)
-        self.found = np.full((len(queries), k), -1)
+    Rows are numbered by ascending id, so the smaller number wins a tie.
+    """
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float):
+        self.ids, self.vectors, self.query_ids, self.queries, self.k, self.factor = ids, vectors, query_ids, queries, k, factor
+        self.length = lengths(queries)
+        self.lifted = np.column_stack([queries / self.length[:, None], np.zeros(len(queries))])
+        # Exceeds the rounding of any sum over the components of vectors no longer than 1.
+        self.margin = 16 * (vectors.shape[1] + 8) * np.finfo(float).eps
+        self.best = np.full((len(queries), k), -np.inf)
+        self.found = np.full((len(queries), k), len(ids))
+
+    def walk(self, rows: np.ndarray) -> None:
+        """Search a tree of ``rows``, scaled so that the longest vector has length 1."""
+        self.rows, self.longest = rows, lengths(self.vectors[rows]).max()
+        points = self.vectors[rows] / self.longest
+        self.points = np.column_stack([points, np.sqrt(np.maximum(1 - (points**2).sum(1), 0))])
+        active = np.arange(len(self.queries))
+        self.visit(build_tree(self.points, np.arange(len(rows))), active[~(self.least(active) > 1 + self.margin)])
+
+    def least(self, active: np.ndarray) -> np.ndarray:
+        """The score to reach, for queries and vectors scaled as in the tree."""
+        return self.best[active, -1] / self.length[active] / self.longest
 
     def visit(self, node, active: np.ndarray) -> None:
         if not len(active):
             return
-        queries = self.queries[active]
         if isinstance(node, np.ndarray):
-            distance = self.square[node] - 2 * queries @ self.points[node].T + (queries**2).sum(1)[:, None]
-            distance = np.hstack([self.best[active], np.sqrt(np.maximum(distance, 0))])
-            number = np.hstack([self.found[active], np.broadcast_to(node, (len(active), len(node)))])
-            nearest = np.argpartition(distance, self.k - 1, axis=1)[:, : self.k]
-            self.best[active] = np.take_along_axis(distance, nearest, 1)
-            self.found[active] = np.take_along_axis(number, nearest, 1)
+            for begin in range(0, len(node), LEAF):
+                self.rank(node[begin : begin + LEAF], active)
             return
         vantage, radius, inside, outside = node
-        gap = np.sqrt(((queries - self.points[vantage]) ** 2).sum(1)) - radius
-        self.visit(inside, active[gap <= 0])
-        self.visit(outside, active[gap > 0])
-        # The other side holds nothing nearer than the distance to the border; a margin covers rounding.
-        open_side = np.abs(gap) <= self.factor * self.best[active].max(1) + 1e-9
-        self.visit(outside, active[(gap <= 0) & open_side])
-        self.visit(inside, active[(gap > 0) & open_side])
+        gap = np.sqrt(((self.lifted[active] - self.points[vantage]) ** 2).sum(1)) - radius
+        near = gap <= 0
+        self.visit(inside, active[near])
+        self.visit(outside, active[~near])
+        # The other side holds nothing nearer than the distance to the border.
+        reach = np.sqrt(np.maximum(2 - 2 * self.least(active) + self.margin, 0))
+        open_side = ~(np.abs(gap) > self.factor * reach + self.margin)
+        self.visit(outside, active[near & open_side])
+        self.visit(inside, active[~near & open_side])
+
+    def rank(self, leaf: np.ndarray, active: np.ndarray) -> None:
+        rows = self.rows[leaf]
+        score = self.lifted[active] @ self.points[leaf].T
+        own = self.query_ids[active][:, None] == self.ids[rows]
+        score[own] = -np.inf
+        least = self.least(active)
+        if len(leaf) >= self.k:
+            least = np.maximum(least, np.partition(score, -self.k, axis=1)[:, -self.k] - self.margin)
+        # All that may tie with the last place go on to the exact comparison.
+        query, column = np.nonzero(~(score < (least - self.margin)[:, None]) & ~own)
+        if not len(query):
+            return
+        row, step = rows[column], max(1, 2**21 // self.vectors.shape[1])
+        exact = np.concatenate([(self.vectors[row[i : i + step]] * self.queries[active[query[i : i + step]]]).sum(1)
+                                for i in range(0, len(row), step)])
+        query = active[query]
+        changed = np.unique(query)
+        query = np.concatenate([np.repeat(changed, self.k), query])
+        exact = np.concatenate([self.best[changed].ravel(), exact])
+        row = np.concatenate([self.found[changed].ravel(), row])
+        order = np.lexsort((row, -exact, query))
+        first = order[np.searchsorted(query[order], changed)[:, None] + np.arange(self.k)]
+        self.best[changed], self.found[changed] = exact[first], row[first]
 
 
 def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int,
@@ -70,23 +118,18 @@ def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     """The k best rows of one shard for each query as (query id, id, score), ties to the smaller id."""
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
-    # Equal vectors are one point: of its rows only the first k and one, the query's own, can count.
-    points, point = np.unique(vectors, axis=0, return_inverse=True)
-    rows = np.argsort(point.ravel(), kind="stable")
-    begin = np.append(np.searchsorted(point.ravel()[rows], np.arange(len(points))), len(rows))
-    length = (points**2).sum(1)
-    lifted = np.column_stack([points, np.sqrt(np.maximum(length.max() - length, 0))])
-    # A few more than k, as distances are rounded and the exact scores decide.
-    search = Search(lifted, np.column_stack([queries, np.zeros(len(queries))]), min(len(points), k + 5), factor)
-    search.visit(build_tree(lifted, np.arange(len(points))), np.arange(len(queries)))
-    out = []
-    for i, query in enumerate(queries):
-        near = np.concatenate([rows[begin[p] : min(begin[p + 1], begin[p] + k + 1)] for p in search.found[i] if p >= 0])
-        near = near[ids[near] != query_ids[i]]
-        score = (vectors[near] * query).sum(1)
-        best = np.lexsort((ids[near], -score))[:k]
-        out.append((np.full(len(best), query_ids[i]), ids[near][best], score[best]))
-    return tuple(np.concatenate(part) for part in zip(*out, strict=True))
+    # Of equal vectors only the first k and one, the query's own, can count.
+    point = np.unique(vectors, axis=0, return_inverse=True)[1].ravel()
+    rows = np.argsort(point, kind="stable")
+    rows = np.sort(rows[np.arange(len(rows)) - np.searchsorted(point[rows], point[rows]) <= k])
+    ids, vectors = ids[rows], vectors[rows]
+    search = Search(ids, vectors, query_ids, queries, k, factor)
+    # Lengths within one tree differ by less than a factor of 4; the longest come first, as they score highest.
+    size = np.frexp(lengths(vectors))[1] // 2
+    for one in np.unique(size)[::-1]:
+        search.walk(np.flatnonzero(size == one))
+    found = search.found < len(ids)
+    return query_ids[np.nonzero(found)[0]], ids[search.found[found]], search.best[found]
 
 
 def usable(vectors: DataFrame) -> DataFrame:

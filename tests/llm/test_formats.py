@@ -78,6 +78,32 @@ def test_exact_search_matches_brute_force(spark, monkeypatch):
     assert neighbours.nearest_neighbours(frame.limit(0), frame, k=7).count() == 0
 
 
+def best_by_brute_force(vectors, queries, k):
+    out = []
+    for q in queries:
+        score = (vectors * vectors[q]).sum(1)
+        out += [(q, i, score[i]) for i in np.lexsort((np.arange(len(vectors)), -score)) if i != q][:k]
+    return out
+
+
+def test_search_is_exact_with_many_ties_and_extreme_lengths():
+    rng = np.random.default_rng(3)
+    binary = rng.integers(0, 2, size=(3000, 12)).astype(float)
+    binary[:, 0] = 1
+    wide = (rng.random(size=(3000, 64)) < 0.1).astype(float)
+    wide[:, 0] = 1
+    one_hot = np.eye(600)
+    unit = rng.normal(size=(3000, 16))
+    unit /= np.sqrt((unit**2).sum(1))[:, None]
+    long, mixed = unit.copy(), unit * 10.0 ** rng.integers(-200, 100, size=(3000, 1))
+    long[1234] *= 1e8
+    for vectors in (binary, wide, one_hot, 0.1 * wide, unit, long, mixed):
+        queries = np.append(np.arange(0, len(vectors), 50), min(1234, len(vectors) - 1))
+        order = rng.permutation(len(vectors))
+        found = neighbours.search_shard(order, vectors[order], queries, vectors[queries], 20, 1.0)
+        assert list(zip(*(part.tolist() for part in found), strict=True)) == best_by_brute_force(vectors, queries.tolist(), 20)
+
+
 def test_relaxed_search_keeps_most_neighbours(spark):
     rng = np.random.default_rng(2)
     rows = [(i, (rng.normal(size=4) + 5 * (i % 9)).tolist()) for i in range(2000)]
