@@ -3,10 +3,12 @@
 import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from strata.operators import recommend
 from strata.plans import models, reviews
 from strata.plans.customers import person_orders
 from strata.plans.warehouse import Warehouse
@@ -59,6 +61,46 @@ def test_recommendations_skip_bought_products(spark, small_dir):
     assert recs.groupBy("customer_unique_id").count().where(F.col("count") > models.RECOMMENDATIONS).count() == 0
 
 
+def test_recommendations_consider_every_product(spark, small_dir, monkeypatch):
+    class Numbered:
+        """Stands in for the trained model: a product's score is its number."""
+
+        def __init__(self, **settings):
+            pass
+
+        def fit(self, coded):
+            self.userFactors, self.itemFactors = (coded.select(F.col(c).alias("id")).distinct().select(
+                "id", F.array(score.cast("float")).alias("features")) for c, score in (("user", F.lit(1)), ("item", F.col("id") + 1)))
+            return self
+
+    monkeypatch.setattr(models, "ALS", Numbered)
+    monkeypatch.setattr(recommend, "BLOCK", 100)
+    monkeypatch.setattr(recommend, "SHARD", 50)
+    wh = Warehouse.from_raw(spark, small_dir)
+    bought = {}
+    for r in person_orders(wh).join(wh.fact_order_items, "order_id").select("customer_unique_id", "product_id").collect():
+        bought.setdefault(r.customer_unique_id, set()).add(r.product_id)
+    recs = models.product_recommendations(spark, small_dir).collect()
+    number, got = {r.product_id: r.score for r in recs}, {}
+    for r in sorted(recs, key=lambda r: r["rank"]):
+        got.setdefault(r.customer_unique_id, []).append(r.product_id)
+    best = sorted(number, key=number.get, reverse=True)
+    assert number[best[0]] == len(set().union(*bought.values()))
+    assert got == {person: [p for p in best if p not in own][: models.RECOMMENDATIONS] for person, own in bought.items()}
+
+
+def test_best_unseen_items_match_brute_force():
+    rng = np.random.default_rng(1)
+    users, items = rng.normal(size=(40, 4)), rng.normal(size=(3000, 4)) * rng.random((3000, 1)) ** 3
+    items[1000:1400] = items[np.argmax((items**2).sum(1))]
+    seen = rng.random((40, 3000)) < np.linspace(0, 1, 40)[:, None]
+    numbers = rng.permutation(3000)
+    row, item, score = recommend.best_of_shard(users, items[numbers], numbers, np.nonzero(seen), 10)
+    every = np.where(seen, -np.inf, sum(users[:, f, None] * items[:, f] for f in range(4)).astype(np.float32))
+    expected = [(u, i, every[u, i]) for u in range(40) for i in np.lexsort((np.arange(3000), -every[u]))[:10] if not seen[u, i]]
+    assert list(zip(row, item, score, strict=True)) == expected
+
+
 def test_near_duplicates_group_variants_not_strangers(spark, tmp_path):
     # Made-up review texts for the test: two variants of one message and one unrelated message.
     rows = [
