@@ -11,7 +11,7 @@ from types import SimpleNamespace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, decontamination, lines
+from strata.llm import bpe, byte_bpe, decontamination, lines
 from strata.llm import licenses as licence
 from strata.llm import near_duplicates as near
 from strata.llm import neighbours, repeats
@@ -50,6 +50,14 @@ def subword_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
                         F.sha2("text", 256).alias("decoded_sha256"))
 
 
+def byte_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number and digest of each document's byte-level token ids, and the digest of the bytes they decode to."""
+    ranks = byte_bpe.read_ranks()
+    coded = byte_bpe.decode(byte_bpe.encode(read_table(spark, source_dir, "documents"), ranks), ranks)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
 def held_out(doc_id: Column) -> Column:
     """The fifth of all documents whose labels no model learns from."""
     return F.crc32(doc_id.cast("string")) % 5 == 0
