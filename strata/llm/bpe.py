@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.words import slices
+from strata.llm.words import slices, tidy
 
 VOCABULARY = "word_bpe_49k.json"
 # Characters of a leaf; a run that is longer is encoded as a tree.
@@ -179,6 +179,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary or read_vocabulary())
 
+    @tidy
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(shared.value)
         for batch in slices(batches):
@@ -196,6 +197,7 @@ def decode(coded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """``coded`` (doc_id, ids) with ``text``, what the ids decode to; special tokens are kept.  No ids give an empty text."""
     shared = coded.sparkSession.sparkContext.broadcast(vocabulary or read_vocabulary())
 
+    @tidy
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(shared.value)
         tokens = pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())])

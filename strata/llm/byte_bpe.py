@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.words import slices, text_bytes
+from strata.llm.words import slices, text_bytes, tidy
 
 RANKS = "byte_bpe_50k.tiktoken"
 # Contractions; letters, digits or other signs with a blank before them; white space.
@@ -173,6 +173,7 @@ def _in_letters(words: list[str], letters: dict[int, str]) -> pa.Array:
 
 def _frequent(texts: DataFrame, letters: dict[int, str], merges: bytes, most: int) -> tuple[pa.Array, pa.ListArray]:
     """The most frequent words of all texts with their tokens, at most ``most``."""
+    @tidy
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
             times = np.bincount(np.concatenate(block.texts), minlength=len(block.words))
@@ -202,6 +203,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int] | None = None, frequent: int
     texts = docs.select("doc_id", "text")
     shared = docs.sparkSession.sparkContext.broadcast(_frequent(texts, letters, merges, frequent))
 
+    @tidy
     def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value[0]
         for block in _blocks(batches):
@@ -213,6 +215,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int] | None = None, frequent: int
             yield pa.RecordBatch.from_arrays(
                 [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns], names=["doc_id", "texts", "words"])
 
+    @tidy
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):

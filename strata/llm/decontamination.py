@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.words import Words, member, plain_words, run_keys, slices, split_words
+from strata.llm.words import Words, member, plain_words, run_keys, slices, split_words, tidy
 
 WINDOW_WORDS = 10
 # Benchmark words in one broadcast: about 60 MB of keys and words in a task.
@@ -106,6 +106,7 @@ def _marked(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     for part in list(_parts(benchmark)) or [[]]:
         index = texts.sparkSession.sparkContext.broadcast(window_index(part, window))
 
+        @tidy
         def mark(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
                 yield _mark(batch, index.value)
@@ -157,6 +158,7 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WI
     found = _marked(docs.select("text", F.struct(*others).alias("row")), benchmark, window)
     found = found.where(F.col("n_hit") <= F.lit(most) * F.col("n_words")).select("text", "row", "spans")
 
+    @tidy
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.words import member, plain_words, slices, split_words
+from strata.llm.words import member, plain_words, slices, split_words, tidy
 
 # Label, key phrase and notice; the phrase is part of the notice.
 BASE_TEMPLATES = [
@@ -50,6 +50,7 @@ def _vocabulary(templates: list[tuple[str, str, str]]) -> np.ndarray:
 
 def document_frequency(docs: DataFrame, vocabulary: np.ndarray) -> tuple[int, dict[int, int]]:
     """The number of texts, and for each word key how many texts hold it."""
+    @tidy
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(vocabulary) + 1, np.int64)
         for batch in slices(batches):
@@ -93,6 +94,7 @@ def find_licenses(docs: DataFrame, base: list[tuple[str, str, str]] = BASE_TEMPL
     """
     shared = docs.sparkSession.sparkContext.broadcast((build_index(docs, base + more), len(base)))
 
+    @tidy
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, n_base = shared.value
         for batch in slices(batches):

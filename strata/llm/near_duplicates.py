@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.words import mix, run_keys, slices, spaced_words, split_words
+from strata.llm.words import mix, run_keys, slices, spaced_words, split_words, tidy
 from strata.operators.graph import connected_components
 from strata.session import scratch_folder, written
 
@@ -72,6 +72,7 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def _signatures(texts: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
+    @tidy
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             count, low, high, banded = [], [], [], []
@@ -97,6 +98,7 @@ def _signatures(texts: DataFrame, width: int, bands: int, rows: int) -> DataFram
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs (a, b) whose shingle sets reach the similarity."""
+    @tidy
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = (batch.column(c) for c in ("left", "right"))
@@ -142,6 +144,7 @@ def _linked_in_crowds(placed: DataFrame, sets: DataFrame, percent: int) -> DataF
     cell = F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other"))
     rows = dealt.select("id", "label", cell.alias("cell")).join(sets, "id").select("cell", "id", "label", "keys")
 
+    @tidy
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in cells(batches):
             label = table.column("label").combine_chunks().dictionary_encode().indices.to_numpy()
@@ -199,6 +202,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
 
     members = written(buckets.select("id").distinct(), f"{folder}/members")
 
+    @tidy
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             keys = [k.tobytes() for k in shingle_sets(batch.column("text"), width)]

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.words import PRIME
+from strata.llm.words import PRIME, tidy
 from strata.session import scratch_folder, written
 
 # Conversations in a shard and turns in it, at most; a longer conversation has its own.
@@ -139,6 +139,7 @@ def prefix_tree(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.coalesce(F.char_length(t["text"]), F.lit(0)).cast("long").alias("chars")))
     keyed = conversations.where("conv_id is not null").select(F.col("conv_id").cast("long").alias("conv_id"), path.alias("path"))
 
+    @tidy
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = {"ends": pa.list_(pa.int64()), "parent_open": pa.bool_()}
 
@@ -198,6 +199,7 @@ def prefix_tree(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def digest_ends(ends: DataFrame) -> DataFrame:
     """SHA-256 of each node's conversation ids, joined by commas; a large group is read row by row."""
+    @tidy
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         node, hashed = None, None
         for batch in batches:

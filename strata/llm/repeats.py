@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.words import mix, powers, slices, text_bytes
+from strata.llm.words import mix, powers, slices, text_bytes, tidy
 
 LEAST = 100
 GRAM = 32
@@ -80,20 +80,20 @@ def find_cells(data: np.ndarray, offsets: np.ndarray, least: int, gram: int) ->
 
 def _filters(texts: DataFrame, least: int, gram: int) -> np.ndarray:
     """Bit sets of the anchors that occur repeatedly, that have different cells, and that crowd."""
+    @tidy
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets, _ in _parts(batches):
             found = find_cells(data, offsets, least, gram)
             if not len(found.key):
                 continue
-            # Half a hash tells whether cells differ; those held to be equal still meet by their whole hash.
-            content = found.range_key(found.start, found.start + found.count + least - 1).astype(np.int32)
+            content = found.range_key(found.start, found.start + found.count + least - 1).view(np.int64)
             order = np.lexsort((content, found.key))
             key, content = found.key[order], content[order]
             new = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (content[1:] != content[:-1])))
             yield pa.RecordBatch.from_arrays([pa.array(key[new].view(np.int64)), pa.array(content[new]),
                                               pa.array(np.diff(np.append(new, len(key))))], names=["key", "content", "times"])
 
-    rows = texts.select("text").mapInArrow(anchors, "key long, content int, times long").groupBy("key").agg(
+    rows = texts.select("text").mapInArrow(anchors, "key long, content long, times long").groupBy("key").agg(
         F.sum("times").alias("times"), (F.min("content") != F.max("content")).alias("differ"))
     slot = F.shiftrightunsigned("key", 64 - FILTER_BITS)
     bit = F.expr("shiftleft(1L, cast(slot & 63 as int))")
@@ -121,6 +121,7 @@ def _cells(texts: DataFrame, least: int, gram: int) -> DataFrame:
     """
     filters = texts.sparkSession.sparkContext.broadcast(_filters(texts, least, gram))
 
+    @tidy
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated, differ, crowded = filters.value
         for batch, data, offsets, begin in _parts(batches):
@@ -271,6 +272,7 @@ def repeated_ranges(docs: DataFrame, least: int = LEAST, gram: int = GRAM) -> Da
     texts = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), short_hash("text").alias("text_hash"), "text")
 
+    @tidy
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _groups(batches):
             rows = SimpleNamespace(**{c: table.column(c).to_numpy() for c in COLUMNS})
@@ -322,6 +324,7 @@ def remove_repeats(docs: DataFrame, least: int = LEAST) -> DataFrame:
     rows = docs.select("doc_id", "text").join(
         ranges, (F.col("doc_id") == F.col("of")) & (short_hash("text") == F.col("hash")), "left").select("doc_id", "text", "ranges")
 
+    @tidy
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             size, removed, kept = [], [], []

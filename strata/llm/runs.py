@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from strata.llm.words import mix, slices, text_bytes
+from strata.llm.words import mix, slices, text_bytes, tidy
 
 # A run has this many periods and this many words, at least.
 PERIODS, WORDS = 4, 6
@@ -169,6 +169,7 @@ def find_runs(docs: DataFrame) -> DataFrame:
     joined by one blank).  A null, empty or blank text has no words and
     collapses to an empty text.  Rows that repeat a doc_id stand for themselves.
     """
+    @tidy
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fields = [("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())]
         for batch in slices(batches, most=PART):

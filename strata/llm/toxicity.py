@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.words import member, mix, plain_words, slices, split_words
+from strata.llm.words import member, mix, plain_words, slices, split_words, tidy
 
 # Labelled documents that a model is fitted on, at most.
 SAMPLE = 20_000
@@ -113,6 +113,7 @@ def _inputs(found: np.ndarray) -> np.ndarray:
 
 def _lexicon(texts: DataFrame) -> tuple[tuple, tuple]:
     """Words and stems that mark toxic texts, each as sorted keys with their weights."""
+    @tidy
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = split_words(batch.column("text"), plain_words(), STEM)
@@ -161,6 +162,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> SimpleNames
     keys, first = np.unique(grammar.key, return_index=True)
     model = SimpleNamespace(stems=stems, words=words, grammar=(keys, symbols[first]), machine=compose(), weights=None)
 
+    @tidy
     def inputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = _scan(batch.column("text"), model)
@@ -192,6 +194,7 @@ def score(docs: DataFrame, model: SimpleNamespace) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    @tidy
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in slices(batches):

@@ -26,7 +26,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.words import slices
+from strata.llm.words import slices, tidy
 from strata.session import scratch_folder, written
 
 # Uncompressed bytes after which a new archive begins.
@@ -87,6 +87,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     page is an empty payload.  The result must be stored before it is used
     twice, as computing it writes the files.
     """
+    @tidy
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, root = fs.FileSystem.from_uri(folder)
         place.create_dir(root, recursive=True)
@@ -133,6 +134,7 @@ def normalise(files: DataFrame, folder: str) -> DataFrame:
     index of ``x.warc.gz`` is ``x.index``, a JSON line per record with its
     offset, length, id and type.
     """
+    @tidy
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, root = fs.FileSystem.from_uri(folder)
         for batch in batches:
@@ -168,6 +170,7 @@ def read_archives(files: DataFrame, folder: str) -> DataFrame:
         number = urn[len(RECORD.format("")) - 1 : -1] if urn else ""
         return int(number) if number else None
 
+    @tidy
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, root = fs.FileSystem.from_uri(folder)
         for name in (name for batch in batches for name in batch.column("file").to_pylist()):

@@ -8,8 +8,10 @@ share their hash values: keys are those of the lower-cased words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ import pyarrow.compute as pc
 # Bytes hashed at a time; keeps the 8-byte working arrays in the cache.
 BLOCK = 1 << 19
 # Bytes of text handed on at a time; a longer text goes alone.
-SLICE = 4 << 20
+SLICE = 1 << 19
 PRIME = 0x9E3779B97F4A7C55
 M1, M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -153,3 +155,22 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = SL
             stop = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1)
             yield batch.slice(at, stop - at)
             at = stop
+
+
+Work = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def tidy(work: Work) -> Work:
+    """A task's function that gives its memory back to the system when it is done.
+
+    Spark's Python workers outlive their tasks.  What they keep for reuse
+    would add up beside the memory of the stages that follow.
+    """
+    @wraps(work)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+
+    return run
