@@ -36,6 +36,11 @@ def stored_row_bytes(df: DataFrame) -> float:
     return max(1.0, size / max(1, rows))
 
 
+def fits_one_file(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> bool:
+    """Whether ``df`` is far below the size of one file, even if the optimizer's estimate is some way off."""
+    return estimated_bytes(df) <= target_bytes // 4
+
+
 def cluster(
     df: DataFrame,
     keys: list[str],
@@ -49,9 +54,8 @@ def cluster(
     ``total_bytes`` when the caller knows the stored size and the measured
     size of some rows otherwise.
     """
-    if num_files is None and total_bytes is None and estimated_bytes(df) <= target_bytes // 4:
-        # Far below one file even if the estimate is some way off: one sorted
-        # file needs neither key statistics nor range sampling.
+    if num_files is None and total_bytes is None and fits_one_file(df, target_bytes):
+        # One sorted file needs neither key statistics nor range sampling.
         return df.repartition(1).sortWithinPartitions(*keys)
     # Only the key columns are read to find keys that are larger than a file.
     counts = df.select(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))

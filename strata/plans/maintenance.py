@@ -22,7 +22,7 @@ def cluster_table(store: TableStore, layer: str, name: str, keys: list[str] | st
     current = store.read(layer, name)
     total = sum(f.size for f in fs.data_files(store.spark, store.current(layer, name)))
     num_files = max(1, math.ceil(total / target_file_bytes))
-    return store.write(current, layer, name, cluster_by=keys, num_files=num_files)
+    return store.write(current, layer, name, cluster_by=keys, target_file_bytes=target_file_bytes, num_files=num_files, stored_bytes=total)
 
 
 def compact_table(store: TableStore, layer: str, name: str,
@@ -43,7 +43,7 @@ def compact_table(store: TableStore, layer: str, name: str,
     df = store.read(layer, name)
     keys = store.cluster_key(layer, name)
     if keys:
-        return store.write(df, layer, name, cluster_by=keys, num_files=wanted)
+        return store.write(df, layer, name, cluster_by=keys, target_file_bytes=target_file_bytes, num_files=wanted, stored_bytes=total)
     return store.write(df.coalesce(wanted), layer, name)
 
 

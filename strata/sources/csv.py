@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import csv
 import io
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.sources import fs
 
@@ -36,6 +37,10 @@ CSV_READ_OPTIONS = {
 }
 
 
+# Landing files whose first line is read at the same time.
+HEADERS_AT_ONCE = 16
+
+
 class HeaderMismatch(ValueError):
     """A landing file whose header does not match the schema it is read with."""
 
@@ -59,9 +64,8 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType, mu
 def read_csv_inferred(spark: SparkSession, paths: str | list[str], multiline: bool = False) -> DataFrame:
     """Read headed CSV files, inferring each column's type from the values.
 
-    Inference is one extra pass over the files before the load itself.  A
-    feed loaded again and again keeps the result (``read_mixed_csv``) rather
-    than pay for it on every run.
+    Inference is one extra pass over the files before the load itself, and
+    looks at these files only.  Feeds use ``read_mixed_csv`` instead.
     """
     reader = spark.read.options(**{k: v for k, v in CSV_READ_OPTIONS.items() if k != "mode"})
     reader = reader.option("inferSchema", "true").option("multiLine", "true" if multiline else "false")
@@ -80,39 +84,61 @@ def landing_files(spark: SparkSession, folder: str) -> list[fs.FileInfo]:
 
 
 def files_by_header(spark: SparkSession, paths: list[str]) -> dict[tuple[str, ...], list[str]]:
-    """Files grouped by their column names, which the executors read from each file's first line."""
-    lines = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), "value",
-        F.monotonically_increasing_id().alias("place"))
-    first = lines.where("block = 0").groupBy("path").agg(F.min_by("value", "place").alias("header"))
+    """Files grouped by their column names.  Only first lines are read, several at a time."""
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        lines = list(pool.map(lambda path: fs.read_first_line(spark, path), paths))
     groups: dict[tuple[str, ...], list[str]] = {}
-    for row in first.groupBy("header").agg(F.collect_list("path").alias("paths")).collect():
-        header = tuple(parse_header(row.header.removeprefix("\ufeff").rstrip("\r")))
-        groups.setdefault(header, []).extend(row.paths)
+    for path, line in zip(paths, lines, strict=True):
+        groups.setdefault(tuple(parse_header(line)), []).append(path)
     return groups
 
 
-def read_mixed_csv(spark: SparkSession, paths: list[str], declared: StructType, known: StructType | None = None,
+def read_mixed_csv(spark: SparkSession, paths: list[str], declared: StructType, known: list[str] | None = None,
                    multiline: bool = False) -> DataFrame:
     """Read headed CSV files of which newer ones may have more trailing columns.
 
     Every file is read with its own columns, and a column that it lacks is
     null.  Each header must begin with the ``declared`` columns, and the
-    shorter ones must begin the longest; otherwise ``HeaderMismatch`` is
-    raised before any row is read.  Types come from ``known`` (columns seen on
-    earlier loads) and ``declared``, and are inferred for columns in neither.
+    shorter ones must begin the longest, as must the ``known`` columns of
+    earlier loads; otherwise ``HeaderMismatch`` is raised before any row is
+    read.  Columns that are not declared come as the text in the file, so no
+    later value can conflict with them (``value_kinds`` tells their type).
     """
-    known = known or declared
     groups = files_by_header(spark, paths) if paths else {}
-    longest = max([tuple(known.names), *groups], key=len)
+    longest = max([tuple(declared.names), tuple(known or ()), *groups], key=len)
     for header, files in groups.items():
         if header != longest[: len(header)] or len(header) < len(declared.names):
             raise HeaderMismatch(f"header {list(header)} of {files} does not fit {list(longest)}")
-    fields = {f.name: f for f in [*declared.fields, *known.fields]}
-    for header in sorted(groups, key=len):
-        if new := [name for name in header if name not in fields]:
-            inferred = read_csv_inferred(spark, groups[header], multiline).schema
-            fields |= {name: inferred[name] for name in new}
-    schema = StructType([fields[name] for name in longest])
+    schema = StructType(declared.fields + [StructField(name, StringType()) for name in longest[len(declared.names) :]])
     frames = [read_csv(spark, files, StructType(schema.fields[: len(header)]), multiline) for header, files in groups.items()]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames, spark.createDataFrame([], schema))
+
+
+def value_kind(text: Column) -> Column:
+    """The narrowest type that keeps a value written as text: int, bigint, double or string.
+
+    A whole number that double would round is ``exact``.  Leading zeros, signs
+    of zero, blanks and anything else that a number would lose make a string.
+    """
+    digits = F.length(F.regexp_replace(F.regexp_replace(text, "[eE].*", ""), "[^0-9]", ""))
+    whole = text.rlike("^(0|-?[1-9][0-9]{0,18})$")
+    fraction = text.rlike(r"^-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][-+]?[0-9]{1,3})?$")
+    kept = (digits <= 15) | (text.try_cast("double").cast("string") == text)
+    return F.when(text.isNull(), None).when(whole & text.try_cast("int").isNotNull(), "int").when(
+        whole & text.try_cast("bigint").isNotNull(), F.when(digits <= 15, "bigint").otherwise("exact")).when(
+        fraction & kept & ~text.rlike("^-?[0-9]+$") & ~text.rlike("^-0([.]0*)?$"), "double").otherwise("string")
+
+
+def value_kinds(df: DataFrame, columns: list[str]) -> dict[str, set[str]]:
+    """The kinds of value in each text column, gathered in one pass."""
+    if not columns:
+        return {}
+    row = df.agg(*[F.collect_set(value_kind(F.col(c))).alias(c) for c in columns]).first()
+    return {c: set(row[c]) for c in columns}
+
+
+def type_for(kinds: set[str]) -> str:
+    """The first of int, bigint, double and string that keeps values of all these kinds; string if there are none."""
+    if not kinds or "string" in kinds or {"double", "exact"} <= kinds:
+        return "string"
+    return "double" if "double" in kinds else "int" if kinds == {"int"} else "bigint"

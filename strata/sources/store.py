@@ -23,16 +23,25 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import layout
+from strata.session import scratch_folder, written
 from strata.sources import fs
 
 LAYERS = ("bronze", "silver", "gold")
 _VERSION = re.compile(r"^v(\d{8})$")
 _META = "_strata_table.json"
+# Metadata of a stream-loaded column that is stored as text and typed by its values when read.
+VALUE_KINDS = "value_kinds"
+
+
+def _plain(path: str) -> str:
+    """A path without its scheme, as listings spell the same folder in several ways."""
+    return re.sub(r"^[a-z0-9]+:/*", "/", path)
 
 
 class TableStore:
@@ -42,6 +51,8 @@ class TableStore:
         if namespace and not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", namespace):
             raise ValueError(f"bad namespace {namespace!r}")
         self.namespace = namespace
+        # Version folders that this object wrote; no others are ever deleted.
+        self._written: set[str] = set()
 
     # ---- naming -----------------------------------------------------------
     def database(self, layer: str) -> str:
@@ -159,9 +170,10 @@ class TableStore:
         """Union of the table's batch folders, read with the stored schema.
 
         Older batches lack columns added later; reading them with the widened
-        schema makes those columns null.  The batch number is hidden.
+        schema makes those columns null.  Columns beyond the feed's own are
+        stored as text and cast here.  The batch number is hidden.
         """
-        from pyspark.sql.types import LongType, StructField, StructType
+        from pyspark.sql.types import LongType, StringType, StructField, StructType
 
         schema = self.stream_schema(layer, name)
         folder = self.stream_dir(layer, name)
@@ -169,8 +181,9 @@ class TableStore:
             raise FileNotFoundError(f"{layer}.{name} has no stored schema yet")
         if not any(e.is_dir for e in fs.list_dir(self.spark, folder)):
             return self.spark.createDataFrame([], schema)
-        with_batch = StructType(schema.fields + [StructField("batch_id", LongType())])
-        return self.spark.read.schema(with_batch).parquet(folder).drop("batch_id")
+        stored = [StructField(f.name, StringType()) if VALUE_KINDS in f.metadata else f for f in schema.fields]
+        rows = self.spark.read.schema(StructType([*stored, StructField("batch_id", LongType())])).parquet(folder)
+        return rows.select(*[F.col(f.name).cast(f.dataType) if VALUE_KINDS in f.metadata else f.name for f in schema.fields])
 
     def write(
         self,
@@ -181,6 +194,7 @@ class TableStore:
         merge_schema: bool = False,
         target_file_bytes: int = layout.TARGET_FILE_BYTES,
         num_files: int | None = None,
+        stored_bytes: int | None = None,
     ) -> str:
         """Replace a table's rows (and schema) with ``df``; returns the new version path.
 
@@ -188,6 +202,10 @@ class TableStore:
         columns first in their order, then new ones; columns missing from
         ``df`` read as null.  ``cluster_by`` lays rows out by key; when not
         given, the key recorded with the previous version is kept.
+
+        The plan of ``df`` runs once.  Laying rows out takes several passes, so
+        those of a table beyond one file go over a stored copy, unless the
+        caller says with ``stored_bytes`` that ``df`` only reads files of that size.
         """
         previous = self.current(layer, name)
         if isinstance(cluster_by, str):
@@ -196,9 +214,15 @@ class TableStore:
             cluster_by = self.cluster_key(layer, name) or None
         if merge_schema and previous is not None:
             old = self.spark.read.parquet(previous)
-            df = old.limit(0).unionByName(df, allowMissingColumns=True)
+            kept = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in old.schema.fields]
+            df = df.select(*kept, *[c for c in df.columns if c not in old.columns])
+        copy = None
         if cluster_by:
-            df = layout.cluster(df, cluster_by, num_files=num_files, target_bytes=target_file_bytes)
+            if stored_bytes is None and (num_files or not layout.fits_one_file(df, target_file_bytes)):
+                copy = f"{scratch_folder(self.spark, 'unordered')}/rows"
+                df = written(df, copy)
+                stored_bytes = sum(f.size for f in fs.data_files(self.spark, copy, ".parquet"))
+            df = layout.cluster(df, cluster_by, num_files=num_files, target_bytes=target_file_bytes, total_bytes=stored_bytes)
         elif num_files is not None:
             df = df.repartition(num_files)
         target = self._next_version(layer, name)
@@ -206,6 +230,9 @@ class TableStore:
         fs.write_text(self.spark, f"{target}/{_META}", json.dumps(
             {"cluster_by": cluster_by or [], "schema": df.schema.jsonValue()}))
         df.write.mode("append").parquet(target)
+        if copy:
+            fs.delete(self.spark, copy)
+        self._written.add(target)
         self.register(layer, name)
         return target
 
@@ -220,6 +247,53 @@ class TableStore:
         self.register(layer, name)
         return target
 
+    # ---- several tables at once -------------------------------------------
+    def stage(self, df: DataFrame, layer: str, name: str) -> str:
+        """Write a table's next contents beside it, in its cluster order, without publishing them."""
+        path = f"{self.root}/_staged/{uuid.uuid4().hex}/{name}"
+        keys = self.cluster_key(layer, name)
+        if keys:
+            df = layout.cluster(df, keys)
+        df.write.parquet(path)
+        fs.write_text(self.spark, f"{path}/{_META}", json.dumps({"cluster_by": keys, "schema": df.schema.jsonValue()}))
+        return path
+
+    def publish_together(self, staged: list[tuple[str, str, str]]) -> None:
+        """Publish staged contents, given as (layer, name, path), of several tables.
+
+        The list is stored first.  If the run stops before all tables are
+        published, ``finish_publication`` publishes the others.
+        """
+        fs.write_text(self.spark, f"{self.root}/_publications/{uuid.uuid4().hex}.json", json.dumps(staged))
+        self.finish_publication()
+
+    def finish_publication(self) -> None:
+        """Publish what an interrupted ``publish_together`` left staged."""
+        for entry in fs.data_files(self.spark, f"{self.root}/_publications", ".json"):
+            if fs.exists(self.spark, f"{entry.path}.done"):
+                continue
+            for layer, name, path in json.loads(fs.read_text(self.spark, entry.path)):
+                if fs.exists(self.spark, path):
+                    self._written.add(self.adopt(layer, name, path))
+                self.register(layer, name)
+            fs.write_text(self.spark, f"{entry.path}.done", "")
+
+    def old_versions(self) -> list[str]:
+        """Folders of versions that are no longer current, over all tables."""
+        found = []
+        for layer in LAYERS:
+            for entry in fs.list_dir(self.spark, f"{self.root}/{layer}"):
+                if entry.is_dir and not entry.name.startswith("_"):
+                    found += self.versions(layer, entry.name)[:-1]
+        return found
+
+    def drop_own_old_versions(self) -> None:
+        """Delete superseded versions that this object wrote; readers of them must have ended."""
+        own = {_plain(path) for path in self._written}
+        for path in self.old_versions():
+            if _plain(path) in own:
+                fs.delete(self.spark, path)
+
     # ---- catalog ----------------------------------------------------------
     def register(self, layer: str, name: str) -> None:
         """Point the catalog table at the current version."""

@@ -14,7 +14,9 @@ Schemas: every file is read with the columns of its own header, so older and
 newer files can arrive in any order and mix, and a replayed batch reads the
 same rows after the table has been widened.  Trailing columns that a file
 adds widen the stored schema; any other header (reordered, renamed, narrower
-than the feed) fails the feed before its batch is written.
+than the feed) fails the feed before its batch is written.  Values of added
+columns are stored as text beside the kinds of value seen so far, which decide
+the column's type when it is read: it is the same however files arrive.
 """
 
 from __future__ import annotations
@@ -25,12 +27,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DataType, StructType
 
 from strata.plans.bronze import load_feed_batch, summary
 from strata.sources import fs
-from strata.sources.csv import landing_files, read_csv, read_mixed_csv
+from strata.sources.csv import landing_files, read_csv, read_mixed_csv, type_for, value_kinds
 from strata.sources.feeds import FEEDS, STREAMED_FEEDS, Feed
-from strata.sources.store import TableStore
+from strata.sources.store import VALUE_KINDS, TableStore
 
 BatchHook = Callable[[str, int], None]
 
@@ -39,6 +42,16 @@ def _state(store: TableStore, feed: Feed) -> str:
     return store.state_dir("bronze", feed.table)
 
 
+def _widened(feed: Feed, known: StructType | None, gained: dict[str, set[str]]) -> StructType:
+    """The feed's schema with its added columns, typed by the kinds of value in these and all earlier files."""
+    seen = {f.name: set(f.metadata[VALUE_KINDS]) for f in known.fields if VALUE_KINDS in f.metadata} if known else {}
+    schema = feed.schema
+    for name in {**seen, **gained}:
+        kinds = sorted(seen.get(name, set()) | gained.get(name, set()))
+        schema = schema.add(name, DataType.fromDDL(type_for(set(kinds))), True, {VALUE_KINDS: kinds})
+    return schema
+
+
 def _batch_writer(store: TableStore, feed: Feed, on_batch: BatchHook | None):
     table_dir = store.stream_dir("bronze", feed.table)
     progress = f"{_state(store, feed)}/files"
@@ -50,10 +63,12 @@ def _batch_writer(store: TableStore, feed: Feed, on_batch: BatchHook | None):
         if not paths:
             return
         known = store.stream_schema("bronze", feed.table)
-        rows = read_mixed_csv(spark, paths, feed.schema, known, feed.multiline)
+        rows = read_mixed_csv(spark, paths, feed.schema, known.names if known else None, feed.multiline)
+        # Stored before the rows, so that readers never meet a value that the schema can't hold.
+        schema = _widened(feed, known, value_kinds(rows, rows.columns[len(feed.columns) :]))
+        if schema != known:
+            fs.write_text(spark, f"{_state(store, feed)}/schema.json", json.dumps(schema.jsonValue()))
         rows.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
-        if rows.schema != known:
-            fs.write_text(spark, f"{_state(store, feed)}/schema.json", json.dumps(rows.schema.jsonValue()))
         names = spark.createDataFrame([(p.rsplit("/", 1)[-1],) for p in paths], "file string")
         names.coalesce(1).write.mode("overwrite").json(f"{progress}/batch_id={batch_id}")
         if on_batch is not None:

@@ -138,7 +138,9 @@ def review_scores_daily_stream(spark: SparkSession, folder: str, schema: StructT
     """
     stream = read_feed_stream(spark, folder, schema, files_per_batch)
     answered = parse_wall_clock("review_answer_timestamp")
-    scored = stream.select(F.to_date(answered).alias("day"), "review_score").where(
+    # A date without a time of day is no answer time.
+    timed = F.col("review_answer_timestamp").rlike(r"\d\d:\d\d:\d\d$")
+    scored = stream.where(timed).select(F.to_date(answered).alias("day"), "review_score").where(
         F.col("day").isNotNull() & F.col("review_score").isNotNull())
     daily = scored.groupBy("day").agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("review_score").alias("mean_score"),

@@ -5,6 +5,7 @@ import pandas as pd
 
 from strata.functions.unicode import fold_text
 from strata.plans import customers
+from strata.plans.sales import warehouse
 
 
 def _brute_force(raw: pd.DataFrame) -> dict:
@@ -52,3 +53,20 @@ def test_fold_text_drops_marks_only():
     assert fold_text("Açaí Ñandú") == "Acai Nandu"
     assert fold_text("é") == "e"
     assert fold_text("plain") == "plain"
+
+
+def test_orders_by_person_match_the_joined_tables(spark, small_dir):
+    wh = warehouse(spark, small_dir)
+    orders, people, lines, ids = (df.toPandas() for df in (wh.fact_orders, wh.dim_customers, wh.fact_order_items, wh.id_map))
+    spent, placed = {}, {}
+    person = dict(zip(ids.customer_id, ids.customer_unique_id))
+    city = dict(zip(people.customer_unique_id, people.customer_city))
+    buyer = {o: person[c] for o, c in zip(orders.order_id, orders.customer_id) if person.get(c) in city}
+    for order, price, freight in zip(lines.order_id, lines.price, lines.freight_value):
+        if order in buyer:
+            key = buyer[order], city[buyer[order]]
+            spent[key] = spent.get(key, 0) + round(100 * price) + round(100 * freight)
+            placed.setdefault(key, set()).add(order)
+    rows = customers.customer_orders_by_person(spark, small_dir).collect()
+    assert {(r.customer_unique_id, r.customer_city): (r.total_orders, round(100 * r.total_spent)) for r in rows} == {
+        key: (len(placed[key]), cents) for key, cents in spent.items()}

@@ -70,7 +70,6 @@ JOBS = {
     "top_sellers_by_state": sales.top_sellers_by_state,
     "top_products_per_category": sales.top_products_per_category,
     "top_categories_per_month": sales.top_categories_per_month,
-    "customer_orders_by_person": customers.customer_orders_by_person,
     "customer_rfm": customers.customer_rfm,
     "customer_order_gaps": customers.customer_order_gaps,
     "repeat_purchase_interval_by_category": customers.repeat_purchase_interval_by_category,

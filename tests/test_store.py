@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans.maintenance import compact_table, layout_report, ranges_disjoint
+from strata.plans.maintenance import cluster_table, compact_table, layout_report, ranges_disjoint
 from strata.sources import fs
+from strata.sources.store import file_key_ranges
 
 
 def test_failed_write_leaves_previous_version_readable(spark, tmp_store):
@@ -72,3 +73,22 @@ def test_refreshes_write_every_table_whole(spark, small_dir):
     assert got == {name: clean[name].count() for name in silver.CLEAN_TABLES}
     published = {r.name: r.rows for r in layers.gold_refresh(spark, small_dir).collect() if r.kind == "table"}
     assert published == {name: star[name].count() for name in gold.DIMENSIONS + gold.FACTS}
+
+
+def test_clustered_write_runs_its_plan_once(spark, tmp_store):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    # One key holds a third of the rows, so it has to be spread over several files.
+    source = spark.range(30_000).selectExpr("if(id % 3 = 0, 7, id) as key", "uuid() as text").mapInPandas(count, "key long, text string")
+    path = tmp_store.write(source, "gold", "t", cluster_by="key", target_file_bytes=200_000)
+    assert read.value == 30_000
+    files = file_key_ranges(spark, path, "key").collect()
+    assert sum(f.rows for f in files) == 30_000 and sum(f.lo == f.hi == 7 for f in files) >= 1
+    assert max(f.rows for f in files) < 12_000
+    laid = cluster_table(tmp_store, "gold", "t", "key", target_file_bytes=200_000)
+    assert len(file_key_ranges(spark, laid, "key").collect()) > 3
