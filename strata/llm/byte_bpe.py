@@ -185,7 +185,9 @@ def _frequent(texts: DataFrame, letters: dict[int, str], merges: bytes, most: in
     sizes = sorted(counted.groupBy(level.alias("level")).count().collect(), reverse=True)
     held = np.cumsum([0, *(r["count"] for r in sizes)]) <= most
     lowest = [r["level"] for r, fits in zip(sizes, held[1:], strict=True) if fits]
-    known = counted.where(level >= (lowest[-1] if lowest else F.lit(None))).select("word", F.get(merge_all(F.array("word"), merges), F.lit(0)).alias("tokens")).toArrow()
+    known = counted.where(level >= (lowest[-1] if lowest else F.lit(None)))
+    # Counting leaves few partitions, as words are short; folding them is work for all tasks.
+    known = known.repartition(texts.sparkSession.sparkContext.defaultParallelism).select("word", F.get(merge_all(F.array("word"), merges), F.lit(0)).alias("tokens")).toArrow()
     counted.unpersist()
     words, tokens = (known.column(c).combine_chunks() for c in ("word", "tokens"))
     return words, token_ids(tokens)

@@ -29,13 +29,12 @@ from strata.llm.words import member, mix, plain_words, slices, split_words, tidy
 SAMPLE = 20_000
 # A lexicon entry's least number of different neighbours in toxic texts, and its least weight.
 LEAST_SEEN, LEAST_WEIGHT = 4, 2.0
-LEXICON = 20_000
 # Leading bytes that words of one coinage share.
 STEM = 4
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
 GRAMMAR = {
-    THREAT: "kill hurt destroy die beat burn shoot töte töten schlagen verbrennen tuer frapper détruire matar golpear quemar",
+    THREAT: "kill hurt destroy beat burn shoot töte töten schlagen verbrennen tuer frapper détruire matar golpear quemar",
     TARGET: "you your yours he she they du dich dein ihr euch tu toi ton vous votre tú ti tu usted ustedes",
     NEGATION: "not never no none nicht kein keine nie pas jamais aucun nunca jamás ningún",
     REPORT: "said says wrote called claimed quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó",
@@ -46,7 +45,7 @@ PLAIN, TARGETED, DENIED, REPORTED = range(4)
 
 def follow_negation(state: int, symbol: int) -> int:
     """Reaches over the three words after a negation."""
-    return 3 if symbol == NEGATION else max(0, state - 1)
+    return 4 if symbol == NEGATION else max(0, state - 1)
 
 
 def follow_report(state: int, symbol: int) -> int:
@@ -60,7 +59,7 @@ def follow_target(state: int, symbol: int) -> int:
 def compose() -> dict[tuple[tuple[int, int, int], int], tuple[tuple[int, int, int], int | None]]:
     """The product of the transducers: (state, symbol) to (next state, label of a match or None)."""
     table = {}
-    for state in product(range(4), range(2), range(2)):
+    for state in product(range(5), range(2), range(2)):
         for symbol in range(6):
             denied, reported, targeted = after = (
                 follow_negation(state[0], symbol), follow_report(state[1], symbol), follow_target(state[2], symbol))
@@ -70,6 +69,14 @@ def compose() -> dict[tuple[tuple[int, int, int], int], tuple[tuple[int, int, in
     return table
 
 
+def grammar_words() -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of the grammar's fixed words, and their symbols."""
+    words = split_words(pa.array(list(GRAMMAR.values())), plain_words())
+    symbols = np.repeat(list(GRAMMAR), words.counts()).astype(np.int8)
+    keys, first = np.unique(words.key, return_index=True)
+    return keys, symbols[first]
+
+
 def _scan(column: pa.Array, model: SimpleNamespace) -> np.ndarray:
     """Per text, what the grammar finds: weight by label, weight per word and number of matches."""
     words = split_words(column, plain_words(), STEM)
@@ -89,14 +96,16 @@ def _scan(column: pa.Array, model: SimpleNamespace) -> np.ndarray:
     text = words.text_of_word()
     match = np.flatnonzero((symbol == INSULT) | (symbol == THREAT))
     if len(match):
-        breaks = np.cumsum(np.isin(words.data, np.frombuffer(b'.,;:!?()"\n', np.uint8)))[words.start]
+        # A colon or quotation mark leads into what is said, so the clause goes on.
+        breaks = np.cumsum(np.isin(words.data, np.frombuffer(b".,;!?()\n", np.uint8)))[words.start]
         new = np.ones(len(text), bool)
         new[1:] = (breaks[1:] != breaks[:-1]) | (text[1:] != text[:-1])
         clause = np.cumsum(new) - 1
         begin = np.append(np.flatnonzero(new), len(text))
         for c in np.unique(clause[match]):
             a, z = begin[c], begin[c + 1]
-            state = (0, 0, 0)
+            # Whoever is addressed may be named after the match too.
+            state = (0, 0, int((symbol[a:z] == TARGET).any()))
             # Words without a symbol only let a negation fade.
             for i in range(a, z):
                 state, label = model.machine[state, int(symbol[i])]
@@ -132,7 +141,8 @@ def _lexicon(texts: DataFrame) -> tuple[tuple, tuple]:
     bad, good = seen.where("not stem").agg(F.sum("bad"), F.sum("good")).first()
     weight = F.log((F.col("bad") + 0.1) / (bad or 1)) - F.log((F.col("good") + 0.5) / (good or 1))
     found = seen.withColumn("weight", weight).where((F.col("bad") >= LEAST_SEEN) & (F.col("weight") >= LEAST_WEIGHT))
-    found = found.orderBy(F.desc("weight"), "key").limit(LEXICON).toPandas()
+    # The sample bounds the lexicon.
+    found = found.toPandas()
     seen.unpersist()
     out = []
     for stem in (True, False):
@@ -157,10 +167,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> SimpleNames
     half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
     stems, words = _lexicon(texts.where(half == 0))
 
-    grammar = split_words(pa.array(list(GRAMMAR.values())), plain_words())
-    symbols = np.repeat(list(GRAMMAR), grammar.counts()).astype(np.int8)
-    keys, first = np.unique(grammar.key, return_index=True)
-    model = SimpleNamespace(stems=stems, words=words, grammar=(keys, symbols[first]), machine=compose(), weights=None)
+    model = SimpleNamespace(stems=stems, words=words, grammar=grammar_words(), machine=compose(), weights=None)
 
     @tidy
     def inputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
