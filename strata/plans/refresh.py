@@ -42,23 +42,30 @@ def silver_refresh(store: TableStore, raw: dict[str, DataFrame] | None = None,
     return reduce(DataFrame.unionByName, [_count_rows(store, "silver", n) for n in silver.CLEAN_TABLES])
 
 
-def gold_refresh(store: TableStore) -> DataFrame:
-    """Rebuild the ten published tables from the stored cleaned tables and define the views.
-
-    Each table is written clustered by its key and then compacted, several
-    tables side by side; each write is a new version, so a failure leaves the previous one readable.
-    Returns (name, kind, rows, cluster_key) per object.
-    """
+def write_star_schema(store: TableStore) -> None:
+    """Write the ten published tables from the stored cleaned tables, clustered by key and compacted, side by side."""
     clean = {name: store.read("silver", name) for name in silver.CLEAN_TABLES}
     tables = gold.star_schema(clean)
 
-    def publish(name: str):
+    def write(name: str):
         def job() -> None:
             store.write(tables[name], "gold", name, cluster_by=[gold.GOLD_CLUSTER_KEYS[name]])
             compact_table(store, "gold", name)
         return job
 
-    run_concurrently([publish(name) for name in gold.DIMENSIONS + gold.FACTS])
+    run_concurrently([write(name) for name in gold.DIMENSIONS + gold.FACTS])
+
+
+def gold_refresh(store: TableStore) -> DataFrame:
+    """Rebuild the ten published tables from the stored cleaned tables and define the views.
+
+    All tables become current at once, so a failure leaves the previous ones
+    readable and no reader of a snapshot sees old and new ones together.
+    Returns (name, kind, rows, cluster_key) per object.
+    """
+    draft = store.draft()
+    write_star_schema(draft)
+    draft.publish()
     for name in gold.VIEWS:
         store.define_view("gold", name, gold.VIEW_SQL[name])
     parts = []

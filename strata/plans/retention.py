@@ -1,9 +1,8 @@
 """Data retention: remove persons who stopped buying from every layer.
 
-The five raw tables that hold their data are rewritten first and published
-together: a run that stops in between leaves every table readable, and the
-next one finishes the publication before it looks for anything else.  The
-cleaned and published tables are then rebuilt from what remains.  Last, the
+The five raw tables that hold their data are rewritten, and the cleaned and
+published tables rebuilt from what remains.  All layers switch together: a run
+that stops before that changes nothing, and can be started again.  Last, the
 table versions that still hold removed rows go.
 """
 
@@ -15,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans.refresh import gold_refresh, silver_refresh
+from strata.plans.refresh import gold_refresh, silver_refresh, write_star_schema
 from strata.session import run_concurrently, scratch_folder, written
 from strata.sources.feeds import RAW_TABLES
 from strata.sources.store import TableStore
@@ -57,14 +56,14 @@ def purge_inactive_customers(store: TableStore, cutoff: datetime = CUTOFF) -> Da
     streamed = [name for name in PERSONAL_TABLES if store.load_mode("bronze", name) == "stream"]
     if streamed:
         raise RuntimeError(f"{streamed} are loaded incrementally; reload them in full before a purge")
-    store.finish_publication()
     raw = {name: store.read("bronze", name) for name in PERSONAL_TABLES}
     before = {name: df.count() for name, df in raw.items()}
     kept = without_inactive_persons(raw, cutoff)
-    staged = run_concurrently([lambda name=name: store.stage(kept[name], "bronze", name) for name in PERSONAL_TABLES])
-    store.publish_together([("bronze", name, path) for name, path in zip(PERSONAL_TABLES, staged, strict=True)])
-    silver_refresh(store)
-    gold_refresh(store)
+    draft = store.draft()
+    run_concurrently([lambda name=name: draft.write(kept[name], "bronze", name) for name in PERSONAL_TABLES])
+    silver_refresh(draft)
+    write_star_schema(draft)
+    draft.publish()
     store.drop_own_old_versions()
     return reduce(DataFrame.unionByName, [
         store.read("bronze", name).agg(F.count("*").alias("rows_left")).select(

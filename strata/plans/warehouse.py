@@ -29,7 +29,7 @@ class Warehouse:
 
     @classmethod
     def from_store(cls, store) -> "Warehouse":
-        return cls(store.spark, None, store=store)
+        return cls(store.spark, None, store=store.snapshot())
 
     @cached_property
     def clean(self) -> dict[str, DataFrame]:

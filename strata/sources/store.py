@@ -13,6 +13,10 @@ version readable, and readers that already resolved an older version keep
 reading it (old versions are never removed by a write).  One writer per
 table is assumed.
 
+Several tables are published together through a ``draft``.  Its versions are
+named ``v00000003-<draft>`` and count only once ``<root>/_publications/<draft>``
+exists, so creating that one file switches all of them.
+
 Each table is also registered in Spark's catalog as ``<namespace><layer>.<table>``
 pointing at its current version, so SQL and stored views resolve by name
 and see a replacement once it is committed.  ``open`` re-registers
@@ -33,7 +37,7 @@ from strata.session import scratch_folder, written
 from strata.sources import fs
 
 LAYERS = ("bronze", "silver", "gold")
-_VERSION = re.compile(r"^v(\d{8})$")
+_VERSION = re.compile(r"^v(\d{8})(?:-([0-9a-f]{32}))?$")
 _META = "_strata_table.json"
 # Metadata of a stream-loaded column that is stored as text and typed by its values when read.
 VALUE_KINDS = "value_kinds"
@@ -53,6 +57,8 @@ class TableStore:
         self.namespace = namespace
         # Version folders that this object wrote; no others are ever deleted.
         self._written: set[str] = set()
+        # Publications that this object sees; None looks them up at each read.
+        self._seen: frozenset[str] | None = None
 
     # ---- naming -----------------------------------------------------------
     def database(self, layer: str) -> str:
@@ -120,11 +126,19 @@ class TableStore:
         """Committed version folders, oldest first."""
         if self.load_mode(layer, name) == "stream":
             return []
-        out = []
-        for entry in fs.list_dir(self.spark, self.table_dir(layer, name)):
-            if entry.is_dir and _VERSION.match(entry.name) and fs.exists(self.spark, f"{entry.path}/_SUCCESS"):
-                out.append(entry.path)
-        return out
+        found = [(match.group(2), path) for match, path in self._version_folders(layer, name)]
+        published = self._publications() if any(draft for draft, _ in found) else frozenset()
+        return [path for draft, path in found if (draft is None or draft in published) and fs.exists(self.spark, f"{path}/_SUCCESS")]
+
+    def _version_folders(self, layer: str, name: str) -> list[tuple[re.Match, str]]:
+        """All version folders of a table in order, whether they count or not."""
+        return [(match, entry.path) for entry in fs.list_dir(self.spark, self.table_dir(layer, name))
+                if entry.is_dir and (match := _VERSION.match(entry.name))]
+
+    def _publications(self) -> frozenset[str]:
+        if self._seen is not None:
+            return self._seen
+        return frozenset(f.name for f in fs.data_files(self.spark, f"{self.root}/_publications"))
 
     def current(self, layer: str, name: str) -> str | None:
         found = self.versions(layer, name)
@@ -143,8 +157,7 @@ class TableStore:
         return StructType.fromJson(json.loads(text)) if text else None
 
     def _next_version(self, layer: str, name: str) -> str:
-        numbers = [int(m.group(1)) for e in fs.list_dir(self.spark, self.table_dir(layer, name))
-                   if (m := _VERSION.match(e.name))]
+        numbers = [int(match.group(1)) for match, _ in self._version_folders(layer, name)]
         return f"{self.table_dir(layer, name)}/v{(max(numbers, default=0) + 1):08d}"
 
     def meta(self, layer: str, name: str) -> dict:
@@ -226,69 +239,39 @@ class TableStore:
         elif num_files is not None:
             df = df.repartition(num_files)
         target = self._next_version(layer, name)
+        self._written.add(target)
         fs.mkdirs(self.spark, target)
         fs.write_text(self.spark, f"{target}/{_META}", json.dumps(
             {"cluster_by": cluster_by or [], "schema": df.schema.jsonValue()}))
         df.write.mode("append").parquet(target)
         if copy:
             fs.delete(self.spark, copy)
-        self._written.add(target)
-        self.register(layer, name)
-        return target
-
-    def adopt(self, layer: str, name: str, path: str, cluster_by: list[str] | None = None) -> str:
-        """Publish an already written Parquet folder as a new version by renaming it in."""
-        target = self._next_version(layer, name)
-        fs.mkdirs(self.spark, self.table_dir(layer, name))
-        if not fs.rename(self.spark, path, target):
-            raise RuntimeError(f"could not move {path} to {target}")
-        if cluster_by is not None:
-            fs.write_text(self.spark, f"{target}/{_META}", json.dumps({"cluster_by": cluster_by}))
         self.register(layer, name)
         return target
 
     # ---- several tables at once -------------------------------------------
-    def stage(self, df: DataFrame, layer: str, name: str) -> str:
-        """Write a table's next contents beside it, in its cluster order, without publishing them."""
-        path = f"{self.root}/_staged/{uuid.uuid4().hex}/{name}"
-        keys = self.cluster_key(layer, name)
-        if keys:
-            df = layout.cluster(df, keys)
-        df.write.parquet(path)
-        fs.write_text(self.spark, f"{path}/{_META}", json.dumps({"cluster_by": keys, "schema": df.schema.jsonValue()}))
-        return path
+    def draft(self) -> "Draft":
+        """The same tables, with writes that readers see only after ``publish``, all at once."""
+        return Draft(self)
 
-    def publish_together(self, staged: list[tuple[str, str, str]]) -> None:
-        """Publish staged contents, given as (layer, name, path), of several tables.
-
-        The list is stored first.  If the run stops before all tables are
-        published, ``finish_publication`` publishes the others.
-        """
-        fs.write_text(self.spark, f"{self.root}/_publications/{uuid.uuid4().hex}.json", json.dumps(staged))
-        self.finish_publication()
-
-    def finish_publication(self) -> None:
-        """Publish what an interrupted ``publish_together`` left staged."""
-        for entry in fs.data_files(self.spark, f"{self.root}/_publications", ".json"):
-            if fs.exists(self.spark, f"{entry.path}.done"):
-                continue
-            for layer, name, path in json.loads(fs.read_text(self.spark, entry.path)):
-                if fs.exists(self.spark, path):
-                    self._written.add(self.adopt(layer, name, path))
-                self.register(layer, name)
-            fs.write_text(self.spark, f"{entry.path}.done", "")
+    def snapshot(self) -> "TableStore":
+        """A store for reading several tables: publications that follow don't change what it reads."""
+        view = TableStore(self.spark, self.root, self.namespace)
+        view._seen = self._publications()
+        return view
 
     def old_versions(self) -> list[str]:
-        """Folders of versions that are no longer current, over all tables."""
+        """Version folders that readers don't use, over all tables: superseded, abandoned or still being written."""
         found = []
         for layer in LAYERS:
             for entry in fs.list_dir(self.spark, f"{self.root}/{layer}"):
                 if entry.is_dir and not entry.name.startswith("_"):
-                    found += self.versions(layer, entry.name)[:-1]
+                    current = self.current(layer, entry.name)
+                    found += [path for _, path in self._version_folders(layer, entry.name) if path != current]
         return found
 
     def drop_own_old_versions(self) -> None:
-        """Delete superseded versions that this object wrote; readers of them must have ended."""
+        """Delete unused versions that this object and its drafts wrote; their readers and writers must have ended."""
         own = {_plain(path) for path in self._written}
         for path in self.old_versions():
             if _plain(path) in own:
@@ -349,6 +332,43 @@ class TableStore:
         return len(fs.data_files(self.spark, self.current(layer, name), ".parquet"))
 
 
+class Draft(TableStore):
+    """New versions of several tables that become current together.
+
+    It reads its own versions where it has written some, and what the store
+    has published elsewhere.  If it is never published, nothing changes for
+    readers.  The catalog's names follow table by table right after a
+    publication; read through ``snapshot`` where tables must match.
+    """
+
+    def __init__(self, store: TableStore):
+        super().__init__(store.spark, store.root, store.namespace)
+        self._store, self._id = store, uuid.uuid4().hex
+        self._written = store._written
+        self._changed: set[tuple[str, str]] = set()
+
+    def _publications(self) -> frozenset[str]:
+        return self._store._publications() | {self._id}
+
+    def _next_version(self, layer: str, name: str) -> str:
+        return f"{super()._next_version(layer, name)}-{self._id}"
+
+    def register(self, layer: str, name: str) -> None:
+        self._changed.add((layer, name))
+
+    def table(self, layer: str, name: str) -> DataFrame:
+        return self.read(layer, name)
+
+    def define_view(self, layer: str, name: str, sql: str) -> None:
+        raise NotImplementedError("define views in the store: they always read what is current")
+
+    def publish(self) -> None:
+        """Make every table written here current."""
+        fs.write_text(self.spark, f"{self.root}/_publications/{self._id}", "")
+        for layer, name in sorted(self._changed):
+            self._store.register(layer, name)
+
+
 def file_key_ranges(spark: SparkSession, path: str, key: str) -> DataFrame:
     """Min and max of ``key`` per data file of a folder, to check a layout."""
     df = spark.read.parquet(path)

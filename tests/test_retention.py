@@ -46,24 +46,18 @@ def test_purge_survives_a_stop_and_leaves_no_old_version(spark, small_dir, tmp_s
         tmp_store.write(read_table(spark, small_dir, name), "bronze", name)
     refresh.silver_refresh(tmp_store)
     refresh.gold_refresh(tmp_store)
-    adopt, published = tmp_store.adopt, []
-
-    def stop_after_two(layer, name, path):
-        if len(published) == 2:
-            raise RuntimeError("stopped")
-        published.append(name)
-        return adopt(layer, name, path)
-
-    monkeypatch.setattr(tmp_store, "adopt", stop_after_two)
-    with pytest.raises(RuntimeError, match="stopped"):
-        retention.purge_inactive_customers(tmp_store, CUTOFF)
-    assert all(tmp_store.read("bronze", name).count() for name in RAW_TABLES)
-    assert tmp_store.read("gold", "fact_orders").count()
-    monkeypatch.setattr(tmp_store, "adopt", adopt)
+    before = {(layer, name): bag(tmp_store.read(layer, name).toPandas())
+              for layer, name in (("bronze", "orders_raw"), ("silver", "orders_clean"), ("gold", "fact_orders"))}
+    with monkeypatch.context() as patch:
+        patch.setattr(retention, "write_star_schema", lambda store: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            retention.purge_inactive_customers(tmp_store, CUTOFF)
+    for (layer, name), rows in before.items():
+        assert bag(tmp_store.read(layer, name).toPandas()) == rows
 
     left = {r.table_name: (r.rows_removed, r.rows_left) for r in retention.purge_inactive_customers(tmp_store, CUTOFF).collect()}
     expected = expected_rows(small_dir)
-    assert left == {name: (0, len(rows)) for name, rows in expected.items()}
+    assert left == {name: (read_table(spark, small_dir, name).count() - len(rows), len(rows)) for name, rows in expected.items()}
     people = set(tmp_store.read("gold", "dim_customers").toPandas().customer_unique_id)
     assert people and people <= set(expected["customers_raw"].customer_unique_id)
     clean = silver.cleaned_tables(spark, {name: tmp_store.read("bronze", name) for name in RAW_TABLES})

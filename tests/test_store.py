@@ -92,3 +92,25 @@ def test_clustered_write_runs_its_plan_once(spark, tmp_store):
     assert max(f.rows for f in files) < 12_000
     laid = cluster_table(tmp_store, "gold", "t", "key", target_file_bytes=200_000)
     assert len(file_key_ranges(spark, laid, "key").collect()) > 3
+
+
+def test_draft_switches_all_tables_at_once(spark, tmp_store):
+    for name in ("a", "b"):
+        tmp_store.write(spark.range(1), "gold", name)
+    reader, draft = tmp_store.snapshot(), tmp_store.draft()
+    draft.write(spark.range(2), "gold", "a")
+    draft.write(spark.range(3), "gold", "b")
+
+    def rows(store):
+        return [store.read("gold", name).count() for name in ("a", "b")]
+
+    assert rows(draft) == [2, 3] and rows(tmp_store) == [1, 1]
+    abandoned = tmp_store.draft()
+    abandoned.write(spark.range(9), "gold", "a")
+    draft.publish()
+    assert rows(tmp_store) == rows(tmp_store.snapshot()) == [2, 3]
+    assert tmp_store.table("gold", "b").count() == 3
+    # A reader that began before the publication keeps the old contents of both.
+    assert rows(reader) == [1, 1]
+    tmp_store.drop_own_old_versions()
+    assert rows(tmp_store) == [2, 3] and tmp_store.old_versions() == []
