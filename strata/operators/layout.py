@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.index import ranked
 from strata.operators.joins import estimated_bytes
 from strata.session import scratch_folder, written
 from strata.sources import fs
@@ -78,3 +79,25 @@ def cluster(
     salt = F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*[df[c] for c in df.columns]), F.col("_splits")))
     laid = df.join(F.broadcast(hot), same, "left").withColumn("_salt", salt)
     return laid.repartitionByRange(num_files, *keys, "_salt").sortWithinPartitions(*keys, "_salt").select(*df.columns)
+
+
+def cluster_by_two(df: DataFrame, first: str, second: str, num_files: int) -> DataFrame:
+    """Deal rows into ``num_files`` equal partitions so that filters on either column skip most of them.
+
+    The rows are cut into about sqrt(num_files) strips by ``first``, and each
+    strip into files by ``second``.  A value of ``first`` then lies in the files
+    of one strip, and a value of ``second`` in one file of each strip.  Both cuts
+    use exact ranks, so frequent values don't make a file larger.  With fewer
+    rows than files, each row gets its own.
+    """
+    total = df.count()
+    files = max(1, min(num_files, total))
+    strips = max(1, round(math.sqrt(files)))
+
+    def slot(rank: str) -> F.Column:
+        return F.floor(F.col(rank) * files / F.lit(max(1, total))).cast("int")
+
+    # Strips end where files end, so ranks within (strip, second) never put two strips into a file.
+    by_first = ranked(df, [first], "_rank").withColumn("_strip", F.floor(slot("_rank") * strips / F.lit(files))).drop("_rank")
+    placed = ranked(by_first, ["_strip", second], "_rank").withColumn("_file", slot("_rank"))
+    return placed.repartitionById(files, "_file").sortWithinPartitions("_rank").select(*df.columns)

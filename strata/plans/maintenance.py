@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators import layout
+from strata.plans.sales import warehouse
+from strata.session import scratch_folder
 from strata.sources import fs
 from strata.sources.store import TableStore
 
@@ -57,9 +60,19 @@ def layout_report(store: TableStore, layer: str, name: str, key: str) -> DataFra
 
 def ranges_disjoint(report: DataFrame) -> bool:
     """True when no two files' [lo, hi] key ranges overlap (one row per file)."""
-    from pyspark.sql import Window
-
     w = Window.orderBy("lo", "hi")
     prev_hi = F.lag("hi").over(w)
     overlaps = report.select(F.when(prev_hi.isNotNull() & (F.col("lo") <= prev_hi), 1).alias("o"))
     return overlaps.where("o = 1").limit(1).count() == 0
+
+
+def cluster_orders_by_time(spark: SparkSession, source, num_files: int = 64) -> DataFrame:
+    """Store the order fact clustered by order id and purchase time; per data file, its rows and the range of both keys."""
+    store = TableStore(spark, scratch_folder(spark, "two-keys"), namespace=f"t{uuid.uuid4().hex[:10]}_")
+    store.write(warehouse(spark, source).fact_orders, "gold", "fact_orders",
+                cluster_by=["order_id", "order_purchase_timestamp"], num_files=num_files, two_keys=True)
+    per_file = store.read("gold", "fact_orders").groupBy(F.col("_metadata.file_name").alias("name")).agg(
+        F.count("*").alias("rows"), F.min("order_id").alias("min_order_id"), F.max("order_id").alias("max_order_id"),
+        F.min("order_purchase_timestamp").alias("min_purchase"), F.max("order_purchase_timestamp").alias("max_purchase"))
+    # One row per file.
+    return per_file.select(F.row_number().over(Window.orderBy("name")).alias("file"), "*").drop("name")

@@ -42,9 +42,13 @@ def silver_refresh(store: TableStore, raw: dict[str, DataFrame] | None = None,
     return reduce(DataFrame.unionByName, [_count_rows(store, "silver", n) for n in silver.CLEAN_TABLES])
 
 
-def write_star_schema(store: TableStore) -> None:
-    """Write the ten published tables from the stored cleaned tables, clustered by key and compacted, side by side."""
-    clean = {name: store.read("silver", name) for name in silver.CLEAN_TABLES}
+def write_star_schema(store: TableStore, clean: dict[str, DataFrame] | None = None) -> None:
+    """Write the ten published tables, clustered by key and compacted, side by side.
+
+    ``clean`` defaults to the store's cleaned tables.
+    """
+    if clean is None:
+        clean = {name: store.read("silver", name) for name in silver.CLEAN_TABLES}
     tables = gold.star_schema(clean)
 
     def write(name: str):

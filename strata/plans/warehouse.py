@@ -52,6 +52,12 @@ class Warehouse:
             return self.clean[name]
         raise AttributeError(name)
 
+    def with_tables(self, tables: dict[str, DataFrame]) -> "Warehouse":
+        """The same warehouse with some published tables read from elsewhere."""
+        other = Warehouse(self.spark, self.raw, self.profile, self.store)
+        other.star = {**self.star, **tables}
+        return other
+
     def raw_table(self, name: str) -> DataFrame:
         if self.raw is None:
             return self.store.read("bronze", name)

@@ -208,13 +208,16 @@ class TableStore:
         target_file_bytes: int = layout.TARGET_FILE_BYTES,
         num_files: int | None = None,
         stored_bytes: int | None = None,
+        two_keys: bool = False,
     ) -> str:
         """Replace a table's rows (and schema) with ``df``; returns the new version path.
 
         ``merge_schema`` keeps every column of the previous version: old
         columns first in their order, then new ones; columns missing from
         ``df`` read as null.  ``cluster_by`` lays rows out by key; when not
-        given, the key recorded with the previous version is kept.
+        given, the key recorded with the previous version is kept.  Several keys
+        order rows by the first, then the second and so on; ``two_keys`` lays
+        them out so that filters on either of two keys skip files.
 
         The plan of ``df`` runs once.  Laying rows out takes several passes, so
         those of a table beyond one file go over a stored copy, unless the
@@ -230,7 +233,11 @@ class TableStore:
             kept = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in old.schema.fields]
             df = df.select(*kept, *[c for c in df.columns if c not in old.columns])
         copy = None
-        if cluster_by:
+        if cluster_by and two_keys:
+            if num_files is None or len(cluster_by) != 2:
+                raise ValueError("a layout for two keys needs both of them and a number of files")
+            df = layout.cluster_by_two(df, *cluster_by, num_files)
+        elif cluster_by:
             if stored_bytes is None and (num_files or not layout.fits_one_file(df, target_file_bytes)):
                 copy = f"{scratch_folder(self.spark, 'unordered')}/rows"
                 df = written(df, copy)
@@ -368,6 +375,12 @@ class Draft(TableStore):
         for layer, name in sorted(self._changed):
             self._store.register(layer, name)
 
+    def discard(self) -> None:
+        """Delete what was written here; only for drafts that are not published."""
+        for path in [path for path in self._written if path.endswith(self._id)]:
+            fs.delete(self.spark, path)
+            self._written.remove(path)
+
 
 def file_key_ranges(spark: SparkSession, path: str, key: str) -> DataFrame:
     """Min and max of ``key`` per data file of a folder, to check a layout."""
