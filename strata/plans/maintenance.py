@@ -46,7 +46,8 @@ def compact_table(store: TableStore, layer: str, name: str,
     df = store.read(layer, name)
     keys = store.cluster_key(layer, name)
     if keys:
-        return store.write(df, layer, name, cluster_by=keys, target_file_bytes=target_file_bytes, num_files=wanted, stored_bytes=total)
+        # The keys recorded with the table, and how it is laid out by them, stay.
+        return store.write(df, layer, name, target_file_bytes=target_file_bytes, num_files=wanted, stored_bytes=total)
     return store.write(df.coalesce(wanted), layer, name)
 
 

@@ -26,6 +26,7 @@ everything, e.g. in a new session.
 from __future__ import annotations
 
 import json
+import math
 import re
 import uuid
 
@@ -228,28 +229,28 @@ class TableStore:
             cluster_by = [cluster_by]
         if cluster_by is None and previous is not None:
             cluster_by = self.cluster_key(layer, name) or None
+            two_keys = self.meta(layer, name).get("two_keys", False)
         if merge_schema and previous is not None:
             old = self.spark.read.parquet(previous)
             kept = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in old.schema.fields]
             df = df.select(*kept, *[c for c in df.columns if c not in old.columns])
         copy = None
-        if cluster_by and two_keys:
-            if num_files is None or len(cluster_by) != 2:
-                raise ValueError("a layout for two keys needs both of them and a number of files")
-            df = layout.cluster_by_two(df, *cluster_by, num_files)
-        elif cluster_by:
-            if stored_bytes is None and (num_files or not layout.fits_one_file(df, target_file_bytes)):
+        if cluster_by:
+            if stored_bytes is None and (two_keys or num_files or not layout.fits_one_file(df, target_file_bytes)):
                 copy = f"{scratch_folder(self.spark, 'unordered')}/rows"
                 df = written(df, copy)
                 stored_bytes = sum(f.size for f in fs.data_files(self.spark, copy, ".parquet"))
-            df = layout.cluster(df, cluster_by, num_files=num_files, target_bytes=target_file_bytes, total_bytes=stored_bytes)
+            if two_keys:
+                df = layout.cluster_by_two(df, *cluster_by, num_files or math.ceil(stored_bytes / target_file_bytes))
+            else:
+                df = layout.cluster(df, cluster_by, num_files=num_files, target_bytes=target_file_bytes, total_bytes=stored_bytes)
         elif num_files is not None:
             df = df.repartition(num_files)
         target = self._next_version(layer, name)
         self._written.add(target)
         fs.mkdirs(self.spark, target)
         fs.write_text(self.spark, f"{target}/{_META}", json.dumps(
-            {"cluster_by": cluster_by or [], "schema": df.schema.jsonValue()}))
+            {"cluster_by": cluster_by or [], "two_keys": two_keys, "schema": df.schema.jsonValue()}))
         df.write.mode("append").parquet(target)
         if copy:
             fs.delete(self.spark, copy)

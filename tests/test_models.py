@@ -4,6 +4,7 @@ import math
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from strata.operators import recommend
 from strata.plans import models, reviews
 from strata.plans.customers import person_orders
 from strata.plans.warehouse import Warehouse
+from strata.sources.tables import RawTables
 from tests.conftest import data_dir
 
 
@@ -116,3 +118,27 @@ def test_near_duplicates_group_variants_not_strangers(spark, tmp_path):
     got = {r.review_id: r.group for r in reviews.review_near_duplicates(spark, folder).collect()}
     assert set(got) == {"r1", "r2", "r4"}
     assert got["r1"] == got["r2"] == got["r4"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_late_delivery_risk_ranks_and_calibrates_on_held_out_orders(spark, scale):
+    rows = models.late_delivery_risk(spark, data_dir(scale)).toPandas()
+    assert rows.order_id.is_unique and rows.late_probability.between(0, 1).all()
+    assert rows.held_out[rows.late.isna()].all()
+    known = rows[rows.late.notna()]
+    judged = known[known.held_out]
+    assert 0.15 <= len(judged) / len(known) <= 0.4
+    late = judged.late.astype(bool)
+    ranks = judged.late_probability.rank()
+    better = (ranks[late].sum() - late.sum() * (late.sum() + 1) / 2) / (late.sum() * (~late).sum())
+    assert better >= 0.7 and abs(judged.late_probability.mean() - late.mean()) < 0.05
+
+
+def test_late_delivery_risk_with_odd_and_missing_outcomes(spark, odd_dir):
+    rows = models.late_delivery_risk(spark, odd_dir).toPandas()
+    assert len(rows) == pd.read_parquet(os.path.join(odd_dir, "orders_raw.parquet")).order_id.nunique()
+    assert rows.late_probability.notna().all()
+    raw = RawTables(spark, odd_dir)
+    raw._frames["orders_raw"] = raw["orders_raw"].withColumn("order_delivered_customer_date", F.lit(None).cast("timestamp_ntz"))
+    unknown = models.late_delivery_risk(spark, Warehouse(spark, raw)).toPandas()
+    assert unknown.held_out.all() and (unknown.late_probability == 0.5).all()
