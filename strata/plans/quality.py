@@ -129,13 +129,20 @@ def _missing(df: DataFrame, present: F.Column) -> tuple[DataFrame, DataFrame]:
     return flagged.where("_ok").drop("_ok"), flagged.where(~F.col("_ok")).drop("_ok")
 
 
-def _as_bag(df: DataFrame, reason: str) -> DataFrame:
-    """Distinct removed rows with how many copies were removed."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).withColumn("reason", F.lit(reason))
+def _with_reason(df: DataFrame, reason: str) -> DataFrame:
+    return df.withColumn("reason", F.lit(reason))
+
+
+def _copied(df: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` says, built in short lists so that no row needs one of all its copies."""
+    step = 10_000
+    blocks = df.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("copies") - 1, F.lit(step).cast("bigint"))))
+    size = F.least(F.lit(step), F.col("copies") - F.col("_from")).cast("int")
+    return blocks.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), size))).drop("copies", "_from", "_copy")
 
 
 def _duplicates(complete: DataFrame, raw_cols: list[str], key: str, order: list[str]) -> DataFrame:
-    """Complete rows that are not their key's survivor, as a bag of raw rows.
+    """Complete raw rows that are not their key's survivor.
 
     The survivor is chosen by the cleaning's own rule over ``order``; one
     copy of the surviving raw row is kept back, every other copy and row of
@@ -148,35 +155,35 @@ def _duplicates(complete: DataFrame, raw_cols: list[str], key: str, order: list[
     marked = bag.join(survivor, key, "left")
     is_kept = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_kept.{c}")) for c in raw_cols])
     out = marked.withColumn("copies", F.col("copies") - F.when(is_kept, 1).otherwise(0)).drop("_kept")
-    return out.where(F.col("copies") > 0).select(*raw_cols, "copies").withColumn("reason", F.lit("duplicate"))
+    return _with_reason(_copied(out.where(F.col("copies") > 0).select(*raw_cols, "copies")), "duplicate")
 
 
 def rejected_rows(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Raw rows the default cleaning removes, per raw table: raw columns, ``copies`` and ``reason``.
+    """Raw rows the default cleaning removes, per raw table, each with its ``reason``.
 
     ``missing`` rows fail a missing-value step (an unknown order status
     counts, as its code is null); ``duplicate`` rows are complete but lose
-    the one-row-per-key step.  Per table, raw rows = cleaned rows + copies.
+    the one-row-per-key step.  Per table, raw rows = cleaned rows + these.
     """
     out: dict[str, DataFrame] = {}
     for name in ("geolocation_raw", "order_items_raw", "order_payments_raw", "products_raw", "sellers_raw"):
         df = raw[name]
         _, missing = _missing(df, _all_present(df, df.columns))
-        out[name] = _as_bag(missing, "missing")
+        out[name] = _with_reason(missing, "missing")
 
     orders = raw["orders_raw"]
     cols = orders.columns
     coded = orders.withColumn("_code", encode_label("order_status", ORDER_STATUS_CODES))
     kept, missing = _missing(coded, _all_present(coded, [c for c in coded.columns if c != "order_status"]))
     order = [c for c in cols if c not in ("order_id", "order_status")] + ["_code"]
-    out["orders_raw"] = _as_bag(missing.drop("_code"), "missing").unionByName(
+    out["orders_raw"] = _with_reason(missing.drop("_code"), "missing").unionByName(
         _duplicates(kept, cols, "order_id", order))
 
     customers = raw["customers_raw"]
     cols = customers.columns
     kept, missing = _missing(customers, _all_present(customers, cols))
     order = ["customer_zip_code_prefix", "customer_city", "customer_state", "customer_id"]
-    out["customers_raw"] = _as_bag(missing, "missing").unionByName(
+    out["customers_raw"] = _with_reason(missing, "missing").unionByName(
         _duplicates(kept, cols, "customer_unique_id", order))
 
     reviews = raw["order_reviews_raw"]
@@ -192,7 +199,7 @@ def rejected_rows(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
         parse_wall_clock("review_answer_timestamp").alias("_a"))
     order = ["order_id", "review_score", "_t", "_m", "_c", "_a", "review_comment_title",
              "review_comment_message", "review_creation_date", "review_answer_timestamp"]
-    out["order_reviews_raw"] = _as_bag(missing, "missing").unionByName(
+    out["order_reviews_raw"] = _with_reason(missing, "missing").unionByName(
         _duplicates(prepared, cols, "review_id", order))
     return out
 
@@ -211,7 +218,7 @@ def rejected_rows_quarantine(spark: SparkSession, source) -> DataFrame:
     run_concurrently([lambda name=name, df=df: store.write(df, "silver", f"{name}_rejected")
                       for name, df in rejected.items()])
     parts = [store.table("silver", f"{name}_rejected").groupBy("reason").agg(
-        F.sum("copies").alias("rows")).select(F.lit(name).alias("table_name"), "reason", "rows")
+        F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "reason", "rows")
         for name in rejected]
     return _union(parts)
 

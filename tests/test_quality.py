@@ -69,6 +69,21 @@ def test_quarantine_accounts_for_every_removed_row(spark, folder):
         assert len(_raw(folder, raw_name)) == clean[clean_name].count() + sum(by_reason.values()), raw_name
 
 
+def test_quarantine_holds_the_rows_themselves(spark, folder):
+    from strata.sources.tables import RawTables
+
+    for name, df in quality.rejected_rows(RawTables(spark, folder).all()).items():
+        raw = RawTables(spark, folder)[name]
+        assert df.columns == [*raw.columns, "reason"]
+        # Every rejected row is a raw row, and no more often than there.
+        assert df.drop("reason").exceptAll(raw).isEmpty(), name
+
+
+def test_a_row_is_copied_as_often_as_stated(spark):
+    df = spark.createDataFrame([("a", 1), ("b", 25_001)], "k string, copies bigint")
+    assert {r.k: r["count"] for r in quality._copied(df).groupBy("k").count().collect()} == {"a": 1, "b": 25_001}
+
+
 def test_payment_sequence_check_flags_gaps_and_conflicts(spark, tmp_path):
     # Made-up payments: o1 is clean (with an exact repeat), o2 skips number 2,
     # o3 has two different rows under number 1, o4 starts at 2.
