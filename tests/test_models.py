@@ -103,6 +103,32 @@ def test_best_unseen_items_match_brute_force():
     assert list(zip(row, item, score, strict=True)) == expected
 
 
+def test_users_go_on_only_to_items_that_can_reach_their_list():
+    rng = np.random.default_rng(2)
+    users, items = rng.normal(size=(30, 4)), rng.normal(size=(300, 4))
+    items[100:] /= 1e4
+    best, found = np.full((30, 5), -np.inf, dtype=np.float32), np.full((30, 5), recommend.NO_ITEM)
+    none = np.array([], dtype=int), np.array([], dtype=int)
+    assert recommend.extend_best(best, found, users, items[:4], np.arange(4), none).all()
+    assert not recommend.extend_best(best, found, users, items[4:101], np.arange(4, 101), none).any()
+    assert (found == np.argsort(-(users @ items.T), axis=1)[:, :5]).all()
+
+
+def test_recommendations_do_not_depend_on_shards(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    users, items = (spark.createDataFrame([(i, [float(x) for x in row]) for i, row in enumerate(rng.normal(size=(n, 3)))],
+                                          f"{name} int, features array<float>") for name, n in (("user", 20), ("item", 90)))
+    seen = spark.createDataFrame([(u, i) for u in range(10) for i in range(0, 90, u + 1)], "user int, item int")
+
+    def ranks() -> set:
+        return {tuple(r) for r in recommend.best_unseen(users, items, seen, 4).select("user", "rank", "item", "score").collect()}
+
+    whole = ranks()
+    monkeypatch.setattr(recommend, "SHARD", 7)
+    monkeypatch.setattr(recommend, "BLOCK", 3)
+    assert ranks() == whole and len(whole) == 19 * 4
+
+
 def test_near_duplicates_group_variants_not_strangers(spark, tmp_path):
     # Made-up review texts for the test: two variants of one message and one unrelated message.
     rows = [
