@@ -55,10 +55,10 @@ def similar_groups(sets: DataFrame, threshold: float) -> DataFrame:
     """
     folder = scratch_folder(sets.sparkSession, "similar")
     hashed = F.array_sort(F.transform("items", lambda x: F.xxhash64(x)))
-    every = written(sets.where(F.size("items") > 0).select("id", hashed.alias("items")), f"{folder}/sets")
-    names = ranked(every.groupBy("items").agg(F.min("id").alias("name")), ["name"], "id")
+    every = written(sets.where(F.size("items") > 0).select("id", hashed.alias("items"), F.col("items").alias("words")), f"{folder}/sets")
+    names = ranked(every.groupBy("items").agg(F.min("id").alias("name"), F.min_by("words", "id").alias("words")), ["name"], "id")
     sets = names.select("id", "items")
-    buckets = sets.select("id", F.size("items").alias("size"), F.explode(band_keys(F.col("items"))).alias("band"))
+    buckets = names.select("id", F.size("items").alias("size"), F.explode(band_keys(F.col("words"))).alias("band"))
     shared = buckets.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
     buckets = written(buckets.join(shared.select("band"), "band"), f"{folder}/buckets")
     nodes, links = sets.select("id"), None
