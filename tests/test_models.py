@@ -53,7 +53,7 @@ def test_segments_cover_every_buyer(spark, small_dir):
     assert 1 < seg.select("segment").distinct().count() <= models.SEGMENTS
 
 
-@pytest.mark.parametrize("model", [models.customer_segments_kmeans])
+@pytest.mark.parametrize("model", [models.customer_segments_kmeans, models.delivery_days_regression])
 def test_models_read_features_stored_once(spark, small_dir, model):
     plan = model(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and "Aggregate" not in plan
