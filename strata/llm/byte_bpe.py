@@ -16,7 +16,10 @@ import base64
 import binascii
 import json
 import os
+import string
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +32,10 @@ from strata.llm.words import slices, text_bytes, tidy
 RANKS = "byte_bpe_50k.tiktoken"
 # Contractions; letters, digits or other signs with a blank before them; white space.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
+# A blank and plain letters are one word by that pattern.
+PLAIN = "^ ?[A-Za-z]+$"
 # Bytes of text whose words are listed together; a longer text has its own list.
-BLOCK = 32 << 20
+BLOCK = 8 << 20
 # Frequent words that every task knows, at most.  Others take longer and come out the same.
 FREQUENT = 1 << 20
 # Texts written out at a time.
@@ -52,11 +57,19 @@ def letter(rank: int) -> str:
     return chr(rank + 0x10000)
 
 
+def in_letters(words: pa.Array, ranks: dict[bytes, int]) -> pa.Array:
+    """Words with each byte written as the character of its token."""
+    letters = np.frombuffer("".join(letter(ranks[bytes([i])]) for i in range(256)).encode(), np.uint32)
+    data, offsets = text_bytes(words)
+    return pa.Array.from_buffers(pa.string(), len(words), [None, pa.py_buffer((offsets * 4).astype(np.int32)), pa.py_buffer(letters[data])])
+
+
 def token_ids(words: pa.Array) -> pa.ListArray:
     """Ranks of the tokens of words written in token characters."""
-    code = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), np.int32)
-    ends = np.append(0, np.cumsum(pc.utf8_length(words).to_numpy(zero_copy_only=False)))
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(code - 0x10000))
+    data, offsets = text_bytes(words)
+    first, second, third, fourth = data.reshape(-1, 4).T.astype(np.int32) & np.array([[7], [63], [63], [63]], np.int32)
+    code = (first << 18) + (second << 12) + (third << 6) + fourth
+    return pa.ListArray.from_arrays(pa.array(offsets // 4, pa.int32()), pa.array(code - 0x10000))
 
 
 def merge_map(ranks: dict[bytes, int]) -> bytes:
@@ -100,9 +113,10 @@ def merge_all(words: Column, merges: bytes) -> Column:
         def least(word: Column) -> Column:
             # A place in a short string is found at once; a long one is taken apart first.
             places = F.sequence(F.lit(1), F.length(word) - 1)
-            near = F.transform(places, lambda i: joined(F.substring(word, i, 2)))
-            far = let(F.split(word, ""), lambda parts: F.transform(places, lambda i: joined(F.concat(F.get(parts, i - 1), F.get(parts, i)))))
-            return F.array_min(F.when(F.length(word) < 100, near).otherwise(far))
+            near = F.transform(places, lambda i: F.substring(word, i, 2))
+            far = let(F.split(word, ""), lambda parts: F.transform(places, lambda i: F.concat(F.get(parts, i - 1), F.get(parts, i))))
+            # Pairs are listed before they are looked up, as each look-up names its pair several times.
+            return F.array_min(F.transform(F.when(F.length(word) < 100, near).otherwise(far), joined))
 
         def step(word: Column, _: Column) -> Column:
             return F.when((F.length(word) < 2) | F.endswith(word, F.lit(DONE)), word).otherwise(let(least(word), lambda best: F.when(
@@ -113,71 +127,91 @@ def merge_all(words: Column, merges: bytes) -> Column:
     return let(F.lit(merges), lambda table: F.transform(words, lambda word: merge(word, table)))
 
 
-def cut_at_blanks(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where texts can be cut before a blank without changing how the pattern splits them: between two visible characters."""
-    blank = np.flatnonzero(data == 0x20)
-    before, after = data[np.maximum(blank - 1, 0)], data[np.minimum(blank + 1, len(data) - 1)]
-    # Beyond ASCII, white space begins with one of these bytes; other characters that do are left uncut.
-    wide = np.array([0xC2, 0xE1, 0xE2, 0xE3])
-    hidden = (before <= 0x20) | (after <= 0x20) | np.isin(after, wide)
-    for back in (2, 3):
-        hidden |= (before >= 0x80) & np.isin(data[np.maximum(blank - back, 0)], wide)
-    return np.unique(np.concatenate([blank[~hidden], offsets]))
+def among(characters: bytes) -> np.ndarray:
+    """For each byte, whether it is one of these."""
+    return np.isin(np.arange(256), list(characters))
 
 
+# Beyond ASCII, white space begins with one of these bytes; other characters that do are left uncut.
+WIDE = among(b"\xc2\xe1\xe2\xe3")
+HIDDEN = among(bytes(range(0x21)))
+LETTERS = among(string.ascii_letters.encode())
+# An apostrophe may begin a contraction.
+MARKS = among(string.punctuation.replace("'", "").encode())
+
+
+def cut_texts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where texts can be cut without changing how the pattern splits them.
+
+    These are blanks and line breaks between two visible characters, and signs after a letter.
+    """
+    blank = np.flatnonzero((data == 0x20) | (data == 0x0A))
+    before, after = data[np.maximum(blank - 1, 0)], data[np.minimum(blank + 1, len(data) - 1)]
+    hidden = HIDDEN[before] | HIDDEN[after] | WIDE[after]
+    for back in (2, 3):
+        hidden |= (before >= 0x80) & WIDE[data[np.maximum(blank - back, 0)]]
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = LETTERS[data[:-1]] & MARKS[data[1:]]
+    blank = blank[~hidden]
+    cut[blank] = True
+    # A blank belongs to the word after it, a line break doesn't.
+    cut[blank + (data[blank] == 0x0A)] = True
+    cut[offsets] = True
+    return np.flatnonzero(cut)
+
+
+@dataclass
 class Block:
-    """Distinct words of some texts, and the texts as numbers of words."""
-
-    def __init__(self, pattern):
-        self.pattern, self.size = pattern, 0
-        self.words: dict[str, int] = {}
-        self.split: dict[str, list[int]] = {}
-        self.ids: list[pa.Array] = []
-        self.texts: list[np.ndarray] = []
-
-    def add(self, batch: pa.RecordBatch) -> None:
-        data, offsets = text_bytes(batch.column("text"))
-        cuts = cut_at_blanks(data, offsets)
-        pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)])
-        coded = pieces.dictionary_encode()
-        spelled = []
-        for piece in coded.dictionary.to_pylist():
-            if piece not in self.split:
-                self.split[piece] = [self.words.setdefault(word, len(self.words)) for word in self.pattern.findall(piece)]
-            spelled.append(self.split[piece])
-        numbers = pa.array(spelled, pa.list_(pa.int32())).take(coded.indices)
-        ends = np.append(0, np.cumsum(numbers.value_lengths().to_numpy()))[np.searchsorted(cuts, offsets)]
-        flat = numbers.flatten().to_numpy()
-        self.texts += [flat[a:z] for a, z in zip(ends, ends[1:], strict=False)]
-        self.ids.append(batch.column("doc_id"))
-        self.size += len(data)
+    """Some texts as numbers of their distinct words; text i has ``numbers[ends[i]:ends[i + 1]]``."""
 
+    ids: pa.Array
+    words: pa.Array
+    numbers: np.ndarray
+    ends: np.ndarray
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+
+def split_texts(batches: list[pa.RecordBatch]) -> Block:
+    """Split texts by the pattern.  Each distinct piece between cuts is split once, and plain ones not at all."""
     import regex
 
+    rows = pa.Table.from_batches(batches)
+    data, offsets = text_bytes(rows.column("text"))
+    cuts = cut_texts(data, offsets)
+    pieces = pa.Array.from_buffers(
+        pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)]).dictionary_encode()
+    plain = pc.match_substring_regex(pieces.dictionary, PLAIN)
     pattern = regex.compile(PATTERN)
-    block = Block(pattern)
-    for batch in slices(batches):
-        if block.texts and block.size + batch.column("text").nbytes > BLOCK:
-            yield block
-            block = Block(pattern)
-        block.add(batch)
-    if block.texts:
-        yield block
+    split = [pattern.findall(piece) for piece in pieces.dictionary.filter(pc.invert(plain)).to_pylist()]
+    whole = pieces.dictionary.filter(plain)
+    words = pa.concat_arrays([whole, pa.array(chain.from_iterable(split), pa.large_string())]).dictionary_encode()
+    # Plain pieces come first in the list of words, so each piece is looked up by its place there.
+    lengths = np.concatenate([np.ones(len(whole), np.int64), np.fromiter(map(len, split), np.int64, len(split))])
+    spelled = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), words.indices)
+    place = np.argsort(np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable"))
+    found = spelled.take(pa.array(place[pieces.indices.to_numpy()]))
+    ends = np.append(0, np.cumsum(found.value_lengths().to_numpy()))[np.searchsorted(cuts, offsets)]
+    return Block(rows.column("doc_id").combine_chunks(), words.dictionary, found.flatten().to_numpy(), ends)
 
 
-def _in_letters(words: list[str], letters: dict[int, str]) -> pa.Array:
-    return pa.array([word.encode().decode("latin-1").translate(letters) for word in words], pa.string())
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    held, size = [], 0
+    for batch in slices(batches):
+        if held and size + batch.column("text").nbytes > BLOCK:
+            yield split_texts(held)
+            held, size = [], 0
+        held.append(batch)
+        size += batch.column("text").nbytes
+    if held:
+        yield split_texts(held)
 
 
-def _frequent(texts: DataFrame, letters: dict[int, str], merges: bytes, most: int) -> tuple[pa.Array, pa.ListArray]:
+def _frequent(texts: DataFrame, single: dict[bytes, int], merges: bytes, most: int) -> tuple[pa.Array, pa.ListArray]:
     """The most frequent words of all texts with their tokens, at most ``most``."""
     @tidy
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            times = np.bincount(np.concatenate(block.texts), minlength=len(block.words))
-            yield pa.RecordBatch.from_arrays([_in_letters(list(block.words), letters), pa.array(times)], names=["word", "times"])
+            times = np.bincount(block.numbers, minlength=len(block.words))
+            yield pa.RecordBatch.from_arrays([in_letters(block.words, single), pa.array(times)], names=["word", "times"])
 
     counted = texts.mapInArrow(count, "word string, times long").groupBy("word").agg(F.sum("times").alias("times")).where("times > 1").cache()
     # How many words are as frequent as that: one row per power of a tenth more.
@@ -201,19 +235,22 @@ def encode(docs: DataFrame, ranks: dict[bytes, int] | None = None, frequent: int
     ids.  ``ranks`` must hold every single byte (``read_ranks``).
     """
     ranks, kind = ranks or read_ranks(), dict(docs.dtypes)["doc_id"]
-    merges, letters = merge_map(ranks), {i: letter(ranks[bytes([i])]) for i in range(256)}
+    merges, single = merge_map(ranks), {token: rank for token, rank in ranks.items() if len(token) == 1}
     texts = docs.select("doc_id", "text")
-    shared = docs.sparkSession.sparkContext.broadcast(_frequent(texts, letters, merges, frequent))
+    # Two lists, as each is held by every Python worker that uses it.
+    known_words, known_tokens = map(docs.sparkSession.sparkContext.broadcast, _frequent(texts, single, merges, frequent))
 
     @tidy
     def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value[0]
+        known = known_words.value
         for block in _blocks(batches):
-            words = _in_letters(list(block.words), letters)
+            words = in_letters(block.words, single)
             number = pc.fill_null(pc.index_in(words, value_set=known), -1).to_numpy()
             new = number < 0
             number = np.where(new, len(known) + np.cumsum(new) - 1, number).astype(np.int32)
-            columns = pa.concat_arrays(block.ids), pa.array([number[text].tobytes() for text in block.texts], pa.binary()), words.filter(pa.array(new))
+            texts = pa.Array.from_buffers(
+                pa.binary(), len(block.ids), [None, pa.py_buffer((block.ends * 4).astype(np.int32)), pa.py_buffer(number[block.numbers])])
+            columns = block.ids, texts, words.filter(pa.array(new))
             yield pa.RecordBatch.from_arrays(
                 [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns], names=["doc_id", "texts", "words"])
 
@@ -222,7 +259,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int] | None = None, frequent: int
         for batch in batches:
             for row in range(batch.num_rows):
                 ids, texts, words = (batch.column(c)[row].values for c in ("doc_id", "texts", "words"))
-                tokens = pa.concat_arrays([shared.value[1], token_ids(words)])
+                tokens = pa.concat_arrays([known_tokens.value, token_ids(words)])
                 for at in range(0, len(ids), TEXTS):
                     numbers = [np.frombuffer(t.as_buffer(), np.int32) for t in texts[at : at + TEXTS]]
                     found = tokens.take(pa.array(np.concatenate(numbers)))

@@ -1,7 +1,10 @@
 """Byte-level tokens against the tiktoken library, and back to the text's bytes."""
 
 import random
+import string
+import tracemalloc
 
+import pyarrow as pa
 import tiktoken
 
 from corpus_samples import documents, empty, texts
@@ -28,3 +31,15 @@ def test_tokens_equal_the_library(spark):
 
 def test_no_texts(spark):
     assert byte_bpe.decode(byte_bpe.encode(empty(spark))).count() == 0
+
+
+def test_distinct_words_are_not_kept_as_python_objects():
+    rng = random.Random(7)
+    text = " ".join("".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(50_000))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": [text]})
+    tracemalloc.start()
+    blocks = list(byte_bpe._blocks(iter([batch])))
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sum(len(block.words) for block in blocks) == 50_000
+    assert held < 4 * len(text)
