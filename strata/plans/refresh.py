@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.layout import TARGET_FILE_BYTES
 from strata.plans import gold, silver
 from strata.plans.maintenance import compact_table
 from strata.session import run_concurrently
@@ -45,15 +46,21 @@ def silver_refresh(store: TableStore, raw: dict[str, DataFrame] | None = None,
 def write_star_schema(store: TableStore, clean: dict[str, DataFrame] | None = None) -> None:
     """Write the ten published tables, clustered by key and compacted, side by side.
 
-    ``clean`` defaults to the store's cleaned tables.
+    ``clean`` defaults to the store's cleaned tables.  These are only read and
+    projected, so their rows are laid out without storing them in between.
     """
+    sizes = {}
     if clean is None:
+        for name, source in gold.GOLD_SOURCES.items():
+            size = store.stored_bytes("silver", source)
+            # Smaller tables are written as one file anyway.
+            sizes[name] = size if size > TARGET_FILE_BYTES // 4 else None
         clean = {name: store.read("silver", name) for name in silver.CLEAN_TABLES}
     tables = gold.star_schema(clean)
 
     def write(name: str):
         def job() -> None:
-            store.write(tables[name], "gold", name, cluster_by=[gold.GOLD_CLUSTER_KEYS[name]])
+            store.write(tables[name], "gold", name, cluster_by=[gold.GOLD_CLUSTER_KEYS[name]], stored_bytes=sizes.get(name))
             compact_table(store, "gold", name)
         return job
 

@@ -4,6 +4,7 @@ import statistics
 
 from pyspark.sql import functions as F
 
+from strata.operators import layout
 from strata.operators.layout import cluster, stored_row_bytes
 from strata.operators.quantiles import exact_median
 from strata.operators.sequence import previous_in_order
@@ -81,3 +82,11 @@ def test_pagerank_without_edges_is_empty_and_must_settle(spark):
     assert pagerank(spark.createDataFrame([], "src string, dst string, weight double")).count() == 0
     with pytest.raises(RuntimeError):
         pagerank(spark.createDataFrame([("a", "b", 1.0), ("b", "c", 2.0)], "src string, dst string, weight double"), max_iterations=5)
+
+
+def test_large_key_is_found_among_others_of_its_group(spark, monkeypatch):
+    monkeypatch.setattr(layout, "KEY_GROUPS", 1)
+    df = spark.range(6000).selectExpr("if(id % 2 = 0, 7, id) as k", "id as v")
+    laid = cluster(df, ["k"], num_files=6, target_bytes=1000, total_bytes=6000).withColumn("p", F.spark_partition_id())
+    files = laid.groupBy("k").agg(F.countDistinct("p").alias("n"), F.count("*").alias("rows")).where("n > 1 or rows > 1").collect()
+    assert [(r.k, r.rows) for r in files] == [(7, 3001)] and files[0].n > 1
