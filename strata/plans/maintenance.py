@@ -29,19 +29,20 @@ def cluster_table(store: TableStore, layer: str, name: str, keys: list[str] | st
 
 
 def compact_table(store: TableStore, layer: str, name: str,
-                  target_file_bytes: int = layout.TARGET_FILE_BYTES) -> str | None:
+                  target_file_bytes: int = layout.TARGET_FILE_BYTES, slack: int = 1) -> str | None:
     """Rewrite many small files into ``ceil(bytes / target)`` files.
 
     A clustered table is rewritten by its cluster key so the key ranges stay
     disjoint; an unclustered one is merged without a shuffle.  The new files
     form a new version that replaces the old one at once.  Returns the new
-    version, or None when the table already has no more files than needed.
+    version, or None when the table already has no more files than needed, or no
+    more than ``slack`` times as many.
     """
     path = store.current(layer, name)
     files = fs.data_files(store.spark, path)
     total = sum(f.size for f in files)
     wanted = max(1, math.ceil(total / target_file_bytes))
-    if len(files) <= wanted:
+    if len(files) <= slack * wanted:
         return None
     df = store.read(layer, name)
     keys = store.cluster_key(layer, name)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.layout import TARGET_FILE_BYTES
+from strata.operators.layout import TARGET_FILE_BYTES, dealt_by_key
 from strata.plans import gold, silver
 from strata.plans.maintenance import compact_table
 from strata.session import run_concurrently
@@ -21,6 +22,22 @@ def _count_rows(store: TableStore, layer: str, name: str, label: str = "table_na
     )
 
 
+def dealt_tables(raw: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], set[str]]:
+    """The raw tables, large ones dealt by the cluster key of their cleaned table, and the names of the cleaned tables of those.
+
+    Cleaning keeps the rows of a key where they are, so each row moves once.
+    """
+    sources = silver.CLEAN_SOURCES
+    found = run_concurrently([lambda name=name: dealt_by_key(raw[sources[name]], silver.CLEAN_CLUSTER_KEYS[name]) for name in sources])
+    dealt = {name: df for name, df in zip(sources, found, strict=True) if df is not None}
+    return {**raw, **{sources[name]: df for name, df in dealt.items()}}, set(dealt)
+
+
+def sorted_tables(clean: dict[str, DataFrame], dealt: set[str]) -> dict[str, DataFrame]:
+    """The cleaned tables, those of dealt raw tables sorted within their partitions."""
+    return clean | {name: clean[name].sortWithinPartitions(silver.CLEAN_CLUSTER_KEYS[name]) for name in dealt}
+
+
 def silver_refresh(store: TableStore, raw: dict[str, DataFrame] | None = None,
                    profile: str = silver.INTENDED) -> DataFrame:
     """Rewrite all eleven cleaned tables from the raw tables, replacing old contents.
@@ -33,35 +50,44 @@ def silver_refresh(store: TableStore, raw: dict[str, DataFrame] | None = None,
     """
     if raw is None:
         raw = {name: store.read("bronze", name) for name in RAW_TABLES}
-    clean = silver.cleaned_tables(store.spark, raw, profile)
+    raw, laid_out = dealt_tables(raw)
+    clean = sorted_tables(silver.cleaned_tables(store.spark, raw, profile), laid_out)
 
     def write(name: str):
         key = silver.CLEAN_CLUSTER_KEYS.get(name)
-        return lambda: store.write(clean[name], "silver", name, cluster_by=[key] if key else None)
+        return lambda: store.write(clean[name], "silver", name, cluster_by=[key] if key else None, laid_out=name in laid_out)
 
     run_concurrently([write(name) for name in silver.CLEAN_TABLES])
     return reduce(DataFrame.unionByName, [_count_rows(store, "silver", n) for n in silver.CLEAN_TABLES])
 
 
-def write_star_schema(store: TableStore, clean: dict[str, DataFrame] | None = None) -> None:
+def write_star_schema(store: TableStore, clean: dict[str, DataFrame] | None = None, laid_out: Collection[str] = ()) -> None:
     """Write the ten published tables, clustered by key and compacted, side by side.
 
-    ``clean`` defaults to the store's cleaned tables.  These are only read and
-    projected, so their rows are laid out without storing them in between.
+    ``clean`` defaults to the store's cleaned tables.  Those that are clustered
+    by the published table's key are projected file by file.  The others are
+    only read and projected too, so their rows are laid out without storing them
+    in between.  ``laid_out`` names the tables in ``clean`` of which each
+    partition holds a sorted range of the key.
     """
     sizes = {}
     if clean is None:
+        clean, laid_out = {name: store.read("silver", name) for name in silver.CLEAN_TABLES}, set()
         for name, source in gold.GOLD_SOURCES.items():
             size = store.stored_bytes("silver", source)
             # Smaller tables are written as one file anyway.
             sizes[name] = size if size > TARGET_FILE_BYTES // 4 else None
-        clean = {name: store.read("silver", name) for name in silver.CLEAN_TABLES}
+            if name in gold.PROJECTIONS and store.cluster_key("silver", source) == [gold.GOLD_CLUSTER_KEYS[name]]:
+                clean[source] = store.read_by_file("silver", source)
+                laid_out.add(source)
     tables = gold.star_schema(clean)
 
     def write(name: str):
         def job() -> None:
-            store.write(tables[name], "gold", name, cluster_by=[gold.GOLD_CLUSTER_KEYS[name]], stored_bytes=sizes.get(name))
-            compact_table(store, "gold", name)
+            store.write(tables[name], "gold", name, cluster_by=[gold.GOLD_CLUSTER_KEYS[name]], stored_bytes=sizes.get(name),
+                        laid_out=name in gold.PROJECTIONS and gold.GOLD_SOURCES[name] in laid_out)
+            # Files of about the right size stay: their rows have only just been laid out.
+            compact_table(store, "gold", name, slack=2)
         return job
 
     run_concurrently([write(name) for name in gold.DIMENSIONS + gold.FACTS])

@@ -31,14 +31,17 @@ def without_inactive_persons(raw: dict[str, DataFrame], cutoff: datetime) -> dic
     without an order id, or whose order or customer is unknown, stay.
     """
     customers, orders = raw["customers_raw"], raw["orders_raw"]
-    ids = customers.select("customer_id", "customer_unique_id").distinct()
+    ids = customers.select("customer_id", "customer_unique_id")
     last = orders.groupBy("customer_id").agg(F.max("order_purchase_timestamp").alias("last"))
     persons = ids.join(last, "customer_id").groupBy("customer_unique_id").agg(F.max("last").alias("last"))
     inactive = persons.where(F.col("last") < F.lit(cutoff).cast("timestamp_ntz")).select("customer_unique_id")
     gone = written(ids.join(inactive, "customer_unique_id", "left_semi"), f"{scratch_folder(customers.sparkSession, 'inactive')}/ids")
     of_gone = gone.select("customer_id").distinct()
     left = orders.join(of_gone, "customer_id", "left_anti").select(*orders.columns)
-    lost = orders.join(of_gone, "customer_id", "left_semi").select("order_id").distinct().join(left.select("order_id"), "order_id", "left_anti")
+    # An order is lost if none of its rows stays.  Three tables are compared with these ids, so they are found once.
+    marked = orders.select("order_id", "customer_id").join(of_gone.withColumn("_gone", F.lit(True)), "customer_id", "left")
+    lost = written(marked.groupBy("order_id").agg(F.every(F.coalesce("_gone", F.lit(False))).alias("_lost")).where("_lost").select("order_id"),
+                   f"{scratch_folder(orders.sparkSession, 'lost')}/ids")
     kept = {name: raw[name].join(lost, "order_id", "left_anti").select(*raw[name].columns) for name in PERSONAL_TABLES[2:]}
     kept["customers_raw"] = customers.join(gone.select("customer_unique_id").distinct(), "customer_unique_id", "left_anti").select(*customers.columns)
     return {**kept, "orders_raw": left}

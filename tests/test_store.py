@@ -1,6 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators.dedup import first_row_per_key
+from strata.operators.layout import dealt_by_key
 from strata.plans.maintenance import cluster_table, compact_table, layout_report, ranges_disjoint
 from strata.sources import fs
 from strata.sources.store import file_key_ranges
@@ -114,3 +116,26 @@ def test_draft_switches_all_tables_at_once(spark, tmp_store):
     assert rows(reader) == [1, 1]
     tmp_store.drop_own_old_versions()
     assert rows(tmp_store) == [2, 3] and tmp_store.old_versions() == []
+
+
+def test_cleaned_table_moves_rows_once_and_published_table_keeps_its_files(spark, tmp_store, tmp_path):
+    rows = spark.range(0, 4000, numPartitions=4).select(F.sha2((F.col("id") % 3000).cast("string"), 256).alias("k"), (F.col("id") * 7 % 11).alias("v"))
+    rows.write.parquet(str(tmp_path / "raw"))
+    raw = spark.read.parquet(str(tmp_path / "raw"))
+    dealt = dealt_by_key(raw, "k", target_bytes=40_000)
+    clean = first_row_per_key(dealt, ["k"]).sortWithinPartitions("k")
+    clean.collect()
+    assert clean._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange ") == 1
+    tmp_store.write(clean, "silver", "t", cluster_by=["k"], laid_out=True)
+    files = tmp_store.file_count("silver", "t")
+    assert files > 2 and ranges_disjoint(layout_report(tmp_store, "silver", "t", "k"))
+    tmp_store.write(tmp_store.read_by_file("silver", "t").select("k"), "gold", "t", cluster_by=["k"], laid_out=True)
+    assert tmp_store.file_count("gold", "t") == files and ranges_disjoint(layout_report(tmp_store, "gold", "t", "k"))
+    expected = {(r.k, r.v) for r in first_row_per_key(raw, ["k"]).collect()}
+    assert {(r.k, r.v) for r in tmp_store.read("silver", "t").collect()} == expected and tmp_store.row_count("gold", "t") == 3000
+
+
+def test_rows_of_a_key_larger_than_a_file_are_not_dealt_to_one_task(spark, tmp_path):
+    spark.range(4000).select(F.when(F.col("id") < 3000, "same").otherwise(F.sha2(F.col("id").cast("string"), 256)).alias("k"),
+                             F.sha2(F.col("id").cast("string"), 512).alias("v")).write.parquet(str(tmp_path / "raw"))
+    assert dealt_by_key(spark.read.parquet(str(tmp_path / "raw")), "k", target_bytes=40_000) is None
