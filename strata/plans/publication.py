@@ -7,6 +7,7 @@ keep the versions they had.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.plans import silver
 from strata.plans.layers import new_store
-from strata.plans.refresh import write_star_schema
+from strata.plans.refresh import dealt_tables, sorted_tables, write_star_schema
 from strata.session import run_concurrently
 from strata.sources.store import TableStore
 from strata.sources.tables import RawTables
@@ -44,14 +45,16 @@ def grain_report(df: DataFrame, key: list[str]) -> DataFrame:
         F.coalesce(F.sum(F.when(missing, F.col("n"))), F.lit(0)).alias("rows_without_key"))
 
 
-def publish_checked(store: TableStore, clean: dict[str, DataFrame]) -> list[tuple]:
+def publish_checked(store: TableStore, clean: dict[str, DataFrame], laid_out: Collection[str] = ()) -> list[tuple]:
     """Build the star schema from cleaned tables and publish it if its grain holds.
 
+    ``laid_out`` names cleaned tables of which each partition holds a sorted range of the key.
+
     Returns (name, rows, repeated_keys, published, current_rows) per table;
     ``current_rows`` is null for a table that has never been published.
     """
     draft = store.draft()
-    write_star_schema(draft, clean)
+    write_star_schema(draft, clean, laid_out)
     found = run_concurrently([lambda name=name: grain_report(draft.read("gold", name), GRAIN[name]).first() for name in GRAIN])
     sound = all(r.repeated_keys == r.rows_without_key == 0 for r in found)
     if sound:
@@ -68,9 +71,11 @@ def gold_checked_publish(spark: SparkSession, source: str) -> DataFrame:
 
     Returns the outcome per candidate (1 or 2) and table.
     """
-    store, raw = new_store(spark, "checked"), RawTables(spark, source).all()
+    store = new_store(spark, "checked")
+    # Exact repeats share the key, so they are found where the rows were dealt.
+    raw, laid_out = dealt_tables(RawTables(spark, source).all())
     candidates = [{name: df.distinct() for name, df in raw.items()}, raw]
     rows = [(number, *row) for number, tables in enumerate(candidates, 1)
-            for row in publish_checked(store, silver.cleaned_tables(spark, tables))]
+            for row in publish_checked(store, sorted_tables(silver.cleaned_tables(spark, tables), laid_out), laid_out)]
     return spark.createDataFrame(
         rows, "candidate int, name string, rows bigint, repeated_keys bigint, published boolean, current_rows bigint")
