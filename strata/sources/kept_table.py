@@ -82,17 +82,22 @@ class KeptTable:
         return self.spark.read.schema(struct).parquet(*[f"{self.root}/data/{f['path']}" for f in files])
 
     # ---- changes ----------------------------------------------------------
-    def _write_run(self, df: DataFrame) -> list[dict]:
-        """Write rows as files with disjoint key ranges; their paths and row counts."""
+    def _write_run(self, df: DataFrame, stored: str | None = None) -> list[dict]:
+        """Write rows as files with disjoint key ranges; their paths and row counts.
+
+        ``stored`` is the folder of files that ``df`` reads, if it does nothing else.
+        """
         folder = uuid.uuid4().hex
         copy = None
-        if not layout.fits_one_file(df, self.target_file_bytes):
+        if not stored and not layout.fits_one_file(df, self.target_file_bytes):
             # The layout takes several passes; they go over a stored copy.
             copy = f"{scratch_folder(self.spark, 'unordered')}/rows"
-            df = written(df, copy)
-        size = sum(f.size for f in fs.data_files(self.spark, copy, ".parquet")) if copy else None
+            df = written(df, copy, layout.COMPRESSION)
+        size = sum(f.size for f in fs.data_files(self.spark, copy or stored, ".parquet")) if copy or stored else None
+        if stored and size <= self.target_file_bytes // 4:
+            size = None
         path = f"{self.root}/data/{folder}"
-        layout.cluster(df, [self.key], target_bytes=self.target_file_bytes, total_bytes=size).write.parquet(path)
+        layout.cluster(df, [self.key], target_bytes=self.target_file_bytes, total_bytes=size).write.parquet(path, compression=layout.COMPRESSION)
         if copy:
             fs.delete(self.spark, copy)
         # One row per file; counting reads no columns.
@@ -130,7 +135,16 @@ class KeptTable:
         if sorted(old.columns) != sorted(columns):
             raise ValueError(f"columns differ: {old.columns} and {columns}; use replace")
         copy = f"{scratch_folder(self.spark, 'update')}/rows"
-        df = written(df, copy)
+        df = written(df, copy, layout.COMPRESSION)
+        if not state["runs"]:
+            # Nothing to compare with: every key is new.
+            changes = written(df.groupBy(self.key).agg(F.count("*").alias("rows_after")).select(
+                self.key, F.lit("insert").alias("change"), F.lit(0).cast("bigint").alias("rows_before"), "rows_after"),
+                f"{self.root}/changes/{uuid.uuid4().hex}", layout.COMPRESSION)
+            if not changes.isEmpty():
+                self._publish(state["schema"], [self._write_run(df.select(*old.columns), copy)])
+            fs.delete(self.spark, copy)
+            return changes
         before, after = F.sum("_old"), F.sum("_new")
         both = old.select(*columns, F.lit(1).alias("_old"), F.lit(0).alias("_new")).unionAll(
             df.select(*columns, F.lit(0).alias("_old"), F.lit(1).alias("_new")))
@@ -139,16 +153,14 @@ class KeptTable:
             before.alias("rows_before"), after.alias("rows_after"), F.bool_or(F.col("_old") != F.col("_new")).alias("_differs"))
         kind = F.when(F.col("rows_before") == 0, "insert").when(F.col("rows_after") == 0, "delete").otherwise("update")
         changes = written(compared.where("_differs").select(self.key, kind.alias("change"), "rows_before", "rows_after"),
-                          f"{self.root}/changes/{uuid.uuid4().hex}")
+                          f"{self.root}/changes/{uuid.uuid4().hex}", layout.COMPRESSION)
         if changes.isEmpty():
             fs.delete(self.spark, copy)
             return changes
         keys = changes.select(F.col(self.key).alias("_changed"))
         same = F.col(self.key).eqNullSafe(F.col("_changed"))
-        names = set()
-        if state["runs"]:
-            held = old.select(self.key, F.col("_metadata.file_name").alias("_name")).join(keys, same, "left_semi")
-            names = {r["_name"] for r in held.select("_name").distinct().collect()}  # at most one row per file
+        held = old.select(self.key, F.col("_metadata.file_name").alias("_name")).join(keys, same, "left_semi")
+        names = {r["_name"] for r in held.select("_name").distinct().collect()}  # at most one row per file
         touched = [f for run in state["runs"] for f in run if f["path"].rsplit("/", 1)[1] in names]
         rest = self._read_files(state["schema"], touched).join(keys, same, "left_anti")
         new = df.join(keys, same, "left_semi").select(*old.columns)
