@@ -4,6 +4,7 @@ import pytest
 
 from strata.sources import fs
 from strata.sources.kept_table import KeptTable
+from strata.streaming.parity import same_bag
 
 
 @pytest.fixture()
@@ -70,3 +71,19 @@ def test_a_stopped_write_changes_nothing(spark, table, monkeypatch):
     with pytest.raises(RuntimeError, match="another writer"):
         table.append(numbers(spark, 10, 20))
     assert table.versions() == [1] and table.read().count() == 10
+
+
+def test_first_rows_are_inserts_and_written_without_a_comparison(spark, table):
+    rows = numbers(spark, 0, 2000)
+    table.replace(rows.limit(0))
+    changes = table.update_to(rows)
+    assert bag(changes.groupBy("change", "rows_before", "rows_after").count()) == [("insert", 0, 1, 1800), ("insert", 0, 2, 100)]
+    assert bag(table.read()) == bag(rows) and table.overlap() <= 1
+    assert table.update_to(rows).isEmpty()
+
+
+def test_loads_are_compared_without_a_join(spark):
+    a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "k int, v string")
+    same = same_bag(a, a.orderBy("k"))
+    assert same.first().same and "Join" not in same._jdf.queryExecution().optimizedPlan().toString()
+    assert not same_bag(a, a.distinct()).first().same
