@@ -14,16 +14,11 @@ from strata.sources.store import TableStore
 def same_bag(a: DataFrame, b: DataFrame) -> DataFrame:
     """One-row frame: true when both hold every distinct row equally often (nulls equal).
 
-    Rows are counted per distinct value on each side and the counts are
-    compared with a null-safe full outer join, so the check is one shuffle
-    per side whatever the duplication.
+    Rows of one side count up and those of the other down, per distinct value:
+    one shuffle, with repeats folded before it, and no join on all columns.
     """
-    cols = a.columns
-    ca = a.groupBy(*cols).agg(F.count(F.lit(1)).alias("_na"))
-    cb = b.groupBy(*cols).agg(F.count(F.lit(1)).alias("_nb"))
-    cond = [ca[c].eqNullSafe(cb[c]) for c in cols]
-    joined = ca.join(cb, on=reduce(lambda x, y: x & y, cond), how="full")
-    mismatches = joined.where(~F.col("_na").eqNullSafe(F.col("_nb")))
+    both = a.withColumn("_n", F.lit(1)).unionAll(b.select(*a.columns, F.lit(-1).alias("_n")))
+    mismatches = both.groupBy(*a.columns).agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0)
     return mismatches.agg(F.count(F.lit(1)).alias("n")).select((F.col("n") == 0).alias("same"))
 
 
