@@ -206,12 +206,19 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
 
 
 def _frequent(texts: DataFrame, single: dict[bytes, int], merges: bytes, most: int) -> tuple[pa.Array, pa.ListArray]:
-    """The most frequent words of all texts with their tokens, at most ``most``."""
+    """The most frequent words of all texts with their tokens, at most ``most``.
+
+    Words are counted, sent and held as they stand in the texts: in token characters they are four times as long.
+    """
     @tidy
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
             times = np.bincount(block.numbers, minlength=len(block.words))
-            yield pa.RecordBatch.from_arrays([in_letters(block.words, single), pa.array(times)], names=["word", "times"])
+            yield pa.RecordBatch.from_arrays([block.words.cast(pa.string()), pa.array(times)], names=["word", "times"])
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("word"), in_letters(batch.column("word"), single)], names=["word", "letters"])
 
     counted = texts.mapInArrow(count, "word string, times long").groupBy("word").agg(F.sum("times").alias("times")).where("times > 1").cache()
     # How many words are as frequent as that: one row per power of a tenth more.
@@ -221,7 +228,8 @@ def _frequent(texts: DataFrame, single: dict[bytes, int], merges: bytes, most: i
     lowest = [r["level"] for r, fits in zip(sizes, held[1:], strict=True) if fits]
     known = counted.where(level >= (lowest[-1] if lowest else F.lit(None)))
     # Counting leaves few partitions, as words are short; folding them is work for all tasks.
-    known = known.repartition(texts.sparkSession.sparkContext.defaultParallelism).select("word", F.get(merge_all(F.array("word"), merges), F.lit(0)).alias("tokens")).toArrow()
+    known = known.repartition(texts.sparkSession.sparkContext.defaultParallelism).select("word").mapInArrow(spell, "word string, letters string")
+    known = known.select("word", F.get(merge_all(F.array("letters"), merges), F.lit(0)).alias("tokens")).toArrow()
     counted.unpersist()
     words, tokens = (known.column(c).combine_chunks() for c in ("word", "tokens"))
     return words, token_ids(tokens)
@@ -244,13 +252,12 @@ def encode(docs: DataFrame, ranks: dict[bytes, int] | None = None, frequent: int
     def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = known_words.value
         for block in _blocks(batches):
-            words = in_letters(block.words, single)
-            number = pc.fill_null(pc.index_in(words, value_set=known), -1).to_numpy()
+            number = pc.fill_null(pc.index_in(block.words.cast(pa.string()), value_set=known), -1).to_numpy()
             new = number < 0
             number = np.where(new, len(known) + np.cumsum(new) - 1, number).astype(np.int32)
             texts = pa.Array.from_buffers(
                 pa.binary(), len(block.ids), [None, pa.py_buffer((block.ends * 4).astype(np.int32)), pa.py_buffer(number[block.numbers])])
-            columns = block.ids, texts, words.filter(pa.array(new))
+            columns = block.ids, texts, in_letters(block.words.filter(pa.array(new)), single)
             yield pa.RecordBatch.from_arrays(
                 [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns], names=["doc_id", "texts", "words"])
 

@@ -33,6 +33,16 @@ def test_no_texts(spark):
     assert byte_bpe.decode(byte_bpe.encode(empty(spark))).count() == 0
 
 
+def test_frequent_words_are_held_as_they_stand_in_texts(spark):
+    ranks = byte_bpe.read_ranks()
+    single = {token: rank for token, rank in ranks.items() if len(token) == 1}
+    docs = documents(spark, [(1, "rain rain \u00e9t\u00e9"), (2, "rain \u00e9t\u00e9")]).select("doc_id", "text")
+    words, tokens = byte_bpe._frequent(docs, single, byte_bpe.merge_map(ranks), 10)
+    assert sorted(words.to_pylist()) == [" \u00e9t\u00e9", "rain"]
+    spelled = {rank: token for token, rank in ranks.items()}
+    assert [b"".join(map(spelled.get, ids)).decode() for ids in tokens.to_pylist()] == words.to_pylist()
+
+
 def test_distinct_words_are_not_kept_as_python_objects():
     rng = random.Random(7)
     text = " ".join("".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(50_000))
