@@ -11,6 +11,7 @@ a valid encoding, which makes the whole the one encoding of the text.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -189,29 +190,30 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(code, f"doc_id {dict(docs.dtypes)['doc_id']}, ids array<int>")
 
 
-def _offsets(lists: pa.ListArray) -> pa.Array:
-    return pa.array(np.append(0, np.cumsum(pc.list_value_length(lists))), pa.int32())
+def _joined(coded: DataFrame, tokens: list[str | None]) -> DataFrame:
+    """``coded`` with the texts of a vocabulary that spells them as tokens with blanks between."""
+    spelled = F.from_json(F.lit(json.dumps(tokens)), "array<string>")
+    ids = F.coalesce("ids", F.array().cast("array<int>"))
+    return coded.withColumn("text", F.array_join(F.transform(ids, lambda i: F.get(spelled, i)), " "))
 
 
 def decode(coded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """``coded`` (doc_id, ids) with ``text``, what the ids decode to; special tokens are kept.  No ids give an empty text."""
-    shared = coded.sparkSession.sparkContext.broadcast(vocabulary or read_vocabulary())
+    coded, vocabulary = coded.select("doc_id", "ids"), vocabulary or read_vocabulary()
+    tokenizer = load_tokenizer(vocabulary)
+    if tokenizer.decoder is None:
+        # Joining needs no tokenizer, so no further Python workers hold one beside those that encode.
+        return _joined(coded, [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())])
+    shared = coded.sparkSession.sparkContext.broadcast(vocabulary)
 
     @tidy
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(shared.value)
-        tokens = pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())])
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 ids = pc.fill_null(part.column("ids"), [])
-                if tokenizer.decoder is None:
-                    # Such a vocabulary spells a text as its tokens with blanks between.
-                    spelled = pa.ListArray.from_arrays(_offsets(ids), tokens.take(ids.flatten()))
-                    texts = pc.binary_join(spelled, " ")
-                else:
-                    texts = pa.array(tokenizer.decode_batch(ids.to_pylist(), skip_special_tokens=False), pa.string())
+                texts = pa.array(tokenizer.decode_batch(ids.to_pylist(), skip_special_tokens=False), pa.string())
                 yield pa.RecordBatch.from_arrays([*part.columns, texts], names=["doc_id", "ids", "text"])
 
-    coded = coded.select("doc_id", "ids")
     return coded.mapInArrow(spell, coded.withColumn("text", F.lit("")).schema)

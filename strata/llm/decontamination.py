@@ -16,7 +16,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.words import Words, member, plain_words, run_keys, slices, split_words, tidy
@@ -158,18 +158,13 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WI
     found = _marked(docs.select("text", F.struct(*others).alias("row")), benchmark, window)
     found = found.where(F.col("n_hit") <= F.lit(most) * F.col("n_words")).select("text", "row", "spans")
 
-    @tidy
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for i, spans in enumerate(batch.column("spans").to_pylist()):
-                if spans:
-                    raw, at, kept = texts[i].encode(), 0, []
-                    for span in spans:
-                        kept.append(raw[at : span["s"]])
-                        at = span["e"]
-                    texts[i] = b"".join([*kept, raw[at:]]).decode()
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), batch.column("row")], names=["text", "row"])
-
-    cleaned = found.mapInArrow(cut, found.select("text", "row").schema)
+    def cut(text: Column, spans: Column) -> Column:
+        raw, starts = text.cast("binary"), F.concat(F.array(F.lit(0).cast("bigint")), spans["e"])
+        ends = F.concat(spans["s"], F.array(F.octet_length(raw).cast("bigint")))
+        kept = F.transform(ends, lambda end, i: F.substring(
+            raw, (F.get(starts, i) + 1).cast("int"), (end - F.get(starts, i)).cast("int")).cast("string"))
+        return F.when(F.size(spans) > 0, F.array_join(kept, "")).otherwise(text)
+
+    # Cut by Spark: a second Python worker beside each that marks texts would stay and hold memory.
+    cleaned = found.select(cut(F.col("text"), F.col("spans")).alias("text"), "row")
     return cleaned.select(*[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])

@@ -18,6 +18,12 @@ def test_encoding_equals_the_library(spark):
     assert bpe.decode(bpe.encode(empty(spark))).count() == 0
 
 
+def test_decoding_starts_no_python_workers_of_its_own(spark):
+    coded = bpe.encode(documents(spark, texts()))
+    steps = [frame._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") for frame in (coded, bpe.decode(coded))]
+    assert steps == [1, 1]
+
+
 def test_long_runs_are_joined_exactly():
     vocabulary, rng = bpe.read_vocabulary(), random.Random(2)
     tokenizer, encoder = bpe.load_tokenizer(vocabulary), bpe.TextEncoder(vocabulary, leaf=16)

@@ -55,6 +55,13 @@ def test_passages_are_cut_out(spark):
     assert decontamination.remove_contamination(empty(spark), benchmark(spark, [])).count() == 0
 
 
+def test_cutting_keeps_other_characters_and_takes_no_python_worker_of_its_own(spark):
+    rows = [(1, "é日 one two three ü🎉, one two three end of it all here"), (2, "one two three"), (3, None), (4, "né")]
+    left = decontamination.remove_contamination(documents(spark, rows), benchmark(spark, [(1, "one two three")]))
+    assert {r.doc_id: r.text for r in left.collect()} == {1: "é日  ü🎉,  end of it all here", 3: None, 4: "né"}
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def test_licence_labels_and_places(spark):
     docs = documents(spark, [
         (1, "Text. Released under the MIT License. Licensed under CC BY-NC 4.0. CC BY-NC"), (2, "under the mit and license"), (3, None),
