@@ -41,6 +41,8 @@ class KeptTable:
         self.spark, self.root, self.key, self.target_file_bytes = spark, root.rstrip("/"), key, target_file_bytes
         # Files and lists that this object wrote; no others are ever deleted.
         self._written: set[str] = set()
+        # Least and greatest key by file name; files never change, so each is looked through once.
+        self._ranges: dict[str, tuple] = {}
 
     # ---- versions ---------------------------------------------------------
     def versions(self) -> list[int]:
@@ -194,11 +196,17 @@ class KeptTable:
 
     def overlap(self) -> int:
         """The greatest number of files that one key of the table falls strictly inside of."""
-        if not self.state()["runs"]:
+        state = self.state()
+        files = {f["path"].rsplit("/", 1)[1]: f for run in state["runs"] for f in run}
+        if not files:
             return 0
-        ranges = self.read().groupBy("_metadata.file_name").agg(F.min(self.key).alias("low"), F.max(self.key).alias("high")).collect()
+        self._ranges = {name: ends for name, ends in self._ranges.items() if name in files}
+        if new := [f for name, f in files.items() if name not in self._ranges]:
+            found = self._read_files(state["schema"], new).groupBy(F.col("_metadata.file_name").alias("name")).agg(
+                F.min(self.key).alias("low"), F.max(self.key).alias("high")).collect()
+            self._ranges |= {r["name"]: (r["low"], r["high"]) for r in found}
         # Two ends per file.  Each end is itself a key of the table.
-        ranges = [(r["low"], r["high"]) for r in ranges if r["low"] != r["high"]]
+        ranges = [(low, high) for low, high in self._ranges.values() if low != high]
         opens, closes = Counter(low for low, _ in ranges), Counter(high for _, high in ranges)
         points = sorted(opens | closes)
         inside, most, between = 0, 0, []

@@ -87,3 +87,15 @@ def test_loads_are_compared_without_a_join(spark):
     same = same_bag(a, a.orderBy("k"))
     assert same.first().same and "Join" not in same._jdf.queryExecution().optimizedPlan().toString()
     assert not same_bag(a, a.distinct()).first().same
+
+
+def test_overlap_looks_through_each_file_once(spark, tmp_path, monkeypatch):
+    table = KeptTable(spark, str(tmp_path / "t"), "k")
+    read, looked = KeptTable._read_files, []
+    table.append(spark.range(0, 100).withColumnRenamed("id", "k"))
+    assert table.overlap() == 1
+    table.append(spark.range(10, 20).withColumnRenamed("id", "k"))
+    monkeypatch.setattr(KeptTable, "_read_files", lambda self, schema, files: looked.append(len(files)) or read(self, schema, files))
+    assert table.overlap() == 2
+    # One new file, then the whole table to look for a key where files overlap.
+    assert looked == [1, 2]
